@@ -68,3 +68,93 @@ def rank_within_groups(
         .withColumn(name, F.col("_pos") - F.col("_start") + 1)
         .drop("_pos", "_start", *[f"_g_{k}" for k in keys])
     )
+
+
+def group_sizes_and_ranks(
+    frame: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str | Column],
+    rank_name: str = "rank_in_group",
+    size_name: str = "group_size",
+) -> DataFrame:
+    """Like :func:`rank_within_groups`, and also the number of rows in each group."""
+    positioned = with_position(frame, [*keys, *order], "_pos")
+    bounds = positioned.groupBy(*keys).agg(
+        F.min("_pos").alias("_start"), F.max("_pos").alias("_end")
+    )
+    bounds = bounds.select(*[F.col(k).alias(f"_g_{k}") for k in keys], "_start", "_end")
+    same_group = [positioned[k].eqNullSafe(bounds[f"_g_{k}"]) for k in keys]
+    return (
+        positioned.join(bounds, same_group)
+        .withColumn(rank_name, F.col("_pos") - F.col("_start") + 1)
+        .withColumn(size_name, F.col("_end") - F.col("_start") + 1)
+        .drop("_pos", "_start", "_end", *[f"_g_{k}" for k in keys])
+    )
+
+
+def with_running_total(
+    frame: DataFrame, order: Sequence[str | Column], value: str, name: str
+) -> DataFrame:
+    """Add the running total of ``value`` over the whole frame in ``order``.
+
+    Range partitions are summed locally; each partition then adds the total
+    of all partitions before it (one row per partition is broadcast).
+    """
+    shared_scratch(frame.sparkSession)
+    tagged = (
+        frame.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumn("_row_tag", F.monotonically_increasing_id())
+        .withColumn("_part", F.shiftright(F.col("_row_tag"), _LOCAL_BITS))
+        .checkpoint(eager=True)
+    )
+    totals = tagged.groupBy("_part").agg(F.sum(value).alias("_part_total"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "_part", F.coalesce(F.sum("_part_total").over(before), F.lit(0)).alias("_offset")
+    )
+    within = Window.partitionBy("_part").orderBy("_row_tag").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    local = tagged.withColumn("_local_total", F.sum(value).over(within))
+    return (
+        local.join(F.broadcast(offsets), "_part")
+        .withColumn(name, F.col("_offset") + F.col("_local_total"))
+        .drop("_row_tag", "_part", "_offset", "_local_total")
+    )
+
+
+def ceil_fraction(n: Column, numerator: int, denominator: int) -> Column:
+    """``ceil(n * numerator / denominator)`` in exact integer arithmetic."""
+    return F.floor((n * numerator + (denominator - 1)) / denominator).cast("bigint")
+
+
+def nearest_rank_values(
+    frame: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    quantiles: dict[str, tuple[int, int]],
+    count_name: str = "n",
+) -> DataFrame:
+    """Exact nearest-rank quantiles per group: the value at position ceil(q * n).
+
+    ``quantiles`` maps an output column to ``q`` as a fraction
+    ``(numerator, denominator)``, so 0.99 is ``(99, 100)`` and the position
+    is computed without floating-point error.  Groups of any size are spread
+    over range partitions; only the picked rows are aggregated.
+    """
+    ranked = group_sizes_and_ranks(frame.select(*keys, value), keys, [value], "_r", "_n")
+    wanted = [ceil_fraction(F.col("_n"), a, b) for a, b in quantiles.values()]
+    picked = ranked.filter(_any_equal(F.col("_r"), wanted))
+    aggs = [F.max("_n").alias(count_name)] + [
+        F.max(F.when(F.col("_r") == w, F.col(value))).alias(name)
+        for name, w in zip(quantiles, wanted)
+    ]
+    return picked.groupBy(*keys).agg(*aggs)
+
+
+def _any_equal(c: Column, options: Sequence[Column]) -> Column:
+    cond = c == options[0]
+    for o in options[1:]:
+        cond = cond | (c == o)
+    return cond

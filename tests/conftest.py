@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 import os
 import tempfile
-from collections import Counter
 
 import duckdb
 import pytest
@@ -66,30 +65,42 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v, places):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, places)
+def _plain(v):
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
         return v.replace(tzinfo=None)
     return v
 
 
-def rows_of_spark(df, places=6):
-    return Counter(tuple(_norm(v, places) for v in r) for r in df.collect())
+def _sort_key(row):
+    out = []
+    for v in row:
+        if v is None:
+            out.append((0, 0))
+        elif isinstance(v, float):
+            out.append((1, "nan") if math.isnan(v) else (2, float(f"{v:.6g}")))
+        else:
+            out.append((3, v))
+    return tuple(out)
 
 
-def rows_of_duck(con, sql, places=6):
-    return Counter(tuple(_norm(v, places) for v in r) for r in con.execute(sql).fetchall())
+def _same(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        # Sums in another order may differ in the last bits.
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
 
 
-def assert_same_rows(df, con, sql, places=6):
-    got = rows_of_spark(df, places)
-    want = rows_of_duck(con, sql, places)
-    missing = want - got
-    extra = got - want
-    assert not missing and not extra, (
-        f"rows differ: {sum(missing.values())} missing, {sum(extra.values())} extra; "
-        f"missing sample {list(missing)[:3]}, extra sample {list(extra)[:3]}"
-    )
+def sorted_rows(rows):
+    return sorted((tuple(_plain(v) for v in r) for r in rows), key=_sort_key)
+
+
+def assert_same_rows(df, con, sql):
+    got = sorted_rows(df.collect())
+    want = sorted_rows(con.execute(sql).fetchall())
+    assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
+    for g, w in zip(got, want):
+        assert len(g) == len(w) and all(_same(a, b) for a, b in zip(g, w)), f"row {g} != {w}"
