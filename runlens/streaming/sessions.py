@@ -1,0 +1,96 @@
+"""Streaming gap sessions per actor, with late rows merging sessions.
+
+Spark's session windows cannot run in update mode, and in append mode the
+last sessions are only emitted once the watermark passes them.  This
+operator keeps each actor's open sessions in Spark's state store
+(``applyInPandasWithState``): new events are merged into them, sessions that
+no late row can reach any more (end + gap before the watermark) are emitted
+as final and dropped from state, and the remaining open sessions are emitted
+in full whenever they change.  The current result is every final session
+plus each actor's open sessions from its latest emission.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+OUTPUT_SCHEMA = "actor string, start_us bigint, end_us bigint, action_count bigint, is_final boolean"
+STATE_SCHEMA = "starts array<bigint>, ends array<bigint>, counts array<bigint>"
+
+
+def _session_step(gap_us: int):
+    def step(key, batches, state):
+        import pandas as pd
+
+        actor = key[0]
+
+        def emit(frame, final):
+            return pd.DataFrame(
+                {
+                    "actor": [actor] * len(frame),
+                    "start_us": frame["s"].astype("int64").to_numpy(),
+                    "end_us": frame["e"].astype("int64").to_numpy(),
+                    "action_count": frame["c"].astype("int64").to_numpy(),
+                    "is_final": [final] * len(frame),
+                }
+            )
+
+        if state.exists:
+            starts, ends, counts = state.get
+            held = pd.DataFrame({"s": list(starts), "e": list(ends), "c": list(counts)})
+        else:
+            held = pd.DataFrame({"s": [], "e": [], "c": []})
+        if state.hasTimedOut:
+            state.remove()
+            yield emit(held, True)
+            return
+        arrivals = [pd.DataFrame({"s": b["t"], "e": b["t"], "c": 1}) for b in batches]
+        pieces = pd.concat([held, *arrivals], ignore_index=True).astype("int64")
+        pieces = pieces.sort_values(["s", "e"], kind="mergesort")
+        reach = pieces["e"].cummax().shift()
+        opens = reach.isna() | (pieces["s"] - reach > gap_us)
+        merged = pieces.groupby(opens.cumsum().to_numpy()).agg(
+            s=("s", "min"), e=("e", "max"), c=("c", "sum")
+        )
+        watermark_us = state.getCurrentWatermarkMs() * 1000
+        settled = merged["e"] + gap_us < watermark_us
+        still_open = merged[~settled]
+        if len(still_open):
+            state.update(
+                (still_open["s"].tolist(), still_open["e"].tolist(), still_open["c"].tolist())
+            )
+            state.setTimeoutTimestamp(int(still_open["e"].max() + gap_us) // 1000 + 1)
+        else:
+            state.remove()
+        yield pd.concat([emit(merged[settled], True), emit(still_open, False)], ignore_index=True)
+
+    return step
+
+
+def stream_sessions(events: DataFrame, actor: str, ts: str, gap_us: int, lateness: str) -> DataFrame:
+    """Session updates for a stream of ``(actor, ts)`` events; see the module notes."""
+    prepared = events.select(
+        F.col(actor).alias("actor"), F.col(ts).alias("_ts"), F.unix_micros(F.col(ts)).alias("t")
+    ).withWatermark("_ts", lateness)
+    return prepared.groupBy("actor").applyInPandasWithState(
+        _session_step(gap_us),
+        OUTPUT_SCHEMA,
+        STATE_SCHEMA,
+        "update",
+        GroupStateTimeout.EventTimeTimeout,
+    )
+
+
+def current_sessions(spark: SparkSession, log_path: str, actor: str) -> DataFrame:
+    """Current sessions from the update log of :func:`stream_sessions`."""
+    log = spark.read.parquet(log_path)
+    last = log.groupBy("actor").agg(F.max("batch_id").alias("_last"))
+    live = log.join(last, "actor").filter(F.col("is_final") | (F.col("batch_id") == F.col("_last")))
+    return live.select(
+        F.col("actor").alias(actor),
+        F.timestamp_micros("start_us").alias("session_start"),
+        F.timestamp_micros("end_us").alias("session_end"),
+        "action_count",
+    )
