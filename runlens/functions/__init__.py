@@ -1,8 +1,8 @@
 """Column expressions shared by the jobs: time handling, defaults, rounding, text."""
 
 from runlens.functions.columns import (
-    EPOCH,
     day_or_epoch,
+    epoch,
     epoch_to_timestamp,
     fill_null_double,
     fill_null_string,
@@ -19,9 +19,9 @@ from runlens.functions.columns import (
 from runlens.functions.text import csv_field, normalize_owner_key, shortest_double_text
 
 __all__ = [
-    "EPOCH",
     "csv_field",
     "day_or_epoch",
+    "epoch",
     "epoch_to_timestamp",
     "fill_null_double",
     "fill_null_string",

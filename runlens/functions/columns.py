@@ -12,8 +12,12 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The Unix epoch, the default for a missing timestamp.
-EPOCH: Column = F.timestamp_seconds(F.lit(0))
+
+def epoch() -> Column:
+    """The Unix epoch, the default for a missing timestamp."""
+    return F.timestamp_seconds(F.lit(0))
+
+
 EPOCH_DAY = dt.date(1970, 1, 1)
 
 
@@ -78,7 +82,7 @@ def fill_null_double(c: Column) -> Column:
 
 def fill_null_timestamp(c: Column) -> Column:
     """A missing timestamp becomes the Unix epoch."""
-    return F.coalesce(c, EPOCH)
+    return F.coalesce(c, epoch())
 
 
 def seconds_between(end: Column, start: Column) -> Column:

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from runlens.functions.columns import EPOCH, day_or_epoch, iso_weekday, month_key, seconds_between
+from runlens.functions.columns import day_or_epoch, epoch, iso_weekday, month_key, seconds_between
 from runlens.functions.text import normalize_owner_key
 from runlens.operators.sessions import sessionize
 from runlens.operators.sketches import frequent_items
@@ -135,7 +135,7 @@ def most_active_user_per_month(spark: SparkSession, folder: str) -> DataFrame:
     """For each month, the owner with the most audit rows and that count."""
     audit = _audit(spark, folder).filter(F.col("owner").isNotNull())
     counts = audit.groupBy(
-        month_key(F.coalesce(F.col("dttm"), EPOCH)).alias("month"), "owner"
+        month_key(F.coalesce(F.col("dttm"), epoch())).alias("month"), "owner"
     ).agg(F.count(F.lit(1)).alias("row_count"))
     return counts.groupBy("month").agg(
         arg_max_smallest_tie("owner", "row_count").alias("owner_with_max_activity"),

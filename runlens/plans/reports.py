@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runlens.functions.columns import EPOCH, round_half_even_2
+from runlens.functions.columns import epoch, round_half_even_2
 from runlens.operators.normalize import normalize_logs, normalize_task_instances
 from runlens.operators.ordered import with_position
 from runlens.session import use_utc
@@ -154,11 +154,11 @@ def left_join_defaults(task_instances: DataFrame, logs: DataFrame) -> DataFrame:
     )
     defaults = {
         "log_id": F.lit(0).cast("bigint"),
-        "log_dttm": EPOCH,
+        "log_dttm": epoch(),
         "log_dag_id": F.lit(""),
         "log_task_id": F.lit(""),
         "log_event": F.lit(""),
-        "log_execution_date": EPOCH,
+        "log_execution_date": epoch(),
         "log_owner": F.lit(""),
     }
     return joined.select(

@@ -39,7 +39,7 @@ def table_location(spark: SparkSession, spec: TableSpec) -> str:
 
 
 def table_exists(spark: SparkSession, database: str, name: str) -> bool:
-    return spark.catalog.tableExists(name, database)
+    return spark.catalog.tableExists(f"{quote(database)}.{quote(name)}")
 
 
 def create_table(spark: SparkSession, spec: TableSpec, recreate: bool = False) -> DataFrame:
