@@ -1,9 +1,10 @@
-"""DAG structure from serialized definitions, and graph algorithms as joins.
+"""DAG structure from serialized definitions, and graph algorithms over it.
 
-Every algorithm here is an iteration of DataFrame joins whose number of rounds
-is the length of the longest dependency chain, not the number of tasks.  Each
-round's result is checkpointed to the shared checkpoint folder, which keeps
-plans short and lets a lost executor recompute only the current round.
+A DAG's structure is one serialized definition, so its size is bounded by
+that single row.  Layering and reachability therefore run per DAG as small
+grouped pandas functions, with the DAGs spread over tasks.  Work that grows
+with run history (per-run critical paths) stays in Spark joins, one round per
+dependency layer, each round checkpointed to the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -68,53 +69,93 @@ def _materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint(eager=True)
 
 
+def _structure_rows(tasks: DataFrame, edges: DataFrame) -> DataFrame:
+    """One row per (DAG, task) with the task's downstream list; tasks of a DAG share a group."""
+    downs = edges.groupBy("dag_id", F.col("u").alias("task_id")).agg(F.collect_set("d").alias("downstream"))
+    return tasks.select("dag_id", "task_id").distinct().join(downs, ["dag_id", "task_id"], "left")
+
+
+def _layering():
+    def layers(frame):
+        import pandas as pd
+
+        down = {t: list(d) if d is not None else [] for t, d in zip(frame["task_id"], frame["downstream"])}
+        waiting = {t: 0 for t in down}
+        for targets in down.values():
+            for d in targets:
+                if d in waiting:
+                    waiting[d] += 1
+        depth = {}
+        ready = [t for t, n in waiting.items() if n == 0]
+        level = 0
+        while ready:
+            following = []
+            for t in ready:
+                depth[t] = level
+                for d in down[t]:
+                    if d in waiting:
+                        waiting[d] -= 1
+                        if waiting[d] == 0:
+                            following.append(d)
+            ready = following
+            level += 1
+        return pd.DataFrame(
+            {
+                "dag_id": frame["dag_id"].iloc[:1].tolist() * len(down),
+                "task_id": list(down),
+                "depth": [depth.get(t) for t in down],
+            }
+        ).astype({"depth": "Int32"})
+
+    return layers
+
+
 def longest_path_depth(tasks: DataFrame, edges: DataFrame) -> DataFrame:
     """Depth of each task: edges on the longest path ending at it.
 
-    Kahn's layering: round ``k`` removes every remaining task whose remaining
-    predecessors are all gone; those tasks have depth ``k``.  Tasks left at
-    the end lie on a cycle or below one and get NULL.  Returns
-    ``(dag_id, task_id, depth)``.
+    Kahn's layering within each DAG: a task gets depth ``k`` once all its
+    upstream tasks have a depth, the last of them ``k - 1``.  Tasks left
+    without one lie on a cycle or below one and keep NULL.  A DAG's structure
+    is one definition, so each DAG is one small group; the DAGs are spread
+    over tasks.  Returns ``(dag_id, task_id, depth)``.
     """
-    remaining = _materialize(tasks.select("dag_id", "task_id"))
-    live_edges = _materialize(edges.select("dag_id", "u", "d"))
-    layers: list[DataFrame] = []
-    depth = 0
-    while True:
-        blocked = live_edges.select("dag_id", F.col("d").alias("task_id")).distinct()
-        layer = _materialize(remaining.join(blocked, ["dag_id", "task_id"], "left_anti"))
-        if layer.isEmpty():
-            break
-        layers.append(layer.withColumn("depth", F.lit(depth)))
-        remaining = _materialize(remaining.join(layer, ["dag_id", "task_id"], "left_anti"))
-        gone = layer.select("dag_id", F.col("task_id").alias("u"))
-        live_edges = _materialize(live_edges.join(gone, ["dag_id", "u"], "left_anti"))
-        depth += 1
-    stuck = remaining.withColumn("depth", F.lit(None).cast("int"))
-    result = stuck
-    for layer in layers:
-        result = result.unionByName(layer.withColumn("depth", F.col("depth").cast("int")))
-    return result
+    rows = _structure_rows(tasks, edges)
+    return rows.groupBy("dag_id").applyInPandas(_layering(), "dag_id string, task_id string, depth int")
+
+
+def _closure():
+    def reach(frame):
+        import pandas as pd
+
+        down = {}
+        for u, d in zip(frame["u"], frame["d"]):
+            down.setdefault(u, set()).add(d)
+        ups, downs = [], []
+        for start in down:
+            seen, todo = set(), list(down[start])
+            while todo:
+                x = todo.pop()
+                if x not in seen:
+                    seen.add(x)
+                    todo.extend(down.get(x, ()))
+            ups.extend([start] * len(seen))
+            downs.extend(seen)
+        dag = frame["dag_id"].iloc[0]
+        return pd.DataFrame({"dag_id": [dag] * len(ups), "u": ups, "d": downs})
+
+    return reach
 
 
 def reachable_pairs(edges: DataFrame) -> DataFrame:
     """Transitive closure: ``(dag_id, u, d)`` for every d reachable from u by one or more edges.
 
-    Semi-naive evaluation: each round extends only the pairs found in the
-    previous round by one edge and keeps the new ones.  The result holds
-    exactly the reachable pairs, which is what reachability questions need.
+    A depth-first search from every task of a DAG, run per DAG (one small
+    group each).  The result holds exactly the reachable pairs, which is what
+    reachability questions need.
     """
-    step = edges.select("dag_id", F.col("u").alias("_mid"), F.col("d").alias("_next"))
-    reach = _materialize(edges.select("dag_id", "u", "d").distinct())
-    frontier = reach
-    while True:
-        extended = (
-            frontier.join(step, (frontier["dag_id"] == step["dag_id"]) & (frontier["d"] == step["_mid"]))
-            .select(frontier["dag_id"], frontier["u"], step["_next"].alias("d"))
-            .distinct()
-        )
-        fresh = _materialize(extended.join(reach, ["dag_id", "u", "d"], "left_anti"))
-        if fresh.isEmpty():
-            return reach
-        reach = _materialize(reach.unionByName(fresh))
-        frontier = fresh
+    return (
+        edges.select("dag_id", "u", "d")
+        .distinct()
+        .groupBy("dag_id")
+        .applyInPandas(_closure(), "dag_id string, u string, d string")
+    )

@@ -8,7 +8,7 @@ the length of the longest dependency chain.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runlens.operators.graph import (
@@ -20,7 +20,7 @@ from runlens.operators.graph import (
 )
 from runlens.operators.instances import current_instances
 from runlens.plans.audit import LIFECYCLE_EVENTS
-from runlens.session import shared_scratch, use_utc
+from runlens.session import use_utc
 from runlens.sources.snapshots import table
 
 
@@ -91,10 +91,12 @@ def _current_instances(spark: SparkSession, folder: str, columns: list[str]) ->
 def critical_path_per_run(spark: SparkSession, folder: str) -> DataFrame:
     """Heaviest chain of dependent task durations for every finished run of an acyclic DAG.
 
-    Tasks are processed layer by layer in dependency order: a task's heaviest
-    chain is its own weight plus the heaviest chain among its upstream tasks,
-    which all lie in earlier layers.  Each round joins one layer's incoming
-    edges with the already finished chains of the same runs.
+    Each DAG's tasks are numbered in dependency order, and each task lists the
+    numbers of its upstream tasks.  A run then becomes one row holding its
+    DAG's weights in that order, and a single ``aggregate`` over the positions
+    computes every task's heaviest chain (its weight plus the heaviest chain
+    among its upstream tasks, all numbered before it).  The work per run is
+    bounded by its DAG's size and stays in the JVM; there are no rounds.
     """
     serialized = _serialized(spark, folder)
     tasks = defined_tasks(serialized)
@@ -103,39 +105,49 @@ def critical_path_per_run(spark: SparkSession, folder: str) -> DataFrame:
     acyclic = depth.groupBy("dag_id").agg(F.count_if(F.col("depth").isNull()).alias("_stuck")).filter(
         F.col("_stuck") == 0
     )
+    order = Window.partitionBy("dag_id").orderBy("depth", "task_id")
+    numbered = depth.join(acyclic, "dag_id", "left_semi").withColumn(
+        "pos", (F.row_number().over(order) - 1).cast("int")
+    )
+    upstream = (
+        edges.join(numbered.select("dag_id", F.col("task_id").alias("u"), F.col("pos").alias("_up")), ["dag_id", "u"])
+        .groupBy("dag_id", F.col("d").alias("task_id"))
+        .agg(F.collect_list("_up").alias("_ups"))
+    )
+    shapes = (
+        numbered.join(upstream, ["dag_id", "task_id"], "left")
+        .groupBy("dag_id")
+        .agg(
+            F.count(F.lit(1)).cast("int").alias("_n"),
+            F.sort_array(F.collect_list(F.struct("pos", F.coalesce("_ups", F.array().cast("array<int>")).alias("u")))).alias("_s"),
+        )
+        .select("dag_id", "_n", F.col("_s.u").alias("_ups"))
+    )
     runs = (
         table(spark, folder, "dag_runs")
         .filter(F.col("state").isin("success", "failed"))
         .select("dag_id", "run_id")
-        .join(acyclic, "dag_id", "left_semi")
     )
     cur = _current_instances(spark, folder, ["duration"])
-    weights = cur.groupBy("dag_id", "run_id", "task_id").agg(
-        F.max(F.greatest(F.coalesce(F.col("duration"), F.lit(0.0)), F.lit(0.0))).alias("_w")
+    weights = (
+        cur.groupBy("dag_id", "run_id", "task_id")
+        .agg(F.max(F.greatest(F.coalesce(F.col("duration"), F.lit(0.0)), F.lit(0.0))).alias("_w"))
+        .join(numbered.select("dag_id", "task_id", "pos"), ["dag_id", "task_id"])
+        .groupBy("dag_id", "run_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("pos", "_w"))).alias("_wmap"))
     )
-    grid = runs.join(depth, "dag_id").join(weights, ["dag_id", "run_id", "task_id"], "left").select(
-        "dag_id", "run_id", "task_id", "depth", F.coalesce(F.col("_w"), F.lit(0.0)).alias("_w")
+    per_run = runs.join(shapes, "dag_id").join(weights, ["dag_id", "run_id"], "left")
+    chains = F.expr(
+        """
+        aggregate(
+          sequence(0, _n - 1),
+          cast(array() AS array<double>),
+          (acc, i) -> concat(acc, array(
+            coalesce(_wmap[i], 0D)
+            + coalesce(array_max(transform(_ups[i], j -> acc[j])), 0D))))
+        """
     )
-    shared_scratch(spark)
-    grid = grid.checkpoint(eager=True)
-    max_depth = depth.agg(F.max("depth")).collect()[0][0]
-    done = grid.filter(F.col("depth") == 0).select("dag_id", "run_id", "task_id", F.col("_w").alias("_chain"))
-    done = done.checkpoint(eager=True)
-    for level in range(1, (max_depth or 0) + 1):
-        layer = grid.filter(F.col("depth") == level)
-        incoming = edges.join(
-            layer.select("dag_id", F.col("task_id").alias("d")).distinct(), ["dag_id", "d"], "left_semi"
-        )
-        best_up = (
-            incoming.join(done.withColumnRenamed("task_id", "u"), ["dag_id", "u"])
-            .groupBy("dag_id", "run_id", F.col("d").alias("task_id"))
-            .agg(F.max("_chain").alias("_up"))
-        )
-        chained = layer.join(best_up, ["dag_id", "run_id", "task_id"], "left").select(
-            "dag_id", "run_id", "task_id", (F.col("_w") + F.coalesce(F.col("_up"), F.lit(0.0))).alias("_chain")
-        )
-        done = done.unionByName(chained).checkpoint(eager=True)
-    return done.groupBy("dag_id", "run_id").agg(F.max("_chain").alias("critical_s"))
+    return per_run.select("dag_id", "run_id", F.array_max(chains).alias("critical_s"))
 
 
 def upstream_failure_blame(spark: SparkSession, folder: str) -> DataFrame:
