@@ -93,3 +93,16 @@ def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh the warehouse from the snapshot folder; return partition row counts."""
     snapshots = {s.source: spark.read.parquet(source_path(folder, s.source)) for s in TABLES}
     return refresh_from_snapshots(spark, snapshots).partitions
+
+
+# Reference SQL (DuckDB) for the partition row counts after a refresh.
+REFRESH_WAREHOUSE_SQL = """
+SELECT 'orchestration_logs' AS table_name,
+       CAST(COALESCE(year(execution_date) * 100 + month(execution_date), 197001) AS INTEGER) AS part_month,
+       COUNT(*) AS row_count
+FROM audit_log GROUP BY 2
+UNION ALL
+SELECT 'orchestration_task_instances',
+       CAST(COALESCE(year(start_date) * 100 + month(start_date), 197001) AS INTEGER), COUNT(*)
+FROM task_instance GROUP BY 2
+"""

@@ -19,7 +19,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from runlens.operators.instances import INSTANCE_KEY, current_instances
-from runlens.session import use_utc
+from runlens.session import new_scratch_path, use_utc
+from runlens.sources.snapshots import source_path
 from runlens.warehouse.catalog import create_database, database_location, quote, table_exists
 
 STATE_COLUMNS = (
@@ -53,3 +54,22 @@ def merge_task_instances(
     else:
         spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
     return spark.table(name)
+
+
+def upsert_task_instances(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the task-instance snapshot of ``folder`` into a new current-state table."""
+    database = "orchestration_state"
+    create_database(spark, database, new_scratch_path(spark, "state-warehouse"))
+    snapshot = spark.read.parquet(source_path(folder, "task_instance"))
+    return merge_task_instances(snapshot, database)
+
+
+# Reference SQL (DuckDB) for the merged current-state table.
+UPSERT_TASK_INSTANCES_SQL = """
+SELECT dag_id, task_id, run_id, map_index, state, try_number, start_date, end_date, duration
+FROM task_instance
+QUALIFY ROW_NUMBER() OVER (
+  PARTITION BY dag_id, task_id, run_id, map_index
+  ORDER BY end_date IS NOT NULL DESC, end_date DESC, start_date IS NOT NULL DESC,
+           start_date DESC, try_number DESC NULLS LAST) = 1
+"""

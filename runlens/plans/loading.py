@@ -42,3 +42,34 @@ def ad_hoc_sql(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh the warehouse from ``folder``, then run a bound-parameter query on it."""
     refresh_warehouse(spark, folder)
     return sql_query(spark, WINNER_ACTIVITY_SINCE_SQL, {"since": dt.date(2024, 1, 1)})
+
+
+# Reference SQL (DuckDB) for validate_snapshots on tables whose columns have the declared types.
+VALIDATE_SNAPSHOTS_SQL = """
+WITH a AS (
+  SELECT COUNT(*) FILTER (WHERE id IS NULL) AS null_id,
+         COUNT(*) FILTER (WHERE event IS NULL) AS null_event,
+         COUNT(*) FILTER (WHERE owner IS NULL) AS null_owner,
+         COUNT(*) FILTER (WHERE id < 0 OR id > 4294967295) AS range_id,
+         COUNT(*) FILTER (WHERE epoch(date_trunc('second', dttm)) NOT BETWEEN 0 AND 4294967295) AS range_dttm,
+         COUNT(*) FILTER (WHERE epoch(date_trunc('second', execution_date)) NOT BETWEEN 0 AND 4294967295)
+           AS range_execution_date
+  FROM audit_log),
+t AS (
+  SELECT COUNT(*) FILTER (WHERE task_id IS NULL) AS null_task_id,
+         COUNT(*) FILTER (WHERE run_id IS NULL) AS null_run_id,
+         COUNT(*) FILTER (WHERE epoch(date_trunc('second', start_date)) NOT BETWEEN 0 AND 4294967295)
+           AS range_start_date
+  FROM task_instance)
+SELECT 'audit_log' AS table_name, 'schema' AS rule, 0 AS violations
+UNION ALL SELECT 'audit_log', 'null:id', null_id FROM a
+UNION ALL SELECT 'audit_log', 'null:event', null_event FROM a
+UNION ALL SELECT 'audit_log', 'null:owner', null_owner FROM a
+UNION ALL SELECT 'audit_log', 'range:id', range_id FROM a
+UNION ALL SELECT 'audit_log', 'range:dttm', range_dttm FROM a
+UNION ALL SELECT 'audit_log', 'range:execution_date', range_execution_date FROM a
+UNION ALL SELECT 'task_instance', 'schema', 0
+UNION ALL SELECT 'task_instance', 'null:task_id', null_task_id FROM t
+UNION ALL SELECT 'task_instance', 'null:run_id', null_run_id FROM t
+UNION ALL SELECT 'task_instance', 'range:start_date', range_start_date FROM t
+"""
