@@ -30,7 +30,7 @@ from runlens.jobs.refresh import refresh_warehouse
 from runlens.operators.normalize import clean_logs, normalize_logs, normalize_task_instances
 from runlens.operators.ordered import with_position
 from runlens.plans.reports import MOST_ACTIVE_USER_PER_DAY_VIEW_SQL, daily_owner_activity, tasks_metrics
-from runlens.session import new_scratch_path, use_utc
+from runlens.session import new_scratch_path, run_suffix, use_utc
 from runlens.specs import AUDIT_LOG_SOURCE, LOGS_TABLE, TASKS_METRICS_VIEW, WAREHOUSE_DATABASE
 from runlens.sources.snapshots import source_path, table
 from runlens.warehouse.catalog import create_database, quote, replace_view, view_scan
@@ -48,8 +48,8 @@ def _instances(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _scratch_spec(spark: SparkSession, label: str):
-    """A logs-table spec in a database of its own under the shared scratch folder."""
-    database = f"{WAREHOUSE_DATABASE}_{label}"
+    """A logs-table spec in a database of this run's own under the shared scratch folder."""
+    database = f"{WAREHOUSE_DATABASE}_{label}_{run_suffix()}"
     create_database(spark, database, new_scratch_path(spark, f"{label}-warehouse"))
     return dataclasses.replace(LOGS_TABLE, database=database)
 

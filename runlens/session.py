@@ -51,6 +51,11 @@ def shared_scratch(spark: SparkSession) -> str:
     return folder
 
 
+def run_suffix() -> str:
+    """A short suffix that makes a name unique to one run."""
+    return uuid.uuid4().hex[:12]
+
+
 def new_scratch_path(spark: SparkSession, label: str) -> str:
     """A path under the shared scratch folder that no earlier run has used."""
     return f"{shared_scratch(spark)}/{label}-{uuid.uuid4().hex}"
