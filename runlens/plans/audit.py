@@ -268,14 +268,33 @@ FROM audit_log WHERE starts_with(event, 'cli_') GROUP BY 1, 2
 # --- data quality -------------------------------------------------------------
 
 
-def duplicate_audit_rows(spark: SparkSession, folder: str) -> DataFrame:
+def row_fingerprint(frame: DataFrame, columns: list[str]):
+    """A 128-bit fingerprint of the given columns (two independent 64-bit hashes).
+
+    NULL flags are hashed too, so a NULL in one column and a value in another
+    cannot produce the same input.
+    """
+    flags = [F.col(c).isNull() for c in columns]
+    values = [F.col(c) for c in columns]
+    return F.struct(
+        F.xxhash64(*values, *flags).alias("h1"),
+        F.xxhash64(F.lit("second"), *reversed(values), *flags).alias("h2"),
+    )
+
+
+def duplicate_audit_rows(spark: SparkSession, folder: str, exact: bool = False) -> DataFrame:
     """Audit ids written more than once, and how many distinct versions they have.
 
-    Rows are first grouped on all columns (NULLs equal), which collapses
-    exact copies map-side; counting those groups per id gives the versions.
+    Versions are told apart by a 128-bit fingerprint of the other eight
+    columns, so only the id and 16 bytes per row cross the shuffle instead of
+    the multi-kilobyte ``extra`` texts; two different versions of one id
+    would have to collide in both hashes to be merged.  ``exact=True``
+    compares the full rows instead.
     """
     audit = _audit(spark, folder)
-    versions = audit.groupBy(*audit.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    others = [c for c in audit.columns if c != "id"]
+    keyed = audit if exact else audit.select("id", row_fingerprint(audit, others).alias("_fp"))
+    versions = keyed.groupBy(*keyed.columns).agg(F.count(F.lit(1)).alias("_copies"))
     return (
         versions.groupBy("id")
         .agg(F.sum("_copies").cast("bigint").alias("copies"), F.count(F.lit(1)).alias("distinct_versions"))

@@ -174,22 +174,33 @@ QUALIFY ROW_NUMBER() OVER (PARTITION BY dag_id ORDER BY len DESC, st) = 1
 def time_to_recover(spark: SparkSession, folder: str) -> DataFrame:
     """For every failed run, the next successful run of the DAG and the time to it.
 
-    An as-of lookup: failed and successful runs are merged in execution order
-    per DAG and each failed run takes the first success that follows.
+    An as-of lookup done in two levels so that no window holds a DAG's whole
+    history: first within each (DAG, month) in execution order; failed runs
+    without a later success in their month then take the first success of
+    the nearest later month, found on a table of one row per DAG and month.
     """
     runs = _runs(spark, folder).filter(F.col("state").isin(*FINISHED))
-    w = Window.partitionBy("dag_id").orderBy("execution_date").rowsBetween(1, Window.unboundedFollowing)
+    runs = runs.withColumn("_month", F.date_trunc("month", "execution_date"))
     ok = F.col("state") == "success"
-    nxt = F.first(F.when(ok, F.struct("run_id", "end_date")), ignorenulls=True).over(w)
-    return (
-        runs.withColumn("_next", nxt)
-        .filter(F.col("state") == "failed")
-        .select(
-            "dag_id",
-            "run_id",
-            F.col("_next.run_id").alias("recovered_by_run_id"),
-            seconds_between(F.col("_next.end_date"), F.col("end_date")).alias("recovery_s"),
-        )
+    success = F.when(ok, F.struct("run_id", "end_date"))
+    following = Window.partitionBy("dag_id", "_month").orderBy("execution_date").rowsBetween(
+        1, Window.unboundedFollowing
+    )
+    within = runs.withColumn("_next", F.first(success, ignorenulls=True).over(following))
+    month_firsts = runs.filter(ok).groupBy("dag_id", "_month").agg(
+        F.min_by(F.struct("run_id", "end_date"), F.col("execution_date")).alias("_first")
+    )
+    failed_months = runs.filter(~ok).select("dag_id", "_month").distinct()
+    months = failed_months.join(month_firsts, ["dag_id", "_month"], "full_outer")
+    later = Window.partitionBy("dag_id").orderBy("_month").rowsBetween(1, Window.unboundedFollowing)
+    carried = months.select("dag_id", "_month", F.first("_first", ignorenulls=True).over(later).alias("_carried"))
+    failed = within.filter(~ok).join(carried, ["dag_id", "_month"], "left")
+    recovery = F.coalesce(F.col("_next"), F.col("_carried"))
+    return failed.select(
+        "dag_id",
+        "run_id",
+        recovery["run_id"].alias("recovered_by_run_id"),
+        seconds_between(recovery["end_date"], F.col("end_date")).alias("recovery_s"),
     )
 
 

@@ -108,3 +108,8 @@ def test_matches_reference_sql(spark, duck_sf01, name):
 def test_matches_reference_sql_on_odd_rows(spark, duck_odd, name):
     query, sql = CASES[name]
     assert_same_rows(query(spark, scale_dir("odd")), duck_odd, sql)
+
+
+def test_duplicate_rows_fingerprints_agree_with_full_comparison(spark, duck_odd):
+    exact = audit.duplicate_audit_rows(spark, scale_dir("odd"), exact=True)
+    assert_same_rows(exact, duck_odd, audit.DUPLICATE_AUDIT_ROWS_SQL)
