@@ -8,6 +8,7 @@ filters into the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # The orchestrator's metadata tables this package reads.
@@ -26,9 +27,21 @@ def source_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def as_utc_instants(frame: DataFrame) -> DataFrame:
+    """Read wall-clock timestamps (``timestamp_ntz``) as UTC instants.
+
+    Dumps written by other tools often store UTC times without a zone; the
+    cast uses the session zone, which the jobs set to UTC.
+    """
+    wall_clock = [f.name for f in frame.schema.fields if isinstance(f.dataType, T.TimestampNTZType)]
+    if not wall_clock:
+        return frame
+    return frame.withColumns({c: F.col(c).cast("timestamp") for c in wall_clock})
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one metadata table of a snapshot folder, with its stored schema."""
-    return spark.read.parquet(source_path(folder, name))
+    """Read one metadata table of a snapshot folder; timestamps as UTC instants."""
+    return as_utc_instants(spark.read.parquet(source_path(folder, name)))
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:

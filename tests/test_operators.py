@@ -203,3 +203,13 @@ def test_depth_and_reachability_match_brute_force(spark, cyclic):
     expected = {n: (None if n in below_cycle else longest(n)) for n in names}
     got = {r["task_id"]: r["depth"] for r in longest_path_depth(tasks, edge_frame).collect()}
     assert got == expected
+
+
+def test_wall_clock_timestamps_read_as_utc(spark, tmp_path):
+    from runlens.sources.snapshots import table
+
+    frame = spark.createDataFrame([(dt.datetime(2024, 1, 2, 3, 4, 5),)], "dttm timestamp_ntz")
+    frame.write.parquet(str(tmp_path / "audit_log.parquet"))
+    read = table(spark, str(tmp_path), "audit_log")
+    assert read.schema["dttm"].dataType.typeName() == "timestamp"
+    assert read.select(F.unix_seconds("dttm")).collect()[0][0] == 1704164645
