@@ -71,3 +71,29 @@ def export_reports(spark: SparkSession, source_folder: str, out_folder: str | No
         TASKS_METRICS_VIEW.view: tasks_metrics(spark, source_folder),
     }
     return export_reports_to(spark, reports, folder)
+
+
+# Reference SQL (DuckDB) for the exported lines: both reports, encoded and numbered.
+EXPORT_REPORTS_SQL = """
+WITH daily AS (
+  SELECT day, owner FROM (
+    SELECT COALESCE(CAST(dttm AS DATE), DATE '1970-01-01') AS day, owner, COUNT(*) AS n
+    FROM audit_log WHERE owner IS NOT NULL GROUP BY 1, 2)
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY day ORDER BY n DESC, owner) = 1),
+metrics AS (
+  SELECT t.task_id, COUNT(*) AS log_count,
+         ROUND_EVEN(AVG(COALESCE(t.duration, 0)) * 100, 0) / 100 AS avg_duration
+  FROM task_instance t LEFT JOIN audit_log l ON t.task_id = COALESCE(l.task_id, '') GROUP BY 1),
+fields AS (
+  SELECT 'most_active_users_per_day.csv' AS file_name, CAST(day AS VARCHAR) AS sort_key,
+         [strftime(day, '%Y-%m-%d'), owner] AS parts FROM daily
+  UNION ALL
+  SELECT 'tasks_metrics.csv', task_id,
+         [task_id, CAST(log_count AS VARCHAR), CAST(avg_duration AS VARCHAR)] FROM metrics)
+SELECT file_name,
+       ROW_NUMBER() OVER (PARTITION BY file_name ORDER BY sort_key) AS line_number,
+       array_to_string(list_transform(parts, lambda p:
+         CASE WHEN contains(p, ',') OR contains(p, '"') OR contains(p, chr(13)) OR contains(p, chr(10))
+              THEN '"' || replace(p, '"', '""') || '"' ELSE p END), ',') AS line
+FROM fields
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, duck, scale_dir
+from runlens.jobs import export
 from runlens.plans import audit, reports, runs, structure, tasks
 from runlens.streaming import jobs as streams
 
@@ -64,6 +65,7 @@ CASES = {
     "stream_latest_task_state": (streams.stream_latest_task_state, streams.STREAM_LATEST_TASK_STATE_SQL),
     "stream_owner_sessions": (streams.stream_owner_sessions, audit.OWNER_SESSIONS_SQL),
     "stream_logs_to_warehouse": (streams.stream_logs_to_warehouse, streams.STREAM_LOGS_TO_WAREHOUSE_SQL),
+    "export_reports": (export.export_reports, export.EXPORT_REPORTS_SQL),
 }
 
 # The odd snapshot has NULL owners and events, repeated rows and repeated keys.
@@ -85,6 +87,7 @@ ODD_CASES = [
     "unmatched_task_ids",
     "stream_dedup_audit_log",
     "stream_latest_task_state",
+    "export_reports",
 ]
 
 
