@@ -73,3 +73,12 @@ UNION ALL SELECT 'task_instance', 'null:task_id', null_task_id FROM t
 UNION ALL SELECT 'task_instance', 'null:run_id', null_run_id FROM t
 UNION ALL SELECT 'task_instance', 'range:start_date', range_start_date FROM t
 """
+
+# Reference SQL (DuckDB) for ad_hoc_sql: each day's winner and its rows, since 2024-01-01.
+WINNER_ACTIVITY_SINCE_REFERENCE_SQL = """
+SELECT day, owner AS owner_with_max_activity, n AS owner_rows FROM (
+  SELECT day, owner, n, ROW_NUMBER() OVER (PARTITION BY day ORDER BY n DESC, owner) AS rank
+  FROM (SELECT COALESCE(CAST(dttm AS DATE), DATE '1970-01-01') AS day, owner, COUNT(*) AS n
+        FROM audit_log WHERE owner IS NOT NULL GROUP BY 1, 2))
+WHERE rank = 1 AND day >= DATE '2024-01-01'
+"""

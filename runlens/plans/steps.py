@@ -293,6 +293,17 @@ def typed_append_step(spark: SparkSession, folder: str) -> DataFrame:
     return typed_append(cleaned.select(*reversed(cleaned.columns)), spec)
 
 
+TYPED_APPEND_SQL = """
+SELECT id AS log_id,
+       COALESCE(date_trunc('second', dttm), TIMESTAMPTZ '1970-01-01 00:00:00+00') AS log_dttm,
+       COALESCE(dag_id, '') AS log_dag_id, COALESCE(task_id, '') AS log_task_id, event AS log_event,
+       COALESCE(date_trunc('second', execution_date), TIMESTAMPTZ '1970-01-01 00:00:00+00') AS log_execution_date,
+       owner AS log_owner,
+       CAST(COALESCE(year(execution_date) * 100 + month(execution_date), 197001) AS INTEGER) AS part_month
+FROM audit_log, range(2)
+"""
+
+
 def full_refresh_step(spark: SparkSession, folder: str) -> DataFrame:
     """The logs table after replacing it twice from the same validated snapshot."""
     spec = _scratch_spec(spark, "refresh")

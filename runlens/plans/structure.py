@@ -45,6 +45,51 @@ WHERE t.task_id IS NOT NULL AND d IS NOT NULL
 """
 
 
+# DuckDB: the defined tasks and their listed downstream ids, shared by the reference SQL below.
+DEFINED_TASKS_CTE = """
+listed AS (
+  SELECT dag_id, UNNEST(json_transform(data, '{"dag": {"tasks": [{"task_id": "VARCHAR",
+         "downstream_task_ids": ["VARCHAR"]}]}}').dag.tasks) AS t
+  FROM serialized_dag WHERE json_valid(data)),
+defined AS (SELECT DISTINCT dag_id, t.task_id FROM listed WHERE t.task_id IS NOT NULL)
+"""
+
+# Reference SQL (DuckDB) for dag_definition_drift.
+DAG_DEFINITION_DRIFT_SQL = (
+    "WITH "
+    + DEFINED_TASKS_CTE
+    + """,
+ran AS (SELECT DISTINCT dag_id, task_id FROM task_instance),
+shared AS (SELECT dag_id FROM defined INTERSECT SELECT dag_id FROM ran)
+SELECT r.dag_id, r.task_id, 'run_not_defined' AS side FROM ran r JOIN shared USING (dag_id)
+WHERE NOT EXISTS (SELECT 1 FROM defined d WHERE d.dag_id = r.dag_id AND d.task_id = r.task_id)
+UNION ALL
+SELECT d.dag_id, d.task_id, 'defined_not_run' FROM defined d JOIN shared USING (dag_id)
+WHERE NOT EXISTS (SELECT 1 FROM ran r WHERE r.dag_id = d.dag_id AND r.task_id = d.task_id)
+"""
+)
+
+# Reference SQL (DuckDB) for transitive_downstream_counts, as a recursive reachability query.
+TRANSITIVE_DOWNSTREAM_COUNTS_SQL = (
+    "WITH RECURSIVE "
+    + DEFINED_TASKS_CTE
+    + """,
+edges AS (
+  SELECT DISTINCT l.dag_id, l.t.task_id AS u, d.x AS d
+  FROM listed l, UNNEST(l.t.downstream_task_ids) AS d(x)
+  WHERE (l.dag_id, l.t.task_id) IN (SELECT (dag_id, task_id) FROM defined)
+    AND (l.dag_id, d.x) IN (SELECT (dag_id, task_id) FROM defined)),
+reach(dag_id, u, d) AS (
+  SELECT dag_id, u, d FROM edges
+  UNION
+  SELECT r.dag_id, r.u, e.d FROM reach r JOIN edges e ON e.dag_id = r.dag_id AND e.u = r.d)
+SELECT t.dag_id, t.task_id, COUNT(DISTINCT r.d) FILTER (WHERE r.d <> t.task_id) AS descendants
+FROM defined t LEFT JOIN reach r ON r.dag_id = t.dag_id AND r.u = t.task_id
+GROUP BY t.dag_id, t.task_id
+"""
+)
+
+
 def task_depth(spark: SparkSession, folder: str) -> DataFrame:
     """Length of the longest dependency chain ending at each defined task (NULL on cycles)."""
     serialized = _serialized(spark, folder)
@@ -202,3 +247,30 @@ def instance_event_reconciliation(spark: SparkSession, folder: str) -> DataFrame
         "last_event",
         F.coalesce(F.col("last_event") == F.col("state"), F.lit(False)).alias("consistent"),
     )
+
+
+# Reference SQL (DuckDB) for instance_event_reconciliation.
+INSTANCE_EVENT_RECONCILIATION_SQL = """
+WITH current AS (
+  SELECT * FROM task_instance
+  QUALIFY ROW_NUMBER() OVER (
+    PARTITION BY dag_id, task_id, run_id, map_index
+    ORDER BY end_date IS NOT NULL DESC, end_date DESC, start_date IS NOT NULL DESC,
+             start_date DESC, try_number DESC NULLS LAST) = 1),
+finished AS (
+  SELECT c.dag_id, c.task_id, c.run_id, c.map_index, c.state, r.execution_date
+  FROM current c JOIN dag_runs r ON r.dag_id = c.dag_id AND r.run_id = c.run_id
+  WHERE c.state IN ('success', 'failed')),
+events AS (
+  SELECT DISTINCT id, dag_id, task_id, map_index, execution_date, event, dttm FROM audit_log
+  WHERE event IN ('running', 'success', 'failed', 'up_for_retry', 'up_for_reschedule')),
+per_instance AS (
+  SELECT dag_id, task_id, map_index, execution_date, COUNT(*) AS events,
+         arg_max(event, (COALESCE(epoch_us(dttm), -9223372036854775807), id)) AS last_event
+  FROM events GROUP BY 1, 2, 3, 4)
+SELECT f.dag_id, f.task_id, f.run_id, f.map_index, COALESCE(p.events, 0) AS events, p.last_event,
+       COALESCE(p.last_event = f.state, FALSE) AS consistent
+FROM finished f LEFT JOIN per_instance p
+  ON p.dag_id = f.dag_id AND p.task_id = f.task_id AND p.map_index = f.map_index
+ AND p.execution_date = f.execution_date
+"""
