@@ -84,3 +84,8 @@ def run_until_caught_up(writer, checkpoint: str, timeout_s: float | None = None)
     if query.exception() is not None:
         raise query.exception()
     return query
+
+
+def run_continuously(writer, checkpoint: str, every: str = "1 minute"):
+    """Start a long-running query with a micro-batch every ``every``; returns the handle."""
+    return writer.option("checkpointLocation", checkpoint).trigger(processingTime=every).start()
