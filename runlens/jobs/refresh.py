@@ -25,7 +25,7 @@ from runlens.specs import (
     WAREHOUSE_DATABASE,
     TableSpec,
 )
-from runlens.sources.snapshots import source_path
+from runlens.sources.snapshots import read_snapshot, source_path
 from runlens.warehouse.catalog import create_database, quote, replace_view, table_exists
 
 TABLES: tuple[TableSpec, ...] = (LOGS_TABLE, TASK_INSTANCES_TABLE)
@@ -91,7 +91,7 @@ def refresh_from_snapshots(
 
 def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh the warehouse from the snapshot folder; return partition row counts."""
-    snapshots = {s.source: spark.read.parquet(source_path(folder, s.source)) for s in TABLES}
+    snapshots = {s.source: read_snapshot(spark, source_path(folder, s.source)) for s in TABLES}
     return refresh_from_snapshots(spark, snapshots).partitions
 
 

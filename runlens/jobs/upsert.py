@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from runlens.operators.instances import INSTANCE_KEY, current_instances
 from runlens.session import new_scratch_path, run_suffix, use_utc
-from runlens.sources.snapshots import source_path
+from runlens.sources.snapshots import read_snapshot, source_path
 from runlens.warehouse.catalog import create_database, database_location, quote, table_exists
 
 STATE_COLUMNS = (
@@ -60,7 +60,7 @@ def upsert_task_instances(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the task-instance snapshot of ``folder`` into a new current-state table."""
     database = f"orchestration_state_{run_suffix()}"
     create_database(spark, database, new_scratch_path(spark, "state-warehouse"))
-    snapshot = spark.read.parquet(source_path(folder, "task_instance"))
+    snapshot = read_snapshot(spark, source_path(folder, "task_instance"))
     return merge_task_instances(snapshot, database)
 
 

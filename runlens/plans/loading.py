@@ -10,7 +10,7 @@ from runlens.jobs.refresh import refresh_warehouse
 from runlens.operators.validate import validation_report
 from runlens.session import use_utc
 from runlens.specs import LOGS_TABLE, TASK_INSTANCES_TABLE
-from runlens.sources.snapshots import source_path
+from runlens.sources.snapshots import read_snapshot, source_path
 from runlens.warehouse.catalog import sql_query
 
 # An analyst's parameterized question over a view and a table of the
@@ -32,7 +32,7 @@ def validate_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """
     use_utc(spark)
     reports = [
-        validation_report(spark.read.parquet(source_path(folder, spec.source)), spec)
+        validation_report(read_snapshot(spark, source_path(folder, spec.source)), spec)
         for spec in (LOGS_TABLE, TASK_INSTANCES_TABLE)
     ]
     return reports[0].unionByName(reports[1])

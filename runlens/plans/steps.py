@@ -32,7 +32,7 @@ from runlens.operators.ordered import with_position
 from runlens.plans.reports import MOST_ACTIVE_USER_PER_DAY_VIEW_SQL, daily_owner_activity, tasks_metrics
 from runlens.session import new_scratch_path, run_suffix, use_utc
 from runlens.specs import AUDIT_LOG_SOURCE, LOGS_TABLE, TASKS_METRICS_VIEW, WAREHOUSE_DATABASE
-from runlens.sources.snapshots import source_path, table
+from runlens.sources.snapshots import read_snapshot, source_path, table
 from runlens.warehouse.catalog import create_database, quote, replace_view, view_scan
 from runlens.warehouse.tables import full_refresh, partition_summary, typed_append
 
@@ -60,7 +60,7 @@ def _scratch_spec(spark: SparkSession, label: str):
 def snapshot_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Every audit-log row, unfiltered, with the declared source columns only."""
     use_utc(spark)
-    snapshot = spark.read.parquet(source_path(folder, "audit_log"))
+    snapshot = read_snapshot(spark, source_path(folder, "audit_log"))
     return snapshot.select(*[f.name for f in AUDIT_LOG_SOURCE.fields])
 
 
@@ -307,7 +307,7 @@ FROM audit_log, range(2)
 def full_refresh_step(spark: SparkSession, folder: str) -> DataFrame:
     """The logs table after replacing it twice from the same validated snapshot."""
     spec = _scratch_spec(spark, "refresh")
-    snapshot = spark.read.parquet(source_path(folder, "audit_log"))
+    snapshot = read_snapshot(spark, source_path(folder, "audit_log"))
     load_table(snapshot, spec)
     return load_table(snapshot, spec)
 
@@ -315,7 +315,7 @@ def full_refresh_step(spark: SparkSession, folder: str) -> DataFrame:
 def replace_view_step(spark: SparkSession, folder: str) -> DataFrame:
     """Define the most-active-user view over a freshly loaded logs table; read it."""
     spec = _scratch_spec(spark, "views")
-    snapshot = spark.read.parquet(source_path(folder, "audit_log"))
+    snapshot = read_snapshot(spark, source_path(folder, "audit_log"))
     load_table(snapshot, spec)
     text = MOST_ACTIVE_USER_PER_DAY_VIEW_SQL.format(logs=quote(spec.database, spec.table))
     replace_view(spark, spec.database, "most_active_user_per_day", "SELECT 1 AS placeholder")

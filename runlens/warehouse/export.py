@@ -13,17 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runlens.functions.text import csv_field
 from runlens.operators.ordered import with_position
 
 LINE_END = "\r\n"
 
 
-def csv_lines(frame: DataFrame, fields: Sequence[Column]) -> DataFrame:
-    """One ``line`` per row: the given field texts, CSV-encoded and comma-joined."""
-    return frame.select(F.concat_ws(",", *[csv_field(f) for f in fields]).alias("line"))
-
-
 def write_csv_lines(lines: DataFrame, order: Sequence[str | Column], path: str) -> None:
     """Write sorted lines as one CSV file (a single part inside folder ``path``).
 
