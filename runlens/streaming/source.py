@@ -77,6 +77,26 @@ def read_latest(spark: SparkSession, path: str, keys: Sequence[str], columns: Se
     )
 
 
+def compact_update_log(
+    spark: SparkSession, path: str, keys: Sequence[str], columns: Sequence[str], through_batch: int
+) -> str:
+    """Fold batches ``0..through_batch`` of an update log into one folder of latest rows.
+
+    The compacted rows are written as ``batch_id=<through_batch>`` of a new
+    log next to the old one, so readers of the new log see the same current
+    table; later batches can be appended to it as they arrive.  Returns the
+    new log's path; the old folders are left for the caller to retire.
+    """
+    log = spark.read.parquet(path).filter(F.col("batch_id") <= through_batch)
+    latest = F.max_by(F.struct(*[F.col(c) for c in columns]), F.col("batch_id"))
+    current = log.groupBy(*keys).agg(latest.alias("_row")).select(
+        *keys, *[F.col(f"_row.{c}").alias(c) for c in columns]
+    )
+    target = f"{path.rstrip('/')}_compacted_{through_batch}"
+    current.write.mode("overwrite").parquet(f"{target}/batch_id={through_batch}")
+    return target
+
+
 def run_until_caught_up(writer, checkpoint: str, timeout_s: float | None = None):
     """Start a query that processes everything available now, then stops; wait for it."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

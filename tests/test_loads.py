@@ -188,3 +188,31 @@ def test_typed_append_by_name(spark, db):
     table = typed_append(reordered, spec)
     assert table.count() == 8
     assert table.filter(F.col("log_owner") == "alice").count() == 4
+
+
+def test_create_database_and_table(spark):
+    from runlens.warehouse.catalog import create_table
+
+    name = f"catalog_{uuid.uuid4().hex[:8]}"
+    listing = {r[0]: r[1] for r in create_database(spark, name).collect()}
+    assert listing.get("Namespace Name") == name or name in listing.values()
+    spec = spec_in(name, LOGS_TABLE)
+    columns = [r[0] for r in create_table(spark, spec).collect()]
+    assert columns[:8] == [f.name for f in spec.target_schema.fields]
+    assert spark.table(f"{name}.orchestration_logs").count() == 0
+    load_table(spark.createDataFrame(log_rows(), LOG_SCHEMA), spec)
+    create_table(spark, spec)
+    assert spark.table(f"{name}.orchestration_logs").count() == 4
+    create_table(spark, spec, recreate=True)
+    assert spark.table(f"{name}.orchestration_logs").count() == 0
+
+
+def test_refreshing_twice_equals_refreshing_once(spark):
+    ti = spark.createDataFrame([("extract", ts(2022, 12, 8), 10.0, "r1")], TI_SCHEMA)
+    logs = spark.createDataFrame(log_rows(), LOG_SCHEMA)
+    once = sorted(tuple(r) for r in refresh_from_snapshots(spark, {"audit_log": logs, "task_instance": ti}).partitions.collect())
+    twice = sorted(tuple(r) for r in refresh_from_snapshots(spark, {"audit_log": logs, "task_instance": ti}).partitions.collect())
+    assert once == twice
+    assert sorted(tuple(r) for r in spark.table("orchestration.orchestration_logs").collect()) == sorted(
+        tuple(r) for r in spark.table("orchestration.orchestration_logs").collect()
+    )

@@ -167,3 +167,13 @@ def test_bad_batch_is_not_written_and_stops_the_job(spark, folders):
         run_until_caught_up(writer, checkpoint)
     assert "null:owner" in str(err.value)
     assert sorted(r["log_id"] for r in spark.read.parquet(sink).collect()) == [1, 2, 3, 4, 5]
+
+
+def test_compacted_log_reads_the_same(spark, folders):
+    from runlens.streaming.source import compact_update_log
+
+    _, sink = two_runs(spark, folders, event_counts_per_minute, update_writer)
+    keys, columns = ["window_start", "event"], ["window_end", "row_count"]
+    last = max(r["batch_id"] for r in spark.read.parquet(sink).select("batch_id").distinct().collect())
+    compacted = compact_update_log(spark, sink, keys, columns, last)
+    assert rows_of(read_latest(spark, compacted, keys, columns)) == rows_of(read_latest(spark, sink, keys, columns))
