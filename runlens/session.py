@@ -46,9 +46,8 @@ def shared_scratch(spark: SparkSession) -> str:
             "jobs stage data and cut lineage there"
         )
     folder = tempfile.mkdtemp(prefix="runlens-")
-    spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def run_suffix() -> str:
