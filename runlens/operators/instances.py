@@ -20,15 +20,15 @@ from pyspark.sql import functions as F
 INSTANCE_KEY = ("dag_id", "task_id", "run_id", "map_index")
 
 
-def latest_attempt_order():
-    """Ordering struct: end date set, end date, start date set, start date, try number."""
-    return F.struct(
-        F.col("end_date").isNotNull(),
-        F.col("end_date"),
-        F.col("start_date").isNotNull(),
-        F.col("start_date"),
-        F.col("try_number"),
-    )
+def latest_attempt_order() -> list:
+    """Ordering fields: end date set, end date, start date set, start date, try number."""
+    return [
+        F.col("end_date").isNotNull().alias("_k0"),
+        F.col("end_date").alias("_k1"),
+        F.col("start_date").isNotNull().alias("_k2"),
+        F.col("start_date").alias("_k3"),
+        F.col("try_number").alias("_k4"),
+    ]
 
 
 def current_instances(
@@ -37,12 +37,15 @@ def current_instances(
     """Reduce task instances to one current row per key.
 
     ``columns`` lists the non-key columns to keep (all by default); asking for
-    few keeps the aggregation buffers small.
+    few keeps the aggregation buffers small.  The maximum is taken over the
+    ordering fields followed by the kept columns, so rows that tie on the
+    ordering are settled by their values and the result never depends on
+    input order.
     """
     wanted = [c for c in (columns or task_instance.columns) if c not in INSTANCE_KEY]
     if not wanted:
         return task_instance.select(*INSTANCE_KEY).distinct()
-    best = F.max_by(F.struct(*[F.col(c) for c in wanted]), latest_attempt_order())
+    best = F.max(F.struct(*latest_attempt_order(), *[F.col(c) for c in wanted]))
     return (
         task_instance.groupBy(*INSTANCE_KEY)
         .agg(best.alias("_current"))
