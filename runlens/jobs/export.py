@@ -73,7 +73,7 @@ def export_reports(spark: SparkSession, source_folder: str, out_folder: str | No
     return export_reports_to(spark, reports, folder)
 
 
-# Reference SQL (DuckDB) for the exported lines: both reports, encoded and numbered.
+# Expected rows, as DuckDB SQL, for the exported lines: both reports, encoded and numbered.
 EXPORT_REPORTS_SQL = """
 WITH daily AS (
   SELECT day, owner FROM (

@@ -95,7 +95,7 @@ def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return refresh_from_snapshots(spark, snapshots).partitions
 
 
-# Reference SQL (DuckDB) for the partition row counts after a refresh.
+# Expected rows, as DuckDB SQL, for the partition row counts after a refresh.
 REFRESH_WAREHOUSE_SQL = """
 SELECT 'orchestration_logs' AS table_name,
        CAST(COALESCE(year(execution_date) * 100 + month(execution_date), 197001) AS INTEGER) AS part_month,

@@ -64,7 +64,7 @@ def upsert_task_instances(spark: SparkSession, folder: str) -> DataFrame:
     return merge_task_instances(snapshot, database)
 
 
-# Reference SQL (DuckDB) for the merged current-state table.
+# Expected rows, as DuckDB SQL, for the merged current-state table.
 UPSERT_TASK_INSTANCES_SQL = """
 SELECT dag_id, task_id, run_id, map_index, state, try_number, start_date, end_date, duration
 FROM task_instance

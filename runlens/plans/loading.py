@@ -44,7 +44,7 @@ def ad_hoc_sql(spark: SparkSession, folder: str) -> DataFrame:
     return sql_query(spark, WINNER_ACTIVITY_SINCE_SQL, {"since": dt.date(2024, 1, 1)})
 
 
-# Reference SQL (DuckDB) for validate_snapshots on tables whose columns have the declared types.
+# Expected rows, as DuckDB SQL, for validate_snapshots on tables whose columns have the declared types.
 VALIDATE_SNAPSHOTS_SQL = """
 WITH a AS (
   SELECT COUNT(*) FILTER (WHERE id IS NULL) AS null_id,
@@ -74,8 +74,8 @@ UNION ALL SELECT 'task_instance', 'null:run_id', null_run_id FROM t
 UNION ALL SELECT 'task_instance', 'range:start_date', range_start_date FROM t
 """
 
-# Reference SQL (DuckDB) for ad_hoc_sql: each day's winner and its rows, since 2024-01-01.
-WINNER_ACTIVITY_SINCE_REFERENCE_SQL = """
+# Expected rows, as DuckDB SQL, for ad_hoc_sql: each day's winner and its rows, since 2024-01-01.
+WINNER_ACTIVITY_SINCE_EXPECTED_SQL = """
 SELECT day, owner AS owner_with_max_activity, n AS owner_rows FROM (
   SELECT day, owner, n, ROW_NUMBER() OVER (PARTITION BY day ORDER BY n DESC, owner) AS rank
   FROM (SELECT COALESCE(CAST(dttm AS DATE), DATE '1970-01-01') AS day, owner, COUNT(*) AS n

@@ -75,7 +75,7 @@ LEFT JOIN (SELECT log_task_id, count(*) AS log_rows
 TASKS_METRICS_VIEW_SQL = tasks_metrics_view_sql(True)
 
 
-# Reference SQL (DuckDB, over the raw source tables) for most_active_user_per_day.
+# Expected rows, as DuckDB SQL over the raw source tables, for most_active_user_per_day.
 MOST_ACTIVE_USER_PER_DAY_SQL = """
 SELECT day, owner AS owner_with_max_activity
 FROM (SELECT COALESCE(CAST(dttm AS DATE), DATE '1970-01-01') AS day, owner, COUNT(*) AS n
@@ -83,7 +83,7 @@ FROM (SELECT COALESCE(CAST(dttm AS DATE), DATE '1970-01-01') AS day, owner, COUN
 QUALIFY ROW_NUMBER() OVER (PARTITION BY day ORDER BY n DESC, owner) = 1
 """
 
-# Reference SQL (DuckDB) for tasks_metrics, written as the literal join.
+# Expected rows, as DuckDB SQL, for tasks_metrics, written as the literal join.
 TASKS_METRICS_SQL = """
 SELECT t.task_id AS task_instance_task_id,
        COUNT(*) AS log_count,
@@ -93,7 +93,7 @@ LEFT JOIN audit_log l ON t.task_id = COALESCE(l.task_id, '')
 GROUP BY 1
 """
 
-# Reference SQL (DuckDB) for tasks_metrics_unfilled.
+# Expected rows, as DuckDB SQL, for tasks_metrics_unfilled.
 TASKS_METRICS_UNFILLED_SQL = """
 SELECT t.task_id AS task_instance_task_id,
        COUNT(l.id) AS log_count,
@@ -103,7 +103,7 @@ LEFT JOIN audit_log l ON t.task_id = COALESCE(l.task_id, '')
 GROUP BY 1
 """
 
-# Reference SQL (DuckDB) for sort_daily_activity.
+# Expected rows, as DuckDB SQL, for sort_daily_activity.
 SORT_DAILY_ACTIVITY_SQL = """
 SELECT ROW_NUMBER() OVER (ORDER BY day, owners_activity, log_owner) AS position,
        day, log_owner, owners_activity

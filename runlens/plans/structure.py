@@ -1,9 +1,10 @@
 """Analytics over DAG structure: dependency edges, depth, reachability, critical paths.
 
 The structure of a DAG is read from its serialized definition (``dag.tasks``
-with ``task_id`` and ``downstream_task_ids``).  Graph algorithms run as
-rounds of joins (see :mod:`runlens.operators.graph`); the number of rounds is
-the length of the longest dependency chain.
+with ``task_id`` and ``downstream_task_ids``).  Layering and reachability run
+per DAG definition (see :mod:`runlens.operators.graph`); work that grows with
+run history, such as per-run critical paths, runs as Spark joins and
+aggregations over all runs at once.
 """
 
 from __future__ import annotations
@@ -45,7 +46,7 @@ WHERE t.task_id IS NOT NULL AND d IS NOT NULL
 """
 
 
-# DuckDB: the defined tasks and their listed downstream ids, shared by the reference SQL below.
+# DuckDB: the defined tasks and their listed downstream ids, shared by the expected-rows SQL below.
 DEFINED_TASKS_CTE = """
 listed AS (
   SELECT dag_id, UNNEST(json_transform(data, '{"dag": {"tasks": [{"task_id": "VARCHAR",
@@ -54,7 +55,7 @@ listed AS (
 defined AS (SELECT DISTINCT dag_id, t.task_id FROM listed WHERE t.task_id IS NOT NULL)
 """
 
-# Reference SQL (DuckDB) for dag_definition_drift.
+# Expected rows, as DuckDB SQL, for dag_definition_drift.
 DAG_DEFINITION_DRIFT_SQL = (
     "WITH "
     + DEFINED_TASKS_CTE
@@ -69,7 +70,7 @@ WHERE NOT EXISTS (SELECT 1 FROM ran r WHERE r.dag_id = d.dag_id AND r.task_id =
 """
 )
 
-# Reference SQL (DuckDB) for transitive_downstream_counts, as a recursive reachability query.
+# Expected rows, as DuckDB SQL, for transitive_downstream_counts, as a recursive reachability query.
 TRANSITIVE_DOWNSTREAM_COUNTS_SQL = (
     "WITH RECURSIVE "
     + DEFINED_TASKS_CTE
@@ -249,7 +250,7 @@ def instance_event_reconciliation(spark: SparkSession, folder: str) -> DataFrame
     )
 
 
-# Reference SQL (DuckDB) for instance_event_reconciliation.
+# Expected rows, as DuckDB SQL, for instance_event_reconciliation.
 INSTANCE_EVENT_RECONCILIATION_SQL = """
 WITH current AS (
   SELECT * FROM task_instance

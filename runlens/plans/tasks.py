@@ -17,7 +17,7 @@ from runlens.operators.ordered import group_sizes_and_ranks, nearest_rank_values
 from runlens.session import use_utc
 from runlens.sources.snapshots import table
 
-# DuckDB form of the current-instance rule, shared by the reference SQL below.
+# DuckDB form of the current-instance rule, shared by the expected-rows SQL below.
 CURRENT_INSTANCES_CTE = """
 current AS (
   SELECT * FROM task_instance

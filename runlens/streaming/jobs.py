@@ -266,7 +266,7 @@ def stream_logs_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(sink).select(*[f.name for f in ORCHESTRATION_LOGS.fields])
 
 
-# --- reference SQL (DuckDB) for the final results, which equal batch queries ----------
+# --- expected final results as DuckDB SQL, which equal batch queries ----------
 
 STREAM_EVENT_COUNTS_PER_MINUTE_SQL = """
 SELECT date_trunc('minute', dttm) AS window_start, date_trunc('minute', dttm) + INTERVAL 1 MINUTE AS window_end,

@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns the same rows as DuckDB on the same tables."""
+"""Every query with expected-rows SQL returns the same rows as DuckDB on the same tables."""
 
 from __future__ import annotations
 
@@ -102,13 +102,13 @@ def duck_odd():
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, duck_sf01, name):
+def test_matches_expected_sql(spark, duck_sf01, name):
     query, sql = CASES[name]
     assert_same_rows(query(spark, scale_dir("sf0.01")), duck_sf01, sql)
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
-def test_matches_reference_sql_on_odd_rows(spark, duck_odd, name):
+def test_matches_expected_sql_on_odd_rows(spark, duck_odd, name):
     query, sql = CASES[name]
     assert_same_rows(query(spark, scale_dir("odd")), duck_odd, sql)
 
