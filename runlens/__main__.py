@@ -21,7 +21,7 @@ from pyspark.sql import SparkSession
 
 from runlens.jobs import export, load, refresh, upsert
 from runlens.plans import audit, loading, models, reports, runs, steps, structure, tasks
-from runlens.session import use_utc
+from runlens.session import apply_cluster_settings, use_utc
 from runlens.streaming import jobs as streams
 from runlens.streaming.source import audit_stream, run_continuously, update_log_writer
 
@@ -86,6 +86,8 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"runlens-{args.command}").getOrCreate()
+    if not spark.sparkContext.master.startswith("local"):
+        apply_cluster_settings(spark)
     use_utc(spark)
     if args.command == "refresh":
         refresh.refresh_warehouse(spark, args.snapshot).show(truncate=False)

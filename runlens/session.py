@@ -17,6 +17,37 @@ from pyspark.sql import SparkSession
 UTC = "UTC"
 
 
+# Settings the jobs are designed around on a large cluster.  Adaptive execution
+# re-plans joins from runtime sizes, splits skewed join partitions and merges
+# small shuffle partitions; a high initial partition count lets it size
+# partitions for the data instead of the other way round.
+CLUSTER_SETTINGS = {
+    "spark.sql.session.timeZone": UTC,
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256MB",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.files.maxPartitionBytes": "256MB",
+    "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.sources.partitionOverwriteMode": "static",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
+
+def apply_cluster_settings(spark: SparkSession) -> None:
+    """Apply the :data:`CLUSTER_SETTINGS` that the application's configuration leaves out.
+
+    Values given at submit time or in the cluster's defaults are kept.
+    """
+    given = spark.sparkContext.getConf()
+    for key, value in CLUSTER_SETTINGS.items():
+        if not given.contains(key):
+            spark.conf.set(key, value)
+
+
 def use_utc(spark: SparkSession) -> None:
     """Evaluate timestamps as UTC wall-clock time in this session."""
     spark.conf.set("spark.sql.session.timeZone", UTC)
