@@ -1,9 +1,9 @@
 """Gap-based sessions: a new session starts after more than ``gap`` of inactivity.
 
 Sessions are first cut inside each (actor, UTC day), so no task holds more
-than one actor's day of events, then the pieces of consecutive days are
-joined when the gap between them is small enough.  The second step works on
-session pieces, far fewer than events.
+than one actor's day of events; then pieces are joined across midnight when
+the gap between them is small enough.  That second step works on one row per
+(actor, active day), so a long history never lands in one task.
 """
 
 from __future__ import annotations
@@ -24,6 +24,34 @@ def _cut(frame: DataFrame, keys: list[str], start: str, end: str, gap_us: int, l
     return frame.withColumn("_opens", opens).withColumn(label, F.sum("_opens").over(running))
 
 
+def _link_days(pieces: DataFrame, gap_us: int) -> DataFrame:
+    """Session key of each piece, joining pieces across midnight.
+
+    With a gap shorter than a day, only the last piece of one day and the
+    first piece of the next can belong together.  A chain of such links runs
+    back through days that hold a single linked piece and ends at the last
+    piece of the first day that does not; that piece keys the whole chain.
+    The windows here run over one row per (actor, active day).
+    """
+    days = pieces.groupBy("_a", "_day").agg(
+        F.count(F.lit(1)).alias("_pieces"), F.min("_s").alias("_first_s"), F.max("_e").alias("_last_e")
+    )
+    by_day = Window.partitionBy("_a").orderBy("_day")
+    linked = (F.lag("_day").over(by_day) == F.col("_day") - 1) & (
+        F.col("_first_s") - F.lag("_last_e").over(by_day) <= gap_us
+    )
+    days = days.withColumn("_linked", F.coalesce(linked, F.lit(False)))
+    stop = ~(F.col("_linked") & (F.col("_pieces") == 1))
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumn(
+        "_root", F.max(F.when(stop, F.struct(F.col("_day"), F.col("_pieces").cast("bigint")))).over(earlier)
+    )
+    keyed = pieces.join(days.select("_a", "_day", "_linked", "_root"), ["_a", "_day"])
+    own = F.struct(F.col("_day"), F.col("_piece").cast("bigint"))
+    joins_back = F.col("_linked") & (F.col("_piece") == 1)
+    return keyed.withColumn("_key", F.when(joins_back, F.col("_root")).otherwise(own))
+
+
 def sessionize(events: DataFrame, actor: str, ts: str, gap_us: int) -> DataFrame:
     """Sessions ``(actor, session_start, session_end, action_count)`` of non-NULL ``ts`` events.
 
@@ -34,8 +62,11 @@ def sessionize(events: DataFrame, actor: str, ts: str, gap_us: int) -> DataFrame
     pieces = _cut(t, ["_a", "_day"], "_t", "_t2", gap_us, "_piece").groupBy("_a", "_day", "_piece").agg(
         F.min("_t").alias("_s"), F.max("_t").alias("_e"), F.count(F.lit(1)).alias("_n")
     )
-    joined = _cut(pieces, ["_a"], "_s", "_e", gap_us, "_session")
-    return joined.groupBy("_a", "_session").agg(
+    if gap_us < _DAY_US:
+        keyed = _link_days(pieces, gap_us)
+    else:
+        keyed = _cut(pieces, ["_a"], "_s", "_e", gap_us, "_key")
+    return keyed.groupBy("_a", "_key").agg(
         F.timestamp_micros(F.min("_s")).alias("session_start"),
         F.timestamp_micros(F.max("_e")).alias("session_end"),
         F.sum("_n").cast("bigint").alias("action_count"),
