@@ -5,9 +5,10 @@ stale copies of a finished attempt still marked running.  The current row of a
 key is the one with the latest end date (a set end date beats a missing one),
 then the latest start date (likewise), then the highest try number.
 
-The reduction is a hash aggregation with ``max_by``: each executor first keeps
-one candidate per key (partial aggregation), so only one row per key and
-partition crosses the shuffle, and no sort of whole groups is needed.
+The reduction is one aggregation with ``max`` over a struct of the ordering
+fields followed by the kept columns: each executor first keeps one candidate
+per key (partial aggregation), so only one row per key and partition crosses
+the shuffle, and no window has to hold a whole group.
 """
 
 from __future__ import annotations
