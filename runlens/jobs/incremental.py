@@ -8,7 +8,9 @@ small Parquet log beside the table, so operators can see what each run did.
 
 Exactly-once holds across stops because the anti-join compares against the
 target itself: rows committed by an interrupted run are found and skipped.
-Only the target's ``log_id`` column is read for that comparison.
+Only the target's ``log_id`` column is read for that comparison, and only
+within the batch's id range, which Parquet statistics prune to the few files
+that can overlap it.
 """
 
 from __future__ import annotations
@@ -43,7 +45,14 @@ def append_new_logs(batch: DataFrame, spec: TableSpec) -> DataFrame:
     create_database(spark, spec.database)
     fresh = clean_logs(declared).dropDuplicates(["log_id"])
     if table_exists(spark, spec.database, spec.table):
-        loaded = spark.table(quote(spec.database, spec.table)).select("log_id")
+        # Only loaded ids inside the batch's id range can match; the filter
+        # reaches the Parquet scan, whose id-sorted files are mostly skipped.
+        lowest, highest = declared.agg(F.min("id"), F.max("id")).collect()[0]
+        loaded = (
+            spark.table(quote(spec.database, spec.table))
+            .select("log_id")
+            .filter(F.col("log_id").between(lowest, highest))
+        )
         fresh = fresh.join(loaded, "log_id", "left_anti")
     staged = fresh.persist()
     try:
