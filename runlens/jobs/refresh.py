@@ -9,6 +9,7 @@ every step either overwrites or replaces.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,8 @@ from runlens.specs import (
 from runlens.sources.snapshots import read_snapshot, source_path
 from runlens.warehouse.catalog import create_database, quote, replace_view, table_exists
 
+_log = logging.getLogger(__name__)
+
 TABLES: tuple[TableSpec, ...] = (LOGS_TABLE, TASK_INSTANCES_TABLE)
 
 
@@ -83,6 +86,7 @@ def refresh_from_snapshots(
         try:
             load_table(snapshots[spec.source], spec, stage=stage)
         except SnapshotRejected as err:
+            _log.warning("%s kept its previous contents: %s", spec.table, err)
             rejected[spec.source] = err
     if all(table_exists(spark, WAREHOUSE_DATABASE, s.table) for s in TABLES):
         define_report_views(spark)
