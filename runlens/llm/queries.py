@@ -7,10 +7,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runlens.llm import byte_bpe, decontamination, language, packed_tokens, quality, url_rules
+from runlens.llm import (
+    byte_bpe,
+    decontamination,
+    language,
+    near_duplicates,
+    nearest_neighbours,
+    packed_tokens,
+    personal_data,
+    quality,
+    repeated_passages,
+    url_rules,
+)
 from runlens.session import new_scratch_path
 
 END_OF_TEXT = 2
@@ -73,3 +84,36 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     model = language.fit_languages(docs.where(~held_out))
     return language.label_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def _joined(spans: str) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def _number_of(kind: str) -> Column:
+    return F.size(F.filter("base", lambda span: span["kind"] == kind)).cast("long")
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of what patterns find, and all spans."""
+    docs = _table(spark, folder, "documents")
+    found = personal_data.find_personal_data(docs, personal_data.fit_tagger(docs))
+    counts = [_number_of(kind).alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(_joined("base"), 256).alias("base_sha256"), _joined("spans").alias("spans"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document is in, and whether it is the one to keep."""
+    groups = near_duplicates.group_near_duplicates(_table(spark, folder, "documents"))
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def unrepeated_text_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in repeated passages, and a digest of the text without them."""
+    cleaned = repeated_passages.remove_repeats(_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    return nearest_neighbours.nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
