@@ -11,7 +11,7 @@ import re
 from collections.abc import Callable
 
 #: Distinct chunks that an encoder remembers before it starts afresh; this bounds its memory.
-CACHE_SIZE = 400_000
+CACHE_SIZE = 800_000
 
 _PLAIN_SPACE = re.compile(r"(?<=\S) (?=\S)")
 

@@ -9,8 +9,11 @@ fetch one document from one block, or unpack a whole block with numpy.
 
 from __future__ import annotations
 
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +26,8 @@ from runlens.llm.chunks import ChunkEncoder
 #: A block is closed once it holds so many ids; one longer document is a block of its own.
 BLOCK_IDS = 1 << 18
 
+_WORD = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?|#$%&*]*)")
+
 BLOCK_SCHEMA = (
     "shard int, block int, bits int, n_ids long, keys array<bigint>, offsets array<bigint>, packed binary"
 )
@@ -53,6 +58,7 @@ def unpack(packed: bytes, bits: int, first: int, count: int) -> np.ndarray:
     return np.packbits(wide, axis=1, bitorder="little").view("<u4").ravel()
 
 
+@lru_cache(maxsize=1)  # a worker's next tasks go on with the chunks that it knows
 def byte_level_encoder(tokenizer_json: str) -> tuple[ChunkEncoder, int]:
     """An encoder by the tokenizers library, and its vocabulary's size.
 
@@ -66,9 +72,17 @@ def byte_level_encoder(tokenizer_json: str) -> tuple[ChunkEncoder, int]:
     if tokenizer.normalizer is not None or not isinstance(tokenizer.pre_tokenizer, ByteLevel):
         raise ValueError("token files need a byte-level BPE tokenizer without a normaliser")
     split, merge = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
+    alphabet = set(ByteLevel.alphabet())  # a character for each byte: its own one if printable, else the next free one
+    free = iter(sorted(alphabet - set(map(chr, range(256)))))
+    to_character = {byte: chr(byte) if chr(byte) in alphabet else next(free) for byte in range(256)}
 
     def encode(chunk: str) -> bytes:
-        return np.array([token.id for part, _ in split(chunk) for token in merge(part)], "<u4").tobytes()
+        word = _WORD.fullmatch(chunk)
+        if word:  # most chunks are one word and some marks, which need no splitting by pattern
+            parts = [part.encode().decode("latin-1").translate(to_character) for part in word.groups() if part]
+        else:
+            parts = [part for part, _ in split(chunk)]
+        return array("I", [token.id for part in parts for token in merge(part)]).tobytes()
 
     return ChunkEncoder(encode), tokenizer.get_vocab_size()
 
