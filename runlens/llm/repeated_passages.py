@@ -54,9 +54,19 @@ def _keys(window: int):
         for batch in slices(batches, "text"):
             words = split_words(batch.column("text"))
             place, key, _, _ = prefixes(words, window)
+            text = words.text[place]
+            order = np.lexsort([key, text])
+            key, text = key[order], text[order]
+            new = np.ones(len(key) + 1, bool)
+            new[1:-1] = (key[1:] != key[:-1]) | (text[1:] != text[:-1])
+            first = np.flatnonzero(new)
             yield pa.record_batch(
-                [pa.array(key.view(np.int64)), batch.column("doc_id").take(pa.array(words.text[place]))],
-                ["key", "doc_id"],
+                [
+                    pa.array(key[first[:-1]].view(np.int64)),
+                    batch.column("doc_id").take(pa.array(text[first[:-1]])),
+                    pa.array(np.diff(first)),
+                ],
+                ["key", "doc_id", "places"],
             )
 
     return find
@@ -221,8 +231,8 @@ def remove_repeats(docs: DataFrame, *, window: int = 35, subtree_places: int = S
     texts = docs.select(
         F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text"), F.xxhash64("text").alias("mark")
     )
-    keys = _written(texts.mapInArrow(_keys(window), "key bigint, doc_id bigint"), "prefixes")
-    again = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    keys = _written(texts.mapInArrow(_keys(window), "key bigint, doc_id bigint, places bigint"), "prefixes")
+    again = keys.groupBy("key").agg(F.sum("places").alias("n")).where("n > 1")
     rare = F.col("n") <= subtree_places
     wanted = keys.join(again, "key").groupBy("doc_id").agg(
         F.collect_set(F.when(rare, F.col("key"))).alias("repeated"),
