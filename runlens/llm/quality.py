@@ -22,6 +22,10 @@ from runlens.llm.words import LETTERS, slices, split_words
 #: Most rated documents that a model is fitted on, taken in the order of a hash of their key.
 FIT_DOCUMENTS = 12_000
 FEATURES = 1 << 18
+#: Pull of the weights towards zero; toxic words are rare, so it has to be weak.
+PENALTY = 1e-4
+#: Every word has a style but few are telling, so styles count less; this keeps the fit steady.
+STYLE_SCALE = 0.1
 
 _UPPER = np.array([65 <= b <= 90 for b in range(256)])
 _LOWER = np.array([97 <= b <= 122 for b in range(256)])
@@ -58,7 +62,7 @@ class GradeModel:
     def scores(self, column: pa.Array) -> np.ndarray:
         """Weights summed over all words of each text, over the square root of their number."""
         content, style, sizes = word_features(column)
-        total = np.concatenate([[0.0], np.cumsum(self.weights[content] + self.weights[style], dtype=np.float64)])
+        total = np.concatenate([[0.0], np.cumsum(self.weights[content] + STYLE_SCALE * self.weights[style], dtype=np.float64)])
         ends = np.cumsum(sizes)
         return (total[ends] - total[ends - sizes]) / np.sqrt(np.maximum(sizes, 1))
 
@@ -90,7 +94,8 @@ def fit_grades(
                 both = np.concatenate([content[end - size : end], style[end - size : end]])
                 found, count = np.unique(both, return_counts=True)
                 ids.append(found.astype("<i4").tobytes())
-                counts.append((count / np.sqrt(max(size, 1))).astype("<f4").tobytes())
+                scale = np.where(found < _STYLES, STYLE_SCALE, 1.0) / np.sqrt(max(size, 1))
+                counts.append((count * scale).astype("<f4").tobytes())
             yield pa.record_batch(
                 [batch.column(grade), pa.array(ids, pa.binary()), pa.array(counts, pa.binary())],
                 ["grade", "ids", "counts"],
@@ -109,7 +114,7 @@ def fit_grades(
 
 
 def _descend(
-    ids: np.ndarray, counts: np.ndarray, sizes: np.ndarray, grade: np.ndarray, grades: int, steps: int = 150
+    ids: np.ndarray, counts: np.ndarray, sizes: np.ndarray, grade: np.ndarray, grades: int, steps: int = 250
 ) -> GradeModel:
     """Maximise the penalised likelihood of the grades by Adam steps over all rows.
 
@@ -134,13 +139,13 @@ def _descend(
         for k in range(1, grades):
             own[:, k - 1] = slopes[:, k - 1] * ((grade == k) * 1.0 - (grade == k - 1)) / chance[:, 0]
         pull = own.sum(axis=1)
-        to_weights = np.bincount(column, pull[row] * value, len(shared)) / len(grade) - 1e-4 * weights
+        to_weights = np.bincount(column, pull[row] * value, len(shared)) / len(grade) - PENALTY * weights
         to_thresholds = -own.mean(axis=0)
         to_gaps = np.array([to_thresholds.sum(), *(to_thresholds[k:].sum() * np.exp(gaps[k]) for k in range(1, grades - 1))])
         slope = np.concatenate([to_weights, to_gaps])
         moments[0] = 0.9 * moments[0] + 0.1 * slope
         moments[1] = 0.99 * moments[1] + 0.01 * slope**2
-        move = 0.15 * (moments[0] / (1 - 0.9**step)) / (np.sqrt(moments[1] / (1 - 0.99**step)) + 1e-6)
+        move = 0.3 * (1 - 0.95 * step / steps) * (moments[0] / (1 - 0.9**step)) / (np.sqrt(moments[1] / (1 - 0.99**step)) + 1e-6)
         weights += move[: len(shared)]
         gaps += move[len(shared) :]
     full = np.zeros(FEATURES, np.float32)
