@@ -61,7 +61,7 @@ DAG_DEFINITION_DRIFT_SQL = (
     + DEFINED_TASKS_CTE
     + """,
 ran AS (SELECT DISTINCT dag_id, task_id FROM task_instance),
-shared AS (SELECT dag_id FROM defined INTERSECT SELECT dag_id FROM ran)
+shared AS (SELECT dag_id FROM serialized_dag INTERSECT SELECT dag_id FROM ran)
 SELECT r.dag_id, r.task_id, 'run_not_defined' AS side FROM ran r JOIN shared USING (dag_id)
 WHERE NOT EXISTS (SELECT 1 FROM defined d WHERE d.dag_id = r.dag_id AND d.task_id = r.task_id)
 UNION ALL
@@ -114,11 +114,15 @@ def transitive_downstream_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dag_definition_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """Tasks that ran but are not defined, and defined tasks that never ran."""
+    """Tasks that ran but are not defined, and defined tasks that never ran.
+
+    A DAG counts if it has a definition row and ran, even if that row defines no task.
+    """
     use_utc(spark)
-    defined = defined_tasks(_serialized(spark, folder))
+    serialized = _serialized(spark, folder)
+    defined = defined_tasks(serialized)
     ran = table(spark, folder, "task_instance").select("dag_id", "task_id").distinct()
-    shared_dags = defined.select("dag_id").distinct().join(ran.select("dag_id").distinct(), "dag_id")
+    shared_dags = serialized.select("dag_id").distinct().join(ran.select("dag_id").distinct(), "dag_id")
     d = defined.join(shared_dags, "dag_id", "left_semi").withColumn("_defined", F.lit(True))
     r = ran.join(shared_dags, "dag_id", "left_semi").withColumn("_ran", F.lit(True))
     both = d.join(r, ["dag_id", "task_id"], "full_outer")

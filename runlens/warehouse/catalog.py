@@ -42,10 +42,13 @@ def table_exists(spark: SparkSession, database: str, name: str) -> bool:
     return spark.catalog.tableExists(f"{quote(database)}.{quote(name)}")
 
 
-def create_table(spark: SparkSession, spec: TableSpec, recreate: bool = False) -> DataFrame:
-    """Create an empty month-partitioned Parquet table from the declared schema.
+def create_table(
+    spark: SparkSession, spec: TableSpec, recreate: bool = False, location: str | None = None
+) -> DataFrame:
+    """Create a month-partitioned Parquet table from the declared schema.
 
-    An existing table is kept unless ``recreate``, which drops it first.
+    Its files are those at ``location``, by default the table's usual folder.  An
+    existing table is kept unless ``recreate``, which drops its catalog entry first.
     Returns the table's columns as the catalog lists them.
     """
     name = quote(spec.database, spec.table)
@@ -54,7 +57,7 @@ def create_table(spark: SparkSession, spec: TableSpec, recreate: bool = False) -
     columns = ", ".join(
         f"{quote(f.name)} {f.dataType.simpleString()}" for f in spec.target_schema.fields
     )
-    location = table_location(spark, spec).replace("'", "\\'")
+    location = (location or table_location(spark, spec)).replace("'", "\\'")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
         f"PARTITIONED BY (part_month) LOCATION '{location}'"

@@ -1,18 +1,19 @@
 """Writing warehouse tables: monthly partitions, sorted files, append and replace.
 
-A table's files live at a fixed location inside its database's folder and the
-catalog entry points there.  Replacing a table overwrites that location as a
-whole (static overwrite), so months missing from the new snapshot disappear;
-re-running after a stop simply overwrites again.
+Every replacement of a table is a new version with a folder of its own beside the
+database's tables, and the catalog entry names the current one.  Former versions
+stay until the operator's retention policy removes them, so running readers are not
+disturbed.  Months missing from a new snapshot disappear with the former version.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from runlens.session import run_suffix
 from runlens.specs import TableSpec
-from runlens.warehouse.catalog import quote, table_location
+from runlens.warehouse.catalog import create_table, quote, table_exists, table_location
 
 
 def monthly_sorted_layout(cleaned: DataFrame, spec: TableSpec) -> DataFrame:
@@ -27,23 +28,22 @@ def monthly_sorted_layout(cleaned: DataFrame, spec: TableSpec) -> DataFrame:
     return cleaned.repartitionByRange(*keys).sortWithinPartitions(*keys)
 
 
-def _writer(frame: DataFrame, spark: SparkSession, spec: TableSpec, mode: str):
-    columns = [f.name for f in spec.target_schema.fields]
-    return (
-        frame.select(*columns)
-        .write.mode(mode)
-        .format("parquet")
-        .partitionBy("part_month")
-        .option("path", table_location(spark, spec))
-    )
-
-
 def full_refresh(cleaned: DataFrame, spec: TableSpec) -> DataFrame:
-    """Replace the whole table with ``cleaned``; return the table read back."""
+    """Replace the whole table with ``cleaned``; return the table read back.
+
+    The rows go to a folder of their own before the catalog's entry is pointed at it.  A
+    write that fails leaves the table as it was, and frames that read the former version
+    still find its files.
+    """
     spark = cleaned.sparkSession
+    version = f"{table_location(spark, spec)}_versions/{run_suffix()}"
+    columns = [f.name for f in spec.target_schema.fields]
+    rows = monthly_sorted_layout(cleaned, spec).select(*columns)
+    rows.write.partitionBy("part_month").parquet(version)
+    create_table(spark, spec, recreate=True, location=version)
     name = quote(spec.database, spec.table)
-    _writer(monthly_sorted_layout(cleaned, spec), spark, spec, "overwrite").saveAsTable(name)
-    spark.sql(f"REFRESH TABLE {name}")
+    spark.catalog.recoverPartitions(name)
+    spark.catalog.refreshTable(name)
     return spark.table(name)
 
 
@@ -54,8 +54,12 @@ def typed_append(cleaned: DataFrame, spec: TableSpec) -> DataFrame:
     """
     spark = cleaned.sparkSession
     name = quote(spec.database, spec.table)
-    _writer(monthly_sorted_layout(cleaned, spec), spark, spec, "append").saveAsTable(name)
-    spark.sql(f"REFRESH TABLE {name}")
+    columns = [f.name for f in spec.target_schema.fields]
+    writer = monthly_sorted_layout(cleaned, spec).select(*columns).write.mode("append").format("parquet")
+    if not table_exists(spark, spec.database, spec.table):
+        writer = writer.option("path", table_location(spark, spec))
+    writer.partitionBy("part_month").saveAsTable(name)
+    spark.catalog.refreshTable(name)
     return spark.table(name)
 
 

@@ -216,3 +216,25 @@ def test_refreshing_twice_equals_refreshing_once(spark):
     assert sorted(tuple(r) for r in spark.table("orchestration.orchestration_logs").collect()) == sorted(
         tuple(r) for r in spark.table("orchestration.orchestration_logs").collect()
     )
+
+
+def test_a_frame_read_before_a_refresh_can_be_read_after_it(spark, db):
+    spec = spec_in(db, LOGS_TABLE)
+    before = load_table(spark.createDataFrame(log_rows(), LOG_SCHEMA), spec)
+    rows = sorted(before.collect())
+    after = load_table(spark.createDataFrame(log_rows()[:1], LOG_SCHEMA), spec)
+    assert sorted(before.collect()) == rows
+    assert after.count() == spark.table(f"{db}.orchestration_logs").count() == 1
+
+
+def test_a_write_that_fails_half_way_keeps_the_table(spark, db):
+    from runlens.operators.normalize import clean_logs
+    from runlens.warehouse.tables import full_refresh
+
+    spec = spec_in(db, LOGS_TABLE)
+    load_table(spark.createDataFrame(log_rows(), LOG_SCHEMA), spec)
+    cleaned = clean_logs(spark.createDataFrame(log_rows(), LOG_SCHEMA))
+    broken = F.when(F.col("log_id") == 4, F.raise_error(F.lit("disk lost"))).otherwise(F.col("log_owner"))
+    with pytest.raises(Exception, match="disk lost"):
+        full_refresh(cleaned.withColumn("log_owner", broken.cast("string")), spec)
+    assert spark.table(f"{db}.orchestration_logs").count() == 4

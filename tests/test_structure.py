@@ -157,3 +157,18 @@ def test_instance_event_reconciliation(spark, current):
         ev = last.get(k)
         want[(r.dag_id, r.task_id, r.run_id, r.map_index)] = (events.get(k, 0), ev, ev == r.state)
     assert got == want
+
+
+def test_drift_counts_dags_whose_definition_has_no_task(spark, tmp_path):
+    from runlens.plans.structure import dag_definition_drift
+
+    definition = '{"dag": {"tasks": [{"task_id": "a"}, {"task_id": "b"}]}}'
+    serialized = [("whole", definition), ("empty", None), ("idle", definition)]
+    ran = [("whole", "a"), ("whole", "old"), ("whole", "old"), ("empty", "x"), ("undefined", "y")]
+    spark.createDataFrame(serialized, "dag_id string, data string").write.parquet(str(tmp_path / "serialized_dag.parquet"))
+    spark.createDataFrame(ran, "dag_id string, task_id string").write.parquet(str(tmp_path / "task_instance.parquet"))
+    assert {tuple(row) for row in dag_definition_drift(spark, str(tmp_path)).collect()} == {
+        ("whole", "old", "run_not_defined"),
+        ("whole", "b", "defined_not_run"),
+        ("empty", "x", "run_not_defined"),
+    }
