@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -75,11 +76,14 @@ def _keys(window: int):
 def _places(window: int, common: bool):
     """Passages around prefixes that occur again, or single windows where the prefix is common."""
 
+    column = "common" if common else "repeated"
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        listing = (batch.filter(pc.greater(pc.list_value_length(batch.column(column)), 0)) for batch in batches)
+        for batch in slices(listing, "text"):
             words = split_words(batch.column("text"))
             place, key, first, last = prefixes(words, window)
-            wanted = batch.column("common" if common else "repeated")
+            wanted = batch.column(column)
             counts = np.diff(wanted.offsets.to_numpy())
             counts = np.where(wanted.is_valid().to_numpy(False), counts, 0)
             # a key counts only in the texts that list it, so both are hashed together
@@ -243,8 +247,8 @@ def remove_repeats(docs: DataFrame, *, window: int = 35, subtree_places: int = S
     places = marked.mapInArrow(_places(window, common=False), _PLACE).repartition("key").sortWithinPartitions("key")
     found = places.mapInArrow(_subtrees(window), "doc_id bigint, mark bigint, start int, stop int")
     if not wanted.where(F.size("common") > 0).isEmpty():
-        windows = texts.join(wanted.where(F.size("common") > 0), "doc_id")
-        windows = _written(windows.mapInArrow(_places(window, common=True), _PLACE).drop("passage"), "windows")
+        # from the same join as above, so that Spark shuffles the texts once for both
+        windows = marked.mapInArrow(_places(window, common=True), _PLACE).drop("passage")
         counted = windows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
         stop = (F.col("at") + window).alias("stop")
         found = found.unionByName(windows.join(counted, "key").select("doc_id", "mark", F.col("at").alias("start"), stop))
