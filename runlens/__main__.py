@@ -5,8 +5,8 @@ Examples::
     spark-submit --py-files runlens.zip -m runlens refresh --snapshot s3a://b/snap
     spark-submit ... -m runlens export --out s3a://b/exports
     spark-submit ... -m runlens query task_duration_percentiles --snapshot s3a://b/snap --out s3a://b/r
-    spark-submit ... -m runlens stream logs_to_warehouse --source s3a://b/audit --sink s3a://b/logs \
-        --checkpoint s3a://b/chk/logs
+    spark-submit ... -m runlens stream logs_to_warehouse --source s3a://b/audit --state s3a://b/streams/logs \
+        --table orchestration.streamed_logs
 
 ``query`` writes the result as Parquet when ``--out`` is given and shows it
 otherwise.  ``stream`` runs until stopped, one micro-batch per ``--every``.
@@ -23,7 +23,7 @@ from runlens.jobs import export, load, refresh, upsert
 from runlens.plans import audit, loading, models, reports, runs, steps, structure, tasks
 from runlens.session import apply_cluster_settings, use_utc
 from runlens.streaming import jobs as streams
-from runlens.streaming.source import audit_stream, run_continuously, update_log_writer
+from runlens.streaming.source import audit_stream, run_continuously
 
 QUERY_MODULES = (reports, loading, audit, runs, tasks, structure, models, steps, load, refresh, upsert)
 
@@ -39,27 +39,6 @@ def _queries() -> dict:
     return found
 
 
-def _stream_writer(name: str, spark: SparkSession, source: str, sink: str):
-    stream = audit_stream(spark, source)
-    if name == "logs_to_warehouse":
-        writer, _ = streams.start_logs_to_warehouse(stream, sink, "")
-        return writer
-    if name == "dedup_audit_log":
-        return streams.deduplicated(stream).writeStream.outputMode("append").format("parquet").option("path", sink)
-    if name == "failure_alerts":
-        frame = streams.failure_window_counts(stream)
-        return frame.writeStream.outputMode("update").foreachBatch(
-            streams.alert_writer(f"{sink}/counts", f"{sink}/alerts")
-        )
-    builders = {
-        "event_counts_per_minute": streams.event_counts_per_minute,
-        "sliding_dag_activity": streams.sliding_dag_activity,
-        "latest_task_state": streams.latest_task_state,
-        "owner_sessions": streams.owner_session_updates,
-    }
-    return builders[name](stream).writeStream.outputMode("update").foreachBatch(update_log_writer(sink))
-
-
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="runlens", description=__doc__.split("\n")[0])
     sub = parser.add_subparsers(dest="command", required=True)
@@ -72,16 +51,10 @@ def main(argv: list[str] | None = None) -> None:
     p_query.add_argument("--snapshot", required=True)
     p_query.add_argument("--out")
     p_stream = sub.add_parser("stream", help="run a streaming job until stopped")
-    p_stream.add_argument(
-        "name",
-        choices=[
-            "event_counts_per_minute", "sliding_dag_activity", "failure_alerts", "dedup_audit_log",
-            "latest_task_state", "owner_sessions", "logs_to_warehouse",
-        ],
-    )
+    p_stream.add_argument("name", choices=[*streams.BATCH_JOBS, "logs_to_warehouse"])
     p_stream.add_argument("--source", required=True, help="folder receiving audit_log Parquet files")
-    p_stream.add_argument("--sink", required=True)
-    p_stream.add_argument("--checkpoint", required=True)
+    p_stream.add_argument("--state", required=True, help="folder for the job's progress and written batches")
+    p_stream.add_argument("--table", help="table that logs_to_warehouse appends to")
     p_stream.add_argument("--every", default="1 minute")
     args = parser.parse_args(argv)
 
@@ -100,7 +73,14 @@ def main(argv: list[str] | None = None) -> None:
         else:
             result.show(50, truncate=False)
     else:
-        query = run_continuously(_stream_writer(args.name, spark, args.source, args.sink), args.checkpoint, args.every)
+        stream, table = audit_stream(spark, args.source), None
+        if args.name == "logs_to_warehouse":
+            if not args.table:
+                parser.error("logs_to_warehouse needs --table")
+            writer, table = streams.logs_writer(stream), args.table
+        else:
+            writer = streams.batch_writer(stream, streams.BATCH_JOBS[args.name][0], args.state)
+        query = run_continuously(writer, f"{args.state}/checkpoint", args.every, table)
         query.awaitTermination()
 
 

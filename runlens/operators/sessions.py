@@ -1,9 +1,10 @@
 """Gap-based sessions: a new session starts after more than ``gap`` of inactivity.
 
-Sessions are first cut inside each (actor, UTC day), so no task holds more
-than one actor's day of events; then pieces are joined across midnight when
-the gap between them is small enough.  That second step works on one row per
-(actor, active day), so a long history never lands in one task.
+Events are first cut into pieces inside each (actor, hour), so no task holds more
+than one actor's hour of events.  Pieces of several loads of the same log can be
+put together; then they are joined across hours where the gap between them is small
+enough.  That last step works on one row per (actor, active hour), so a long history
+never lands in one task.
 """
 
 from __future__ import annotations
@@ -11,45 +12,74 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_DAY_US = 86_400_000_000
+_HOUR_US = 3_600_000_000
 
+PIECE_COLUMNS = ("actor", "slot", "start_us", "end_us", "action_count")
 
-def _cut(frame: DataFrame, keys: list[str], start: str, end: str, gap_us: int, label: str) -> DataFrame:
-    w = Window.partitionBy(*keys).orderBy(start, end)
-    previous_end = F.lag(end).over(w)
-    opens = F.when(previous_end.isNull() | ((F.col(start) - previous_end) > gap_us), 1).otherwise(0)
-    running = Window.partitionBy(*keys).orderBy(start, end).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+
+def _merge_within_slots(spans: DataFrame, gap_us: int) -> DataFrame:
+    """Join spans of one (actor, slot) that overlap or lie at most a gap apart, and number the results."""
+    ordered = Window.partitionBy("actor", "slot").orderBy("start_us", "end_us")
+    reach = F.max("end_us").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(reach.isNull() | (F.col("start_us") - reach > gap_us), 1).otherwise(0)
+    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        spans.withColumn("_opens", opens)
+        .withColumn("piece", F.sum("_opens").over(running))
+        .groupBy("actor", "slot", "piece")
+        .agg(
+            F.min("start_us").alias("start_us"),
+            F.max("end_us").alias("end_us"),
+            F.sum("action_count").alias("action_count"),
+        )
     )
-    return frame.withColumn("_opens", opens).withColumn(label, F.sum("_opens").over(running))
 
 
-def _link_days(pieces: DataFrame, gap_us: int) -> DataFrame:
-    """Session key of each piece, joining pieces across midnight.
+def session_pieces(events: DataFrame, actor: str, ts: str, gap_us: int) -> DataFrame:
+    """Cut non-NULL ``ts`` events into pieces of sessions, each inside one slot of an hour or the gap, if longer."""
+    time = F.unix_micros(F.col(ts))
+    spans = events.select(
+        F.col(actor).alias("actor"),
+        F.floor(time / max(_HOUR_US, gap_us)).alias("slot"),
+        time.alias("start_us"),
+        time.alias("end_us"),
+        F.lit(1).cast("bigint").alias("action_count"),
+    )
+    return _merge_within_slots(spans, gap_us).select(*PIECE_COLUMNS)
+
 
-    With a gap shorter than a day, only the last piece of one day and the
-    first piece of the next can belong together.  A chain of such links runs
-    back through days that hold a single linked piece and ends at the last
-    piece of the first day that does not; that piece keys the whole chain.
-    The windows here run over one row per (actor, active day).
+def join_pieces(pieces: DataFrame, actor: str, gap_us: int) -> DataFrame:
+    """Sessions ``(actor, session_start, session_end, action_count)`` from pieces of one or more loads.
+
+    A slot is no shorter than the gap, so only the last piece of one slot and the first
+    piece of the next can belong together.  A chain of such links runs back through slots
+    that hold a single linked piece and ends at the last piece of the first slot that
+    does not; that piece keys the whole chain.
     """
-    days = pieces.groupBy("_a", "_day").agg(
-        F.count(F.lit(1)).alias("_pieces"), F.min("_s").alias("_first_s"), F.max("_e").alias("_last_e")
+    pieces = _merge_within_slots(pieces, gap_us)
+    slots = pieces.groupBy("actor", "slot").agg(
+        F.count(F.lit(1)).alias("_pieces"), F.min("start_us").alias("_first"), F.max("end_us").alias("_last")
     )
-    by_day = Window.partitionBy("_a").orderBy("_day")
-    linked = (F.lag("_day").over(by_day) == F.col("_day") - 1) & (
-        F.col("_first_s") - F.lag("_last_e").over(by_day) <= gap_us
+    by_slot = Window.partitionBy("actor").orderBy("slot")
+    linked = (F.lag("slot").over(by_slot) == F.col("slot") - 1) & (
+        F.col("_first") - F.lag("_last").over(by_slot) <= gap_us
     )
-    days = days.withColumn("_linked", F.coalesce(linked, F.lit(False)))
+    slots = slots.withColumn("_linked", F.coalesce(linked, F.lit(False)))
     stop = ~(F.col("_linked") & (F.col("_pieces") == 1))
-    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
-    days = days.withColumn(
-        "_root", F.max(F.when(stop, F.struct(F.col("_day"), F.col("_pieces").cast("bigint")))).over(earlier)
+    earlier = by_slot.rowsBetween(Window.unboundedPreceding, -1)
+    slots = slots.withColumn("_root", F.max(F.when(stop, F.struct("slot", "_pieces"))).over(earlier))
+    keyed = pieces.join(slots.select("actor", "slot", "_linked", "_root"), ["actor", "slot"])
+    own = F.struct(F.col("slot"), F.col("piece").alias("_pieces"))
+    joins_back = F.col("_linked") & (F.col("piece") == 1)
+    return (
+        keyed.groupBy("actor", F.when(joins_back, F.col("_root")).otherwise(own).alias("_key"))
+        .agg(
+            F.timestamp_micros(F.min("start_us")).alias("session_start"),
+            F.timestamp_micros(F.max("end_us")).alias("session_end"),
+            F.sum("action_count").cast("bigint").alias("action_count"),
+        )
+        .select(F.col("actor").alias(actor), "session_start", "session_end", "action_count")
     )
-    keyed = pieces.join(days.select("_a", "_day", "_linked", "_root"), ["_a", "_day"])
-    own = F.struct(F.col("_day"), F.col("_piece").cast("bigint"))
-    joins_back = F.col("_linked") & (F.col("_piece") == 1)
-    return keyed.withColumn("_key", F.when(joins_back, F.col("_root")).otherwise(own))
 
 
 def sessionize(events: DataFrame, actor: str, ts: str, gap_us: int) -> DataFrame:
@@ -57,17 +87,4 @@ def sessionize(events: DataFrame, actor: str, ts: str, gap_us: int) -> DataFrame
 
     A gap of exactly ``gap_us`` microseconds continues the session.
     """
-    t = events.select(F.col(actor).alias("_a"), F.unix_micros(F.col(ts)).alias("_t"))
-    t = t.withColumn("_day", F.floor(F.col("_t") / _DAY_US)).withColumn("_t2", F.col("_t"))
-    pieces = _cut(t, ["_a", "_day"], "_t", "_t2", gap_us, "_piece").groupBy("_a", "_day", "_piece").agg(
-        F.min("_t").alias("_s"), F.max("_t").alias("_e"), F.count(F.lit(1)).alias("_n")
-    )
-    if gap_us < _DAY_US:
-        keyed = _link_days(pieces, gap_us)
-    else:
-        keyed = _cut(pieces, ["_a"], "_s", "_e", gap_us, "_key")
-    return keyed.groupBy("_a", "_key").agg(
-        F.timestamp_micros(F.min("_s")).alias("session_start"),
-        F.timestamp_micros(F.max("_e")).alias("session_end"),
-        F.sum("_n").cast("bigint").alias("action_count"),
-    ).select(F.col("_a").alias(actor), "session_start", "session_end", "action_count")
+    return join_pieces(session_pieces(events, actor, ts, gap_us), actor, gap_us)

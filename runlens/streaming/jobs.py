@@ -1,213 +1,215 @@
 """Streaming jobs over the audit log.
 
-Each job has three parts: a builder turning the audit stream into a streaming
-DataFrame, a ``start_*`` function wiring it to its sink and checkpoint, and a
-reader returning the sink's current contents.  The ``(spark, folder)``
-functions run a job until it has caught up with the snapshot folder and
-return that final result, which equals the same computation over the batch
-table.
-
-Late rows are accepted up to :data:`ALLOWED_LATENESS` behind the latest event
-time seen; state older than that is dropped by the watermark.
+A job has two parts.  ``write_*`` takes one micro-batch and writes what it adds to the
+result into a folder of its own.  ``read_*`` combines the folders to the current result.
+Both sides hold sums, maxima or pieces, which can be combined in any order, so there is
+no watermark: a row counts however late its file arrives, and no state is kept between
+batches but the written rows.  A batch that is tried again overwrites its own folder.
+
+The ``(spark, folder)`` functions take in all files that have arrived and return the
+current result, which equals the same computation over the batch table.  With ``state``,
+a folder for the progress and the written batches, the next call goes on from there;
+without it each call starts afresh in a new folder.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlens.operators.normalize import clean_logs
+from runlens.operators.sessions import join_pieces, session_pieces
 from runlens.plans.audit import LIFECYCLE_EVENTS, is_person_action
-from runlens.session import new_scratch_path, use_utc
+from runlens.session import new_scratch_path, run_suffix, use_utc
 from runlens.specs import LOGS_TABLE, MAX_UINT32, ORCHESTRATION_LOGS
-from runlens.streaming.sessions import current_sessions, stream_sessions
-from runlens.streaming.source import (
-    ALLOWED_LATENESS,
-    audit_stream,
-    read_latest,
-    run_until_caught_up,
-    update_log_writer,
-)
+from runlens.streaming.source import audit_stream, read_batches, run_until_caught_up, write_batch
+from runlens.warehouse.catalog import create_database, quote
 
 _HALF_HOUR_US = 30 * 60 * 1_000_000
 
+#: Failures in one ten-minute window that raise an alert.
+ALERT_FAILURES = 3
+
+BatchWriter = Callable[[DataFrame, int, str], None]
+
 
-def _paths(spark: SparkSession, label: str) -> tuple[str, str]:
-    root = new_scratch_path(spark, label)
-    return f"{root}/sink", f"{root}/checkpoint"
+def batch_writer(stream: DataFrame, write: BatchWriter, state: str):
+    """A stream writer that hands every micro-batch to ``write`` with the job's folder."""
+    return stream.writeStream.foreachBatch(lambda batch, batch_id: write(batch, batch_id, state))
+
+
+def _take_in(spark: SparkSession, folder: str, write: BatchWriter, state: str | None) -> str:
+    """Run a job over the files of ``folder`` that it has not seen; return the folder of its written batches."""
+    use_utc(spark)
+    state = state or new_scratch_path(spark, "stream")
+    run_until_caught_up(batch_writer(audit_stream(spark, folder), write, state), f"{state}/checkpoint")
+    return state
+
+
+def first_copies(batch: DataFrame, batch_id: int, written: str) -> DataFrame:
+    """One row for each id of ``batch`` that no earlier batch has written to ``written``.
+
+    Only written ids inside the batch's id range are compared; Parquet statistics skip the others' files.
+    """
+    rows = batch.dropDuplicates(["id"])
+    if batch_id == 0:
+        return rows
+    lowest, highest = batch.agg(F.min("id"), F.max("id")).first()
+    earlier = read_batches(batch.sparkSession, written, before=batch_id)
+    earlier = earlier.where(F.col("id").between(lowest, highest) | F.col("id").isNull()).select(F.col("id").alias("_id"))
+    return rows.join(earlier, F.col("id").eqNullSafe(F.col("_id")), "left_anti")
 
 
 # --- per-minute event counts ------------------------------------------------------
 
 
-def event_counts_per_minute(stream: DataFrame, lateness: str = ALLOWED_LATENESS) -> DataFrame:
-    rows = stream.filter(F.col("dttm").isNotNull()).withWatermark("dttm", lateness)
-    counts = rows.groupBy(F.window("dttm", "1 minute"), "event").agg(F.count(F.lit(1)).alias("row_count"))
-    return counts.select(
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        "event",
-        "row_count",
-    )
+def write_event_counts(batch: DataFrame, batch_id: int, state: str) -> None:
+    minutes = batch.where("dttm IS NOT NULL").groupBy(F.date_trunc("minute", "dttm").alias("window_start"), "event")
+    write_batch(minutes.agg(F.count("*").alias("row_count")), batch_id, f"{state}/counts")
 
 
-def stream_event_counts_per_minute(spark: SparkSession, folder: str) -> DataFrame:
+def read_event_counts(spark: SparkSession, state: str) -> DataFrame:
+    counts = read_batches(spark, f"{state}/counts").groupBy("window_start", "event").agg(F.sum("row_count").alias("row_count"))
+    window_end = F.col("window_start") + F.expr("INTERVAL 1 MINUTE")
+    return counts.select("window_start", window_end.alias("window_end"), "event", "row_count")
+
+
+def stream_event_counts_per_minute(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Audit events per minute and event type, counted from the stream."""
-    use_utc(spark)
-    sink, checkpoint = _paths(spark, "event-counts")
-    query = event_counts_per_minute(audit_stream(spark, folder))
-    run_until_caught_up(query.writeStream.outputMode("update").foreachBatch(update_log_writer(sink)), checkpoint)
-    return read_latest(spark, sink, ["window_start", "event"], ["window_end", "row_count"]).select(
-        "window_start", "window_end", "event", "row_count"
-    )
+    return read_event_counts(spark, _take_in(spark, folder, write_event_counts, state))
 
 
 # --- sliding DAG activity ---------------------------------------------------------
 
 
-def sliding_dag_activity(stream: DataFrame, lateness: str = ALLOWED_LATENESS) -> DataFrame:
-    rows = stream.filter(F.col("dttm").isNotNull() & F.col("dag_id").isNotNull()).withWatermark("dttm", lateness)
-    counts = rows.groupBy("dag_id", F.window("dttm", "1 hour", "15 minutes")).agg(
-        F.count(F.lit(1)).alias("row_count")
-    )
-    return counts.select("dag_id", F.col("window.start").alias("window_start"), "row_count")
+def write_quarter_hour_activity(batch: DataFrame, batch_id: int, state: str) -> None:
+    rows = batch.where("dttm IS NOT NULL AND dag_id IS NOT NULL")
+    quarters = rows.groupBy("dag_id", F.window("dttm", "15 minutes").start.alias("quarter"))
+    write_batch(quarters.agg(F.count("*").alias("row_count")), batch_id, f"{state}/quarters")
+
 
+def read_sliding_activity(spark: SparkSession, state: str) -> DataFrame:
+    """Add up quarter hours; each lies in the four hours that start in it or up to 45 minutes earlier."""
+    starts = F.expr("sequence(quarter - INTERVAL 45 MINUTES, quarter, INTERVAL 15 MINUTES)")
+    quarters = read_batches(spark, f"{state}/quarters").groupBy("dag_id", "quarter").agg(F.sum("row_count").alias("n"))
+    hours = quarters.select("dag_id", F.explode(starts).alias("window_start"), "n")
+    return hours.groupBy("dag_id", "window_start").agg(F.sum("n").alias("row_count"))
 
-def stream_sliding_dag_activity(spark: SparkSession, folder: str) -> DataFrame:
+
+def stream_sliding_dag_activity(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Audit rows per DAG in one-hour windows sliding every fifteen minutes."""
-    use_utc(spark)
-    sink, checkpoint = _paths(spark, "sliding-activity")
-    query = sliding_dag_activity(audit_stream(spark, folder))
-    run_until_caught_up(query.writeStream.outputMode("update").foreachBatch(update_log_writer(sink)), checkpoint)
-    return read_latest(spark, sink, ["dag_id", "window_start"], ["row_count"])
+    return read_sliding_activity(spark, _take_in(spark, folder, write_quarter_hour_activity, state))
 
 
 # --- failure alerts -----------------------------------------------------------------
 
 
-def failure_window_counts(stream: DataFrame, lateness: str = ALLOWED_LATENESS) -> DataFrame:
-    failures = (
-        stream.filter(
-            F.col("event").isin("failed", "up_for_retry") & F.col("dttm").isNotNull() & F.col("dag_id").isNotNull()
-        )
-        .withWatermark("dttm", lateness)
-        .dropDuplicatesWithinWatermark(["id"])
-    )
-    counts = failures.groupBy("dag_id", F.window("dttm", "10 minutes")).agg(F.count(F.lit(1)).alias("failures"))
-    return counts.select(
-        "dag_id", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "failures"
+def write_failures(batch: DataFrame, batch_id: int, state: str) -> None:
+    """Write the batch's new failures, and an alert for each window that they bring to the threshold.
+
+    Windows that earlier batches brought there are past it before this batch, so no alert is written twice.
+    """
+    spark, failures = batch.sparkSession, f"{state}/failures"
+    rows = batch.where("event IN ('failed', 'up_for_retry') AND dttm IS NOT NULL AND dag_id IS NOT NULL")
+    rows = rows.select("id", "dag_id", F.window("dttm", "10 minutes").start.alias("window_start"))
+    write_batch(first_copies(rows, batch_id, failures), batch_id, failures)
+
+    window = ["dag_id", "window_start"]
+    known = read_batches(spark, failures, before=batch_id + 1)
+    new = known.where(F.col("batch_id") == batch_id)
+    first, last = new.agg(F.min("window_start"), F.max("window_start")).first()
+    touched = known.where(F.col("window_start").between(first, last)).groupBy(*window).agg(
+        F.count("*").alias("failures"), F.count_if(F.col("batch_id") == batch_id).alias("_new")
     )
+    reached = (F.col("failures") >= ALERT_FAILURES) & (F.col("failures") - F.col("_new") < ALERT_FAILURES)
+    write_batch(touched.where(reached).drop("_new"), batch_id, f"{state}/alerts")
 
 
-def alert_writer(counts_path: str, alerts_path: str, threshold: int = 3):
-    """Write window counts to an update log, and each window's first alert once.
+def read_failure_windows(spark: SparkSession, state: str) -> DataFrame:
+    counts = read_batches(spark, f"{state}/failures").groupBy("dag_id", "window_start").agg(F.count("*").alias("failures"))
+    window_end = F.col("window_start") + F.expr("INTERVAL 10 MINUTES")
+    return counts.where(F.col("failures") >= ALERT_FAILURES).select(
+        "dag_id", "window_start", window_end.alias("window_end"), "failures"
+    )
 
-    A window is alerted in the first batch where its count reaches the
-    threshold; windows alerted by earlier batches are skipped.  Each batch
-    overwrites only its own folders, so a retried batch writes nothing twice.
-    """
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
-        try:
-            batch.write.mode("overwrite").parquet(f"{counts_path}/batch_id={batch_id}")
-            fresh = batch.filter(F.col("failures") >= threshold)
-            try:
-                earlier = spark.read.parquet(alerts_path).filter(F.col("batch_id") < batch_id)
-                fresh = fresh.join(earlier.select("dag_id", "window_start"), ["dag_id", "window_start"], "left_anti")
-            except Exception as missing:  # no alert written yet
-                if "PATH_NOT_FOUND" not in str(missing) and "UNABLE_TO_INFER_SCHEMA" not in str(missing):
-                    raise
-            fresh.write.mode("overwrite").parquet(f"{alerts_path}/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
-
-    return write
-
-
-def stream_failure_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """DAGs with three or more task failures in a ten-minute window, from the stream."""
-    use_utc(spark)
-    sink, checkpoint = _paths(spark, "failure-alerts")
-    query = failure_window_counts(audit_stream(spark, folder))
-    writer = query.writeStream.outputMode("update").foreachBatch(alert_writer(f"{sink}/counts", f"{sink}/alerts"))
-    run_until_caught_up(writer, checkpoint)
-    final = read_latest(spark, f"{sink}/counts", ["dag_id", "window_start"], ["window_end", "failures"])
-    return final.filter(F.col("failures") >= 3).select("dag_id", "window_start", "window_end", "failures")
+def stream_failure_alerts(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """DAGs with three or more task failures in a ten-minute window; ``state``/alerts holds each alert once."""
+    return read_failure_windows(spark, _take_in(spark, folder, write_failures, state))
 
 
 # --- deduplicated forwarding -----------------------------------------------------------
 
 
-def deduplicated(stream: DataFrame, lateness: str = ALLOWED_LATENESS) -> DataFrame:
-    """The stream with later copies of an id dropped.
+def write_first_copies(batch: DataFrame, batch_id: int, state: str) -> None:
+    write_batch(first_copies(batch, batch_id, f"{state}/rows"), batch_id, f"{state}/rows")
 
-    Rows with an event time are deduplicated within the watermark; the rare
-    rows without one are deduplicated by id alone.
-    """
-    timed = stream.filter(F.col("dttm").isNotNull()).withWatermark("dttm", lateness).dropDuplicatesWithinWatermark(["id"])
-    untimed = stream.filter(F.col("dttm").isNull()).dropDuplicates(["id"])
-    return timed.unionByName(untimed)
 
+def read_first_copies(spark: SparkSession, state: str) -> DataFrame:
+    return read_batches(spark, f"{state}/rows").drop("batch_id")
 
-def stream_dedup_audit_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Forward the audit stream to a Parquet sink with repeated copies removed."""
-    use_utc(spark)
-    sink, checkpoint = _paths(spark, "dedup")
-    query = deduplicated(audit_stream(spark, folder))
-    run_until_caught_up(query.writeStream.outputMode("append").format("parquet").option("path", sink), checkpoint)
-    return spark.read.parquet(sink)
+
+def stream_dedup_audit_log(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Forward the audit stream with repeated copies of a row removed."""
+    return read_first_copies(spark, _take_in(spark, folder, write_first_copies, state))
 
 
 # --- latest task state ------------------------------------------------------------
 
+_INSTANCE = ["dag_id", "task_id", "map_index", "execution_date"]
 
-def latest_task_state(stream: DataFrame, lateness: str = ALLOWED_LATENESS) -> DataFrame:
-    rows = stream.filter(
-        F.col("event").isin(*LIFECYCLE_EVENTS)
-        & F.col("dttm").isNotNull()
-        & F.col("dag_id").isNotNull()
-        & F.col("task_id").isNotNull()
-        & F.col("execution_date").isNotNull()
-    )
-    unique = rows.withWatermark("dttm", lateness).dropDuplicatesWithinWatermark(["id"])
-    last = F.max_by(F.struct("event", "dttm"), F.struct("dttm", "id"))
-    state = unique.groupBy("dag_id", "task_id", "map_index", "execution_date").agg(
-        last.alias("_last"), F.count(F.lit(1)).alias("events")
-    )
-    return state.select(
-        "dag_id", "task_id", "map_index", "execution_date",
-        F.col("_last.event").alias("last_event"), F.col("_last.dttm").alias("last_dttm"), "events",
+
+def write_task_states(batch: DataFrame, batch_id: int, state: str) -> None:
+    """Write the batch's new life-cycle rows, and the last one and their number for each task instance."""
+    rows = batch.where(F.col("event").isin(*LIFECYCLE_EVENTS) & F.col("dttm").isNotNull())
+    rows = rows.dropna(subset=["dag_id", "task_id", "execution_date"]).select("id", *_INSTANCE, "event", "dttm")
+    write_batch(first_copies(rows, batch_id, f"{state}/events"), batch_id, f"{state}/events")
+    new = read_batches(batch.sparkSession, f"{state}/events", before=batch_id + 1).where(F.col("batch_id") == batch_id)
+    states = new.groupBy(*_INSTANCE).agg(F.max(F.struct("dttm", "id", "event")).alias("last"), F.count("*").alias("events"))
+    write_batch(states, batch_id, f"{state}/states")
+
+
+def read_task_states(spark: SparkSession, state: str) -> DataFrame:
+    states = read_batches(spark, f"{state}/states").groupBy(*_INSTANCE)
+    merged = states.agg(F.max("last").alias("last"), F.sum("events").alias("events"))
+    return merged.select(
+        *_INSTANCE, F.col("last.event").alias("last_event"), F.col("last.dttm").alias("last_dttm"), "events"
     )
 
 
-def stream_latest_task_state(spark: SparkSession, folder: str) -> DataFrame:
+def stream_latest_task_state(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Latest life-cycle event of every task instance, maintained from the stream."""
-    use_utc(spark)
-    sink, checkpoint = _paths(spark, "task-state")
-    query = latest_task_state(audit_stream(spark, folder))
-    run_until_caught_up(query.writeStream.outputMode("update").foreachBatch(update_log_writer(sink)), checkpoint)
-    return read_latest(
-        spark, sink, ["dag_id", "task_id", "map_index", "execution_date"], ["last_event", "last_dttm", "events"]
-    )
+    return read_task_states(spark, _take_in(spark, folder, write_task_states, state))
 
 
 # --- owner sessions -------------------------------------------------------------------
 
 
-def owner_session_updates(stream: DataFrame, lateness: str = ALLOWED_LATENESS) -> DataFrame:
-    actions = stream.filter(F.col("dttm").isNotNull() & F.col("owner").isNotNull() & is_person_action())
-    return stream_sessions(actions, "owner", "dttm", _HALF_HOUR_US, lateness)
+def write_session_pieces(batch: DataFrame, batch_id: int, state: str) -> None:
+    actions = batch.where(F.col("dttm").isNotNull() & F.col("owner").isNotNull() & is_person_action())
+    write_batch(session_pieces(actions, "owner", "dttm", _HALF_HOUR_US), batch_id, f"{state}/pieces")
+
 
+def read_sessions(spark: SparkSession, state: str) -> DataFrame:
+    return join_pieces(read_batches(spark, f"{state}/pieces"), "owner", _HALF_HOUR_US)
 
-def stream_owner_sessions(spark: SparkSession, folder: str) -> DataFrame:
+
+def stream_owner_sessions(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """People's web and command-line sessions (thirty-minute gap) from the stream."""
-    use_utc(spark)
-    sink, checkpoint = _paths(spark, "owner-sessions")
-    query = owner_session_updates(audit_stream(spark, folder))
-    run_until_caught_up(query.writeStream.outputMode("update").foreachBatch(update_log_writer(sink)), checkpoint)
-    return current_sessions(spark, sink, "owner")
+    return read_sessions(spark, _take_in(spark, folder, write_session_pieces, state))
+
+
+#: The jobs whose batches are combined on reading: what each writes, and how its result is read.
+BATCH_JOBS = {
+    "event_counts_per_minute": (write_event_counts, read_event_counts),
+    "sliding_dag_activity": (write_quarter_hour_activity, read_sliding_activity),
+    "failure_alerts": (write_failures, read_failure_windows),
+    "dedup_audit_log": (write_first_copies, read_first_copies),
+    "latest_task_state": (write_task_states, read_task_states),
+    "owner_sessions": (write_session_pieces, read_sessions),
+}
 
 
 # --- cleaned logs to the warehouse -------------------------------------------------------
@@ -246,24 +248,26 @@ def validated_clean_logs(stream: DataFrame) -> DataFrame:
     return cleaned.select(*[f.name for f in ORCHESTRATION_LOGS.fields])
 
 
-def start_logs_to_warehouse(stream: DataFrame, table_path: str, checkpoint: str):
-    writer = (
-        validated_clean_logs(stream)
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .partitionBy("part_month")
-        .option("path", table_path)
-    )
-    return writer, checkpoint
+def logs_writer(stream: DataFrame):
+    """A stream writer of cleaned rows, partitioned by month; start it with ``toTable``."""
+    return validated_clean_logs(stream).writeStream.outputMode("append").format("parquet").partitionBy("part_month")
 
 
-def stream_logs_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
-    """Continuously clean audit rows into the month-partitioned logs table, exactly once."""
+def stream_logs_to_warehouse(
+    spark: SparkSession, folder: str, database: str | None = None, state: str | None = None
+) -> DataFrame:
+    """Continuously clean audit rows into the month-partitioned logs table, exactly once.
+
+    ``database`` and ``state`` belong together: name both to go on with a table.
+    """
     use_utc(spark)
-    sink, checkpoint = _paths(spark, LOGS_TABLE.table)
-    writer, checkpoint = start_logs_to_warehouse(audit_stream(spark, folder), sink, checkpoint)
-    run_until_caught_up(writer, checkpoint)
-    return spark.read.parquet(sink).select(*[f.name for f in ORCHESTRATION_LOGS.fields])
+    if database is None:
+        database = f"orchestration_stream_{run_suffix()}"
+        create_database(spark, database, new_scratch_path(spark, "stream-warehouse"))
+    state = state or new_scratch_path(spark, "stream")
+    name = quote(database, LOGS_TABLE.table)
+    run_until_caught_up(logs_writer(audit_stream(spark, folder)), f"{state}/checkpoint", table=name)
+    return spark.table(name).select(*[f.name for f in ORCHESTRATION_LOGS.fields])
 
 
 # --- expected final results as DuckDB SQL, which equal batch queries ----------

@@ -1,17 +1,13 @@
-"""The audit log as a stream, and sinks whose final contents can be read back.
+"""The audit log as a stream, and folders of micro-batches that can be read back.
 
 The stream source is Spark's file source: new files dropped into the source
-folder are picked up in order, and a restart resumes from the checkpoint.
-Aggregations run in update mode; every micro-batch's changed rows are written
-to their own ``batch_id=N`` folder of an update log (overwritten if the batch
-is retried, so each batch lands exactly once), and the current table is the
-latest row per key.
+folder are picked up, and a restart resumes from the checkpoint.  Jobs write each
+micro-batch to a ``batch_id=N`` folder, which a retry overwrites, so each batch lands
+exactly once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,8 +27,8 @@ AUDIT_LOG_STREAM_SCHEMA = T.StructType(
     ]
 )
 
-# How late a row may arrive, in event time, and still be counted.
-ALLOWED_LATENESS = "72 hours"
+#: Files that one micro-batch takes in, in bytes, so that a first run works through a backlog in steps.
+BATCH_BYTES = 64 << 30
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
@@ -45,7 +41,9 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
 def audit_stream(
     spark: SparkSession, folder: str, name: str = "audit_log", max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream the audit log of a snapshot folder, file by file in name order.
+    """Stream the audit log of a snapshot folder; Spark takes files in the order of their modification times.
+
+    A micro-batch takes ``max_files_per_trigger`` files, or else files of up to ``BATCH_BYTES``.
 
     ``name.parquet`` may be a folder of files (a growing log) or one file in
     ``folder``; in the latter case the folder is watched for that file name.
@@ -53,59 +51,38 @@ def audit_stream(
     reader = spark.readStream.schema(AUDIT_LOG_STREAM_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(BATCH_BYTES))
     path = f"{folder.rstrip('/')}/{name}.parquet"
     if _is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
-def update_log_writer(path: str):
-    """A ``foreachBatch`` function appending each batch's changed rows to an update log."""
+def write_batch(rows: DataFrame, batch_id: int, folder: str) -> None:
+    """Write one micro-batch's rows, in place of what an interrupted try of it has left."""
+    rows.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
-    return write
+def read_batches(spark: SparkSession, folder: str, before: int | None = None) -> DataFrame:
+    """The rows that micro-batches have written to ``folder``, with their ``batch_id``; only earlier ones with ``before``."""
+    rows = spark.read.parquet(folder)
+    return rows if before is None else rows.where(F.col("batch_id") < before)
 
 
-def read_latest(spark: SparkSession, path: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Current table of an update log: for each key, its row from the latest batch."""
-    log = spark.read.parquet(path)
-    latest = F.max_by(F.struct(*[F.col(c) for c in columns]), F.col("batch_id"))
-    return log.groupBy(*keys).agg(latest.alias("_row")).select(
-        *keys, *[F.col(f"_row.{c}").alias(c) for c in columns]
-    )
+def _start(writer, table: str | None):
+    return writer.toTable(table) if table else writer.start()
 
 
-def compact_update_log(
-    spark: SparkSession, path: str, keys: Sequence[str], columns: Sequence[str], through_batch: int
-) -> str:
-    """Fold batches ``0..through_batch`` of an update log into one folder of latest rows.
-
-    The compacted rows are written as ``batch_id=<through_batch>`` of a new
-    log next to the old one, so readers of the new log see the same current
-    table; later batches can be appended to it as they arrive.  Returns the
-    new log's path; the old folders are left for the caller to retire.
-    """
-    log = spark.read.parquet(path).filter(F.col("batch_id") <= through_batch)
-    latest = F.max_by(F.struct(*[F.col(c) for c in columns]), F.col("batch_id"))
-    current = log.groupBy(*keys).agg(latest.alias("_row")).select(
-        *keys, *[F.col(f"_row.{c}").alias(c) for c in columns]
-    )
-    target = f"{path.rstrip('/')}_compacted_{through_batch}"
-    current.write.mode("overwrite").parquet(f"{target}/batch_id={through_batch}")
-    return target
-
-
-def run_until_caught_up(writer, checkpoint: str, timeout_s: float | None = None):
-    """Start a query that processes everything available now, then stops; wait for it."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination(timeout_s)
+def run_until_caught_up(writer, checkpoint: str, table: str | None = None):
+    """Process everything available now, into ``table`` if one is named, and wait for the end."""
+    query = _start(writer.option("checkpointLocation", checkpoint).trigger(availableNow=True), table)
+    query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
     return query
 
 
-def run_continuously(writer, checkpoint: str, every: str = "1 minute"):
+def run_continuously(writer, checkpoint: str, every: str = "1 minute", table: str | None = None):
     """Start a long-running query with a micro-batch every ``every``; returns the handle."""
-    return writer.option("checkpointLocation", checkpoint).trigger(processingTime=every).start()
+    return _start(writer.option("checkpointLocation", checkpoint).trigger(processingTime=every), table)

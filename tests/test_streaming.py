@@ -12,26 +12,11 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from runlens.plans.audit import owner_sessions
-from runlens.streaming.jobs import (
-    alert_writer,
-    deduplicated,
-    event_counts_per_minute,
-    failure_window_counts,
-    latest_task_state,
-    owner_session_updates,
-    start_logs_to_warehouse,
-)
-from runlens.streaming.sessions import current_sessions
-from runlens.streaming.source import (
-    AUDIT_LOG_STREAM_SCHEMA,
-    audit_stream,
-    read_latest,
-    run_until_caught_up,
-    update_log_writer,
-)
+from runlens.streaming import jobs
+from runlens.streaming.source import AUDIT_LOG_STREAM_SCHEMA, audit_stream, read_batches, run_until_caught_up
+from runlens.warehouse.catalog import create_database
 
 UTC = dt.timezone.utc
 BASE = dt.datetime(2024, 2, 1, tzinfo=UTC)
@@ -56,20 +41,19 @@ def row(i, minutes, event="grid", owner="ann", dag="d1", task="t1", day=0):
     return (i, when, dag, task, -1, event, BASE + dt.timedelta(days=day), owner, None)
 
 
-def add_file(folder, index, rows):
+def add_file(folder, index, rows, modified=None):
     target = os.path.join(folder, "audit_log.parquet")
     os.makedirs(target, exist_ok=True)
     frame = pd.DataFrame(rows, columns=COLUMNS)
     table = pa.Table.from_pandas(frame, schema=ARROW_SCHEMA, preserve_index=False)
-    pq.write_table(table, os.path.join(target, f"part-{index:05d}.parquet"))
-
-
-def all_rows(spark, folder):
-    return spark.read.schema(AUDIT_LOG_STREAM_SCHEMA).parquet(os.path.join(folder, "audit_log.parquet"))
+    path = os.path.join(target, f"part-{index:05d}.parquet")
+    pq.write_table(table, path)
+    if modified is not None:
+        os.utime(path, (modified, modified))
 
 
 def rows_of(frame):
-    return sorted(tuple(r) for r in frame.collect())
+    return sorted((tuple(r) for r in frame.collect()), key=repr)
 
 
 FIRST = [row(1, 0), row(2, 1), row(3, 2, owner="bob"), row(4, 40), row(5, 10 * 60 + 5, event="failed")]
@@ -84,96 +68,91 @@ SECOND = [
 ]
 
 
-@pytest.fixture()
-def folders(tmp_path):
-    return str(tmp_path / "source"), str(tmp_path / "sink"), str(tmp_path / "checkpoint")
-
-
-def two_runs(spark, folders, build, make_writer):
-    source, sink, checkpoint = folders
-    add_file(source, 0, FIRST)
-    run_until_caught_up(make_writer(build(audit_stream(spark, source, max_files_per_trigger=1)), sink), checkpoint)
-    add_file(source, 1, SECOND)
-    run_until_caught_up(make_writer(build(audit_stream(spark, source, max_files_per_trigger=1)), sink), checkpoint)
-    return source, sink
-
-
-def update_writer(frame, sink):
-    return frame.writeStream.outputMode("update").foreachBatch(update_log_writer(sink))
+# A month older than the rest, and a failure that belongs to the same window as those above.
+THIRD = [row(10, -30 * 24 * 60), row(11, 10 * 60 + 8, event="failed"), row(1, 0), row(12, -45, event="success")]
 
 
-def test_event_counts_survive_restart_and_count_late_rows(spark, folders):
-    source, sink = two_runs(spark, folders, event_counts_per_minute, update_writer)
-    got = read_latest(spark, sink, ["window_start", "event"], ["window_end", "row_count"])
-    batch = all_rows(spark, source).filter(F.col("dttm").isNotNull()).groupBy(
-        F.date_trunc("minute", "dttm").alias("window_start"), "event"
-    ).count()
-    assert rows_of(got.select("window_start", "event", "row_count")) == rows_of(batch)
-
-
-def test_sessions_merge_on_late_row(spark, folders):
-    source, sink = two_runs(spark, folders, owner_session_updates, update_writer)
-    got = rows_of(current_sessions(spark, sink, "owner"))
-    batch_folder = os.path.join(folders[0], "..", "batch")
-    os.makedirs(batch_folder, exist_ok=True)
-    all_rows(spark, source).write.mode("overwrite").parquet(os.path.join(batch_folder, "audit_log.parquet"))
-    assert got == rows_of(owner_sessions(spark, batch_folder))
-
-
-def test_dedup_drops_copy_after_restart(spark, folders):
-    def file_sink(frame, sink):
-        return frame.writeStream.outputMode("append").format("parquet").option("path", sink)
-
-    _, sink = two_runs(spark, folders, deduplicated, file_sink)
-    ids = sorted(r["id"] for r in spark.read.parquet(sink).collect())
-    assert ids == [1, 2, 3, 4, 5, 6, 7, 8, 9]
-
-
-def test_latest_state_ignores_late_earlier_rows(spark, folders):
-    early = [row(1, 60, event="success", task="x"), row(2, 0, event="running", task="x")]
-    source, sink, checkpoint = folders
-    add_file(source, 0, early[:1])
-    run_until_caught_up(update_writer(latest_task_state(audit_stream(spark, source)), sink), checkpoint)
-    add_file(source, 1, early[1:])
-    run_until_caught_up(update_writer(latest_task_state(audit_stream(spark, source)), sink), checkpoint)
-    got = read_latest(spark, sink, ["dag_id", "task_id", "map_index", "execution_date"], ["last_event", "events"])
-    assert [(r["last_event"], r["events"]) for r in got.collect()] == [("success", 2)]
+@pytest.fixture()
+def folders(tmp_path):
+    return str(tmp_path / "source"), str(tmp_path / "state")
 
 
-def test_alert_written_once(spark, folders):
-    source, sink, checkpoint = folders
+def run_by_file(spark, source, write, state):
+    stream = audit_stream(spark, source, max_files_per_trigger=1)
+    run_until_caught_up(jobs.batch_writer(stream, write, state), f"{state}/checkpoint")
 
-    def alerts(frame, path):
-        return frame.writeStream.outputMode("update").foreachBatch(alert_writer(f"{path}/counts", f"{path}/alerts"))
 
-    add_file(source, 0, FIRST + SECOND)
-    run_until_caught_up(alerts(failure_window_counts(audit_stream(spark, source)), sink), checkpoint)
-    add_file(source, 1, [row(10, 10 * 60 + 8, event="failed")])
-    run_until_caught_up(alerts(failure_window_counts(audit_stream(spark, source)), sink), checkpoint)
-    written = spark.read.parquet(f"{sink}/alerts").collect()
-    assert [(r["dag_id"], r["failures"]) for r in written] == [("d1", 3)]
-    final = read_latest(spark, f"{sink}/counts", ["dag_id", "window_start"], ["failures"]).collect()
-    assert [r["failures"] for r in final] == [4]
+@pytest.mark.parametrize("name", sorted(jobs.BATCH_JOBS))
+def test_any_file_order_and_a_restart_give_the_batch_answer(spark, folders, tmp_path, name):
+    write, read = jobs.BATCH_JOBS[name]
+    source, state = folders
+    add_file(source, 2, FIRST, modified=1_700_000_000)
+    add_file(source, 0, SECOND, modified=1_700_000_100)
+    run_by_file(spark, source, write, state)
+    add_file(source, 1, THIRD, modified=1_700_000_200)
+    run_by_file(spark, source, write, state)
+    at_once = str(tmp_path / "at-once")
+    add_file(at_once, 0, FIRST + SECOND + THIRD)
+    assert rows_of(read(spark, state)) == rows_of(getattr(jobs, f"stream_{name}")(spark, at_once))
 
 
-def test_bad_batch_is_not_written_and_stops_the_job(spark, folders):
-    source, sink, checkpoint = folders
+def test_event_counts_of_old_rows(spark, folders):
+    source, state = folders
+    add_file(source, 0, FIRST)
+    jobs.stream_event_counts_per_minute(spark, source, state)
+    add_file(source, 1, SECOND + THIRD)
+    got = jobs.stream_event_counts_per_minute(spark, source, state)
+    counts = {(r["window_start"], r["event"]): r["row_count"] for r in got.collect()}
+    assert sum(counts.values()) == len(FIRST + SECOND + THIRD) - 1  # one row has no time
+    assert counts[(dt.datetime(2024, 1, 2), "grid")] == 1
+    assert counts[(dt.datetime(2024, 2, 1), "grid")] == 2
+
+
+def test_sessions_equal_the_batch_query(spark, folders):
+    source, state = folders
+    for index, rows in enumerate([FIRST, SECOND, THIRD]):
+        add_file(source, index, rows)
+        got = jobs.stream_owner_sessions(spark, source, state)
+    assert rows_of(got) == rows_of(owner_sessions(spark, source))
+    assert ("ann", dt.datetime(2024, 2, 1), dt.datetime(2024, 2, 1, 0, 40), 6) in rows_of(got)
+
+
+def test_ids_are_forwarded_once(spark, folders):
+    source, state = folders
+    for index, rows in enumerate([FIRST, SECOND, THIRD]):
+        add_file(source, index, rows)
+        got = jobs.stream_dedup_audit_log(spark, source, state)
+    assert sorted(r["id"] for r in got.collect()) == list(range(1, 13))
+
+
+def test_late_earlier_event_keeps_the_latest_state(spark, folders):
+    source, state = folders
+    add_file(source, 0, [row(1, 60, event="success", task="x")])
+    jobs.stream_latest_task_state(spark, source, state)
+    add_file(source, 1, [row(2, 0, event="running", task="x"), row(1, 60, event="success", task="x")])
+    got = jobs.stream_latest_task_state(spark, source, state).collect()
+    assert [(r["last_event"], r["events"]) for r in got] == [("success", 2)]
+
+
+def test_alert_is_written_once(spark, folders):
+    source, state = folders
+    for index, rows in enumerate([FIRST, SECOND, THIRD]):
+        add_file(source, index, rows)
+        final = jobs.stream_failure_alerts(spark, source, state)
+    alerts = read_batches(spark, f"{state}/alerts").collect()
+    assert [(r["dag_id"], r["failures"], r["batch_id"]) for r in alerts] == [("d1", 3, 1)]
+    assert [r["failures"] for r in final.collect()] == [4]
+
+
+def test_bad_batch_is_not_written_and_stops_the_job(spark, folders, tmp_path):
+    source, state = folders
+    create_database(spark, "streamed", str(tmp_path / "streamed"))
     add_file(source, 0, FIRST)
-    writer, _ = start_logs_to_warehouse(audit_stream(spark, source, max_files_per_trigger=1), sink, checkpoint)
-    run_until_caught_up(writer, checkpoint)
-    add_file(source, 1, [row(20, 5, owner=None)])
-    writer, _ = start_logs_to_warehouse(audit_stream(spark, source, max_files_per_trigger=1), sink, checkpoint)
-    with pytest.raises(Exception) as err:
-        run_until_caught_up(writer, checkpoint)
-    assert "null:owner" in str(err.value)
-    assert sorted(r["log_id"] for r in spark.read.parquet(sink).collect()) == [1, 2, 3, 4, 5]
-
-
-def test_compacted_log_reads_the_same(spark, folders):
-    from runlens.streaming.source import compact_update_log
-
-    _, sink = two_runs(spark, folders, event_counts_per_minute, update_writer)
-    keys, columns = ["window_start", "event"], ["window_end", "row_count"]
-    last = max(r["batch_id"] for r in spark.read.parquet(sink).select("batch_id").distinct().collect())
-    compacted = compact_update_log(spark, sink, keys, columns, last)
-    assert rows_of(read_latest(spark, compacted, keys, columns)) == rows_of(read_latest(spark, sink, keys, columns))
+    jobs.stream_logs_to_warehouse(spark, source, "streamed", state)
+    add_file(source, 1, [row(2, 1)])
+    table = jobs.stream_logs_to_warehouse(spark, source, "streamed", state)
+    assert sorted(r["log_id"] for r in table.collect()) == [1, 2, 2, 3, 4, 5]
+    add_file(source, 2, [row(20, 5, owner=None)])
+    with pytest.raises(Exception, match="null:owner"):
+        jobs.stream_logs_to_warehouse(spark, source, "streamed", state)
+    assert spark.table("streamed.orchestration_logs").count() == 6
