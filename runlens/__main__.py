@@ -20,8 +20,11 @@ import inspect
 from pyspark.sql import SparkSession
 
 from runlens.jobs import export, load, refresh, upsert
+from runlens.jobs.incremental import append_new_logs
 from runlens.plans import audit, loading, models, reports, runs, steps, structure, tasks
 from runlens.session import apply_cluster_settings, use_utc
+from runlens.sources.snapshots import read_snapshot, source_path
+from runlens.specs import LOGS_TABLE, WAREHOUSE_DATABASE
 from runlens.streaming import jobs as streams
 from runlens.streaming.source import audit_stream, run_continuously
 
@@ -46,6 +49,11 @@ def main(argv: list[str] | None = None) -> None:
     p_refresh.add_argument("--snapshot", required=True)
     p_export = sub.add_parser("export", help="export both report views as CSV")
     p_export.add_argument("--out", required=True)
+    p_append = sub.add_parser("append-logs", help="append audit rows that the logs table does not hold yet")
+    p_append.add_argument("--snapshot", required=True)
+    p_merge = sub.add_parser("merge-instances", help="merge task instances into the current-state table")
+    p_merge.add_argument("--snapshot", required=True)
+    p_merge.add_argument("--database", default=WAREHOUSE_DATABASE)
     p_query = sub.add_parser("query", help="run one query over a snapshot folder")
     p_query.add_argument("name", choices=sorted(_queries()))
     p_query.add_argument("--snapshot", required=True)
@@ -66,6 +74,11 @@ def main(argv: list[str] | None = None) -> None:
         refresh.refresh_warehouse(spark, args.snapshot).show(truncate=False)
     elif args.command == "export":
         export.export_views(spark, args.out).show(truncate=False)
+    elif args.command == "append-logs":
+        batch = read_snapshot(spark, source_path(args.snapshot, LOGS_TABLE.source))
+        append_new_logs(batch, LOGS_TABLE).groupBy("part_month").count().show()
+    elif args.command == "merge-instances":
+        upsert.upsert_task_instances(spark, args.snapshot, args.database).groupBy("state").count().show()
     elif args.command == "query":
         result = _queries()[args.name](spark, args.snapshot)
         if args.out:

@@ -16,7 +16,7 @@ from runlens.plans.reports import most_active_user_per_day, tasks_metrics
 from runlens.session import new_scratch_path, use_utc
 from runlens.specs import DAILY_WINNER_VIEW, TASKS_METRICS_VIEW, WAREHOUSE_DATABASE
 from runlens.warehouse.catalog import view_scan
-from runlens.warehouse.export import read_csv_lines, write_csv_lines
+from runlens.warehouse.export import write_csv_file
 
 
 def report_lines(report: DataFrame, view: str) -> DataFrame:
@@ -39,13 +39,12 @@ def report_lines(report: DataFrame, view: str) -> DataFrame:
 def export_reports_to(
     spark: SparkSession, reports: dict[str, DataFrame], folder: str
 ) -> DataFrame:
-    """Write each report (keyed by view name) to ``folder``; return the lines read back."""
+    """Write each report (keyed by view name) to ``folder``; return the lines written."""
     use_utc(spark)
     written = []
     for spec in (DAILY_WINNER_VIEW, TASKS_METRICS_VIEW):
-        path = f"{folder.rstrip('/')}/{spec.export_file}"
-        write_csv_lines(report_lines(reports[spec.view], spec.view), ["_key"], path)
-        written.append(read_csv_lines(spark, path, spec.export_file))
+        lines = report_lines(reports[spec.view], spec.view)
+        written.append(write_csv_file(lines, ["_key"], folder, spec.export_file))
     return written[0].unionByName(written[1])
 
 

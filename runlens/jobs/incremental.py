@@ -25,7 +25,7 @@ from runlens.operators.normalize import clean_logs
 from runlens.operators.validate import check_snapshot
 from runlens.session import use_utc
 from runlens.specs import TableSpec
-from runlens.warehouse.catalog import create_database, quote, table_exists, table_location
+from runlens.warehouse.catalog import create_database, create_table, quote, table_location
 from runlens.warehouse.tables import typed_append
 
 
@@ -40,20 +40,20 @@ def append_new_logs(batch: DataFrame, spec: TableSpec) -> DataFrame:
     """
     spark = batch.sparkSession
     use_utc(spark)
+    check_snapshot(batch, spec)
     declared = batch.select(*[f.name for f in spec.source_schema.fields])
-    check_snapshot(declared, spec)
     create_database(spark, spec.database)
+    create_table(spark, spec)
     fresh = clean_logs(declared).dropDuplicates(["log_id"])
-    if table_exists(spark, spec.database, spec.table):
-        # Only loaded ids inside the batch's id range can match; the filter
-        # reaches the Parquet scan, whose id-sorted files are mostly skipped.
-        lowest, highest = declared.agg(F.min("id"), F.max("id")).collect()[0]
-        loaded = (
-            spark.table(quote(spec.database, spec.table))
-            .select("log_id")
-            .filter(F.col("log_id").between(lowest, highest))
-        )
-        fresh = fresh.join(loaded, "log_id", "left_anti")
+    # Only loaded ids inside the batch's id range can match; the filter
+    # reaches the Parquet scan, whose id-sorted files are mostly skipped.
+    lowest, highest = declared.agg(F.min("id"), F.max("id")).collect()[0]
+    loaded = (
+        spark.table(quote(spec.database, spec.table))
+        .select("log_id")
+        .filter(F.col("log_id").between(lowest, highest))
+    )
+    fresh = fresh.join(loaded, "log_id", "left_anti")
     staged = fresh.persist()
     try:
         summary = staged.agg(

@@ -56,10 +56,14 @@ def merge_task_instances(
     return spark.table(name)
 
 
-def upsert_task_instances(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the task-instance snapshot of ``folder`` into a new current-state table."""
-    database = f"orchestration_state_{run_suffix()}"
-    create_database(spark, database, new_scratch_path(spark, "state-warehouse"))
+def upsert_task_instances(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    """Merge the task-instance snapshot of ``folder`` into the current-state table of ``database``.
+
+    Without ``database`` the table starts empty, in a new one.
+    """
+    if database is None:
+        database = f"orchestration_state_{run_suffix()}"
+        create_database(spark, database, new_scratch_path(spark, "state-warehouse"))
     snapshot = read_snapshot(spark, source_path(folder, "task_instance"))
     return merge_task_instances(snapshot, database)
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from runlens.functions.text import valid_json
 from runlens.session import shared_scratch
 
 # The part of a serialized definition the structure needs.
@@ -24,7 +25,7 @@ DEFINITION_SCHEMA = (
 def defined_task_lists(serialized_dag: DataFrame) -> DataFrame:
     """``(dag_id, task)`` with one row per element of ``dag.tasks`` of each definition."""
     parsed = serialized_dag.select(
-        "dag_id", F.from_json("data", DEFINITION_SCHEMA).alias("_doc")
+        "dag_id", F.from_json(valid_json(F.col("data")), DEFINITION_SCHEMA).alias("_doc")
     )
     return parsed.select("dag_id", F.explode("_doc.dag.tasks").alias("task"))
 

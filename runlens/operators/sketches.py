@@ -1,51 +1,28 @@
-"""Frequent items in bounded memory (Misra-Gries summaries, merged).
-
-Each task keeps at most ``k`` counters: it adds the exact counts of one Arrow
-batch, then subtracts the (k+1)-th largest counter from all and drops those
-that fall to zero or below.  Summaries of different tasks are merged by
-adding counters.  Every estimate is a lower bound that misses the true count
-by at most ``n / (k + 1)`` (Agarwal et al., "Mergeable Summaries", PODS 2012).
-"""
+"""Frequent items in bounded memory, from Spark's mergeable frequency sketch."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def _summarize(key: str, k: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            summary = summary.add(batch[key].value_counts(), fill_value=0)
-            if len(summary) > k:
-                cut = summary.nlargest(k + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        yield pd.DataFrame({key: summary.index.astype(str), "_count": summary.astype("int64").values})
-
-    return run
+_SKETCH_ERROR = 3.5  # the sketch's estimates are off by at most this share of the rows, over its size
 
 
 def frequent_items(frame: DataFrame, key: str, support: float, error: float) -> DataFrame:
     """Items whose share of the non-NULL ``key`` values is at least ``support``.
 
     Every item with share >= ``support`` is returned, none with share below
-    ``support - error``, and ``est_rows`` is within ``error * n`` of the
-    true count.  ``error`` must be at most ``support / 2``.  Memory per task
-    is bounded by ``1 / error`` counters plus one batch.
+    ``support - error``, and ``est_rows`` exceeds the true count by at most ``error * n``.
+    ``error`` must be at most ``support / 2``.
     """
     if not 0 < error <= support / 2:
         raise ValueError("error must lie in (0, support / 2]")
-    k = math.ceil(1 / error)
-    values = frame.select(key).filter(F.col(key).isNotNull())
-    total = values.count()
-    summaries = values.mapInPandas(_summarize(key, k), f"{key} string, _count bigint")
-    merged = summaries.groupBy(key).agg(F.sum("_count").alias("est_rows"))
-    threshold = (support - error) * total
-    return merged.filter(F.col("est_rows") >= F.lit(threshold)).select(
-        key, F.col("est_rows").cast("bigint")
+    most, tracked = math.ceil(1 / (support - error)), math.ceil(_SKETCH_ERROR / error)
+    values = frame.select(F.col(key).alias("_item")).where("_item IS NOT NULL")
+    top = values.agg(F.expr(f"approx_top_k(_item, {most}, {tracked})").alias("_top"), F.count("*").alias("_n"))
+    items = top.select(F.explode("_top").alias("_found"), "_n")
+    return items.where(F.col("_found.count") >= support * F.col("_n")).select(
+        F.col("_found.item").alias(key), F.col("_found.count").cast("bigint").alias("est_rows")
     )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runlens.functions.columns import day_or_epoch, epoch, iso_weekday, month_key, seconds_between
-from runlens.functions.text import normalize_owner_key
+from runlens.functions.text import normalize_owner_key, valid_json
 from runlens.operators.sessions import sessionize
 from runlens.operators.sketches import frequent_items
 from runlens.plans.reports import arg_max_smallest_tie
@@ -245,7 +245,7 @@ GROUP BY dag_id
 def cli_command_usage(spark: SparkSession, folder: str) -> DataFrame:
     """Command-line actions per command and worker host (from the JSON details)."""
     audit = _audit(spark, folder).filter(F.col("event").startswith("cli_"))
-    doc = F.try_parse_json(F.col("extra"))
+    doc = F.try_parse_json(valid_json(F.col("extra")))
     host = F.variant_get(doc, "$.host_name", "variant")
     host_name = F.when(
         F.schema_of_variant(host) == "STRING", F.try_variant_get(doc, "$.host_name", "string")
@@ -268,38 +268,17 @@ FROM audit_log WHERE starts_with(event, 'cli_') GROUP BY 1, 2
 # --- data quality -------------------------------------------------------------
 
 
-def row_fingerprint(frame: DataFrame, columns: list[str]):
-    """A 128-bit fingerprint of the given columns (two independent 64-bit hashes).
-
-    NULL flags are hashed too, so a NULL in one column and a value in another
-    cannot produce the same input.
-    """
-    flags = [F.col(c).isNull() for c in columns]
-    values = [F.col(c) for c in columns]
-    return F.struct(
-        F.xxhash64(*values, *flags).alias("h1"),
-        F.xxhash64(F.lit("second"), *reversed(values), *flags).alias("h2"),
-    )
-
-
-def duplicate_audit_rows(spark: SparkSession, folder: str, exact: bool = False) -> DataFrame:
+def duplicate_audit_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Audit ids written more than once, and how many distinct versions they have.
 
-    Versions are told apart by a 128-bit fingerprint of the other eight
-    columns, so only the id and 16 bytes per row cross the shuffle instead of
-    the multi-kilobyte ``extra`` texts; two different versions of one id
-    would have to collide in both hashes to be merged.  ``exact=True``
-    compares the full rows instead.
+    Ids are counted first, from the id column alone; whole rows are compared only for
+    those that occur more than once.
     """
     audit = _audit(spark, folder)
-    others = [c for c in audit.columns if c != "id"]
-    keyed = audit if exact else audit.select("id", row_fingerprint(audit, others).alias("_fp"))
-    versions = keyed.groupBy(*keyed.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    return (
-        versions.groupBy("id")
-        .agg(F.sum("_copies").cast("bigint").alias("copies"), F.count(F.lit(1)).alias("distinct_versions"))
-        .filter(F.col("copies") > 1)
-    )
+    again = audit.groupBy(F.col("id").alias("_id")).agg(F.count("*").alias("_rows")).where("_rows > 1")
+    copies = audit.join(again, F.col("id").eqNullSafe(F.col("_id")), "left_semi")
+    versions = copies.groupBy(*audit.columns).agg(F.count("*").alias("_copies"))
+    return versions.groupBy("id").agg(F.sum("_copies").alias("copies"), F.count("*").alias("distinct_versions"))
 
 
 DUPLICATE_AUDIT_ROWS_SQL = """

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,10 +40,17 @@ def validate_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return reports[0].unionByName(reports[1])
 
 
-def ad_hoc_sql(spark: SparkSession, folder: str) -> DataFrame:
-    """Refresh the warehouse from ``folder``, then run a bound-parameter query on it."""
+def ad_hoc_sql(
+    spark: SparkSession, folder: str, query: str | None = None, args: Mapping[str, Any] | None = None
+) -> DataFrame:
+    """Refresh the warehouse from ``folder``, then run ``query`` on it with ``args`` bound to its parameters.
+
+    Without a query, counts the rows that each day's most active owner has written since 2024.
+    """
     refresh_warehouse(spark, folder)
-    return sql_query(spark, WINNER_ACTIVITY_SINCE_SQL, {"since": dt.date(2024, 1, 1)})
+    if query is None:
+        query, args = WINNER_ACTIVITY_SINCE_SQL, {"since": dt.date(2024, 1, 1)}
+    return sql_query(spark, query, args)
 
 
 # Expected rows, as DuckDB SQL, for validate_snapshots on tables whose columns have the declared types.

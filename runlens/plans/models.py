@@ -173,7 +173,6 @@ def duration_features(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(op_mean, F.lit(0.0)).alias("operator_mean_log"),
         F.coalesce(task_var, F.lit(0.0)).alias("task_var_log"),
         F.log1p(prior_n).alias("task_history"),
-        (F.col("map_index") >= 0).cast("double").alias("mapped"),
         F.coalesce(F.col("priority_weight"), F.lit(0)).cast("double").alias("priority_weight"),
         "queued_hour",
         "queued_weekday",
@@ -187,7 +186,7 @@ def task_duration_forecast(spark: SparkSession, folder: str) -> DataFrame:
     stages, vectors = _categorical_stages()
     numeric = [
         "task_mean_log", "operator_mean_log", "task_var_log", "task_history",
-        "mapped", "priority_weight", "queued_hour", "queued_weekday",
+        "priority_weight", "queued_hour", "queued_weekday",
     ]
     assembler = VectorAssembler(inputCols=numeric + vectors, outputCol="features")
     model = GBTRegressor(labelCol="log_duration", maxIter=60, maxDepth=5, stepSize=0.1, seed=7)

@@ -32,25 +32,17 @@ from runlens.operators.ordered import with_position
 from runlens.session import use_utc
 from runlens.sources.snapshots import table
 
-# Per-day, per-owner row counts over the cleaned logs.
+# Rows written by each owner on each day, over the cleaned logs.
 DAILY_OWNER_ACTIVITY_SQL = """
-SELECT to_date(log_dttm) AS day, log_owner, count(log_owner) AS owners_activity
 FROM {logs}
-WHERE log_owner IS NOT NULL
-GROUP BY to_date(log_dttm), log_owner
+|> WHERE log_owner IS NOT NULL
+|> AGGREGATE count(*) AS owners_activity GROUP BY CAST(log_dttm AS DATE) AS day, log_owner
 """
 
-# For each day, the owner with the most rows; ties to the smallest name.
-MOST_ACTIVE_USER_PER_DAY_VIEW_SQL = (
-    """
-SELECT day,
-       min_by(log_owner, struct(-owners_activity, log_owner)) AS owner_with_max_activity
-FROM ("""
-    + DAILY_OWNER_ACTIVITY_SQL
-    + """) AS activity
-GROUP BY day
+# The owner with the most rows of each day; ties to the smallest name.
+MOST_ACTIVE_USER_PER_DAY_VIEW_SQL = f"""{DAILY_OWNER_ACTIVITY_SQL}
+|> AGGREGATE min_by(log_owner, struct(-owners_activity, log_owner)) AS owner_with_max_activity GROUP BY day
 """
-)
 
 
 def tasks_metrics_view_sql(fill_unmatched: bool = True) -> str:

@@ -89,3 +89,11 @@ def run_suffix() -> str:
 def new_scratch_path(spark: SparkSession, label: str) -> str:
     """A path under the shared scratch folder that no earlier run has used."""
     return f"{shared_scratch(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def delete_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a staging folder that a job created earlier in the same run."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hadoop_path, True)

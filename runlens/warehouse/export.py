@@ -10,38 +10,36 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runlens.operators.ordered import with_position
+from runlens.session import delete_own_folder, run_suffix
 
 LINE_END = "\r\n"
 
 
-def write_csv_lines(lines: DataFrame, order: Sequence[str | Column], path: str) -> None:
-    """Write sorted lines as one CSV file (a single part inside folder ``path``).
+def write_csv_file(lines: DataFrame, order: Sequence[str | Column], folder: str, file_name: str) -> DataFrame:
+    """Write ``line`` values in order as the one file ``file_name`` of ``folder``, replacing an earlier export.
 
-    A report is one file, so its lines go through one writer task after a
-    distributed sort; the reports written here hold one row per day or per
-    task id, not raw rows.  The previous export at ``path`` is replaced.
+    The lines are sorted and numbered in many tasks and kept in the checkpoint folder;
+    one task then copies them in that order.  The file appears under its name when it is
+    complete.  Returns ``(file_name, line_number, line)`` of each record written; a record
+    may hold line ends inside quotes.
     """
-    (
-        lines.orderBy(*order)
-        .select("line")
-        .coalesce(1)
-        .write.mode("overwrite")
-        .option("lineSep", LINE_END)
-        .text(path)
-    )
-
-
-def read_csv_lines(spark: SparkSession, path: str, file_name: str) -> DataFrame:
-    """Read an export back as ``(file_name, line_number, line)`` in file order."""
-    raw = spark.read.option("lineSep", LINE_END).text(path)
-    tagged = raw.withColumn("_order", F.monotonically_increasing_id())
-    numbered = with_position(tagged, ["_order"], "line_number")
-    return numbered.select(
-        F.lit(file_name).alias("file_name"),
-        F.col("line_number").cast("bigint"),
-        F.col("value").alias("line"),
+    spark = lines.sparkSession
+    numbered = with_position(lines, order, "line_number")
+    staging = f"{folder.rstrip('/')}/_{file_name}-{run_suffix()}"
+    numbered.select("line").coalesce(1).write.option("lineSep", LINE_END).text(staging)
+
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    source = hadoop.Path(staging)
+    part = source.getFileSystem(conf).globStatus(hadoop.Path(f"{staging}/part-*"))[0].getPath()
+    overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    overwrite[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileContext.getFileContext(part.toUri(), conf).rename(
+        part, hadoop.Path(f"{folder.rstrip('/')}/{file_name}"), overwrite
     )
+    delete_own_folder(spark, staging)
+    return numbered.select(F.lit(file_name).alias("file_name"), F.col("line_number").cast("bigint"), "line")

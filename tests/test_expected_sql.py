@@ -114,5 +114,5 @@ def test_matches_expected_sql_on_odd_rows(spark, duck_odd, name):
 
 
 def test_duplicate_rows_fingerprints_agree_with_full_comparison(spark, duck_odd):
-    exact = audit.duplicate_audit_rows(spark, scale_dir("odd"), exact=True)
-    assert_same_rows(exact, duck_odd, audit.DUPLICATE_AUDIT_ROWS_SQL)
+    found = audit.duplicate_audit_rows(spark, scale_dir("odd"))
+    assert_same_rows(found, duck_odd, audit.DUPLICATE_AUDIT_ROWS_SQL)

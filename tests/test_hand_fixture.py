@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import glob
 import os
 
 import pytest
@@ -16,6 +15,7 @@ from runlens.plans.reports import (
     tasks_metrics_by_direct_join,
     tasks_metrics_from_tables,
 )
+from runlens.warehouse.export import write_csv_file
 from runlens.specs import DAILY_WINNER_VIEW, TASKS_METRICS_VIEW
 
 UTC = dt.timezone.utc
@@ -117,8 +117,8 @@ def test_export_bytes(spark, logs, instances, tmp_path):
     lines = export_reports_to(spark, reports, str(tmp_path))
 
     def file_bytes(name):
-        parts = sorted(glob.glob(os.path.join(tmp_path, name, "part-*")))
-        return b"".join(open(p, "rb").read() for p in parts)
+        with open(os.path.join(tmp_path, name), "rb") as file:
+            return file.read()
 
     assert file_bytes("most_active_users_per_day.csv") == (
         b'1970-01-01,"ops, ""night"""\r\n2022-12-08,alice\r\n2022-12-09,bob\r\n'
@@ -133,3 +133,13 @@ def test_export_bytes(spark, logs, instances, tmp_path):
         ("most_active_users_per_day.csv", 3, "2022-12-09,bob"),
     ]
     assert len(got) == 7
+
+
+def test_export_replaces_a_file_and_keeps_line_ends_inside_quotes(spark, tmp_path):
+    first = spark.createDataFrame([(i, f"old {i}") for i in range(5)], "at int, line string")
+    write_csv_file(first, ["at"], str(tmp_path), "report.csv")
+    second = spark.createDataFrame([(2, "b"), (1, '"a\r\na"')], "at int, line string").repartition(2)
+    lines = write_csv_file(second, ["at"], str(tmp_path), "report.csv")
+    assert (tmp_path / "report.csv").read_bytes() == b'"a\r\na"\r\nb\r\n'
+    assert sorted(tuple(r) for r in lines.collect()) == [("report.csv", 1, '"a\r\na"'), ("report.csv", 2, "b")]
+    assert [p.name for p in tmp_path.iterdir() if not p.name.startswith(".")] == ["report.csv"]

@@ -13,9 +13,11 @@ from runlens.jobs.incremental import append_new_logs
 from runlens.jobs.load import load_table
 from runlens.jobs.refresh import partition_counts, refresh_from_snapshots
 from runlens.jobs.upsert import merge_task_instances
+from runlens.operators.normalize import clean_logs
 from runlens.operators.validate import SnapshotRejected, validation_report
 from runlens.specs import LOGS_TABLE, TASK_INSTANCES_TABLE
 from runlens.warehouse.catalog import create_database, replace_view, sql_query, view_scan
+from runlens.warehouse.tables import typed_append
 
 UTC = dt.timezone.utc
 LOG_SCHEMA = (
@@ -150,13 +152,23 @@ def test_incremental_append_loads_each_id_once(spark, db):
     assert sorted(r[0] for r in result.select("log_id").collect()) == [1, 2, 3, 4]
 
 
-def test_incremental_append_after_interrupted_run(spark, db):
+def test_incremental_append_goes_on_after_a_partial_append(spark, db):
     spec = spec_in(db, LOGS_TABLE)
     everything = spark.createDataFrame(log_rows(), LOG_SCHEMA)
-    append_new_logs(everything, spec)
-    # A rerun whose progress record was lost must not load anything again.
+    create_database(spark, spec.database)
+    # An interrupted run has committed some rows but written no progress record.
+    typed_append(clean_logs(everything.where("id <= 2")), spec)
     result = append_new_logs(everything, spec)
-    assert result.count() == 4
+    assert sorted(r[0] for r in result.select("log_id").collect()) == [1, 2, 3, 4]
+
+
+def test_incremental_append_of_an_empty_or_incomplete_batch(spark, db):
+    spec = spec_in(db, LOGS_TABLE)
+    everything = spark.createDataFrame(log_rows(), LOG_SCHEMA)
+    assert append_new_logs(everything.limit(0), spec).count() == 0
+    with pytest.raises(SnapshotRejected):
+        append_new_logs(everything.drop("owner"), spec)
+    assert append_new_logs(everything, spec).count() == 4
 
 
 def test_upsert_is_idempotent_and_order_free(spark, db):

@@ -9,6 +9,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from runlens.functions.text import valid_json
 from runlens.operators.graph import longest_path_depth, reachable_pairs
 from runlens.operators.instances import current_instances
 from runlens.operators.intervals import hour_slices, peak_overlap_per_day, regular_grid
@@ -213,3 +214,12 @@ def test_wall_clock_timestamps_read_as_utc(spark, tmp_path):
     read = table(spark, str(tmp_path), "audit_log")
     assert read.schema["dttm"].dataType.typeName() == "timestamp"
     assert read.select(F.unix_seconds("dttm")).collect()[0][0] == 1704164645
+
+
+def test_valid_json_takes_one_whole_value(spark):
+    # made-up texts, some broken on purpose
+    good = ['{"a": 1}', ' {"a": {"b": [1, 2]}} ', "[]", '"x"', "3", '{"a": 1, "a": 2}']
+    bad = ['{"a": 1} rest', '{"a": 1}}', '{"a": 1}]', '{"a": 1}] [', '{"a": 1},{"b": 2}', '{"a": 1', "", None]
+    frame = spark.createDataFrame([(t,) for t in good + bad], "text string")
+    got = [r[0] for r in frame.select(valid_json(F.col("text"))).collect()]
+    assert got == good + [None] * len(bad)
