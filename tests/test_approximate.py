@@ -6,7 +6,7 @@ import math
 
 import pytest
 
-from conftest import duck, scale_dir
+from tests.comparison import duck, scale_dir
 from runlens.plans import audit, tasks
 
 CURRENT = """

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import scale_dir
+from tests.comparison import scale_dir
 from runlens.__main__ import _queries, main
 
 

@@ -7,7 +7,7 @@ import os
 import numpy as np
 import pandas as pd
 
-from conftest import scale_dir
+from tests.comparison import scale_dir
 from runlens.plans import tasks
 
 DAY_US = 86_400_000_000

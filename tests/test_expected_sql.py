@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck, scale_dir
+from tests.comparison import assert_same_rows, duck, scale_dir
 from runlens.jobs import export
 from runlens.plans import audit, reports, runs, structure, tasks
 from runlens.streaming import jobs as streams

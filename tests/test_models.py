@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from conftest import scale_dir
+from tests.comparison import scale_dir
 from runlens.plans import models
 
 

@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from conftest import scale_dir
+from tests.comparison import scale_dir
 from runlens.jobs.load import load_table
 from runlens.plans import audit, reports
 from runlens.specs import LOGS_TABLE

@@ -9,7 +9,7 @@ import os
 import pandas as pd
 import pytest
 
-from conftest import scale_dir
+from tests.comparison import scale_dir
 from runlens.plans import structure
 
 LIFECYCLE = {"running", "success", "failed", "up_for_retry", "up_for_reschedule"}
