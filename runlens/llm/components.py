@@ -32,7 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     shared_scratch(edges.sparkSession)
     a, b = edges.columns
     whole = edges.dropna()
-    current = whole.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where("a > b").distinct()
+    current = whole.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where("a > b").distinct().checkpoint()
     state = None
     while True:
         current = _small_star(_large_star(current).distinct()).distinct().checkpoint()

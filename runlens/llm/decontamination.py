@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runlens.llm.words import LETTERS, runs, slices, split_words, whole_runs
+from runlens.llm.words import LETTERS, RunningHashes, runs, slices, split_words, whole_runs
 
 #: Words of the shortest passage that is marked, and the share of an item that must be covered.
 PASSAGE_WORDS = 5
@@ -69,32 +69,57 @@ def _low_bits(values: np.ndarray) -> np.ndarray:
     return (values & np.uint64((1 << _FILTER_BITS) - 1)).astype(np.int64)
 
 
+class _Words:
+    """A sequence of words, of which those in marked passages are no longer free."""
+
+    def __init__(self, words: np.ndarray) -> None:
+        self.words, self.hashes, self.free = words, RunningHashes(words), np.ones(len(words), bool)
+
+    def passages(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where runs of ``length`` free words start, and their hashes."""
+        starts = np.flatnonzero(_all_free(self.free, length))
+        return starts, self.hashes.of(starts, length)
+
+
+def _longest_common(item: _Words, document: _Words, shortest: int, longest: int) -> int:
+    """Length of the longest passage that both have free, or less than ``shortest`` if there is none.
+
+    A common passage holds shorter ones, so the length is found by halving the range.
+    """
+    low, high = shortest - 1, longest
+    while low < high:
+        length = (low + high + 1) // 2
+        if np.isin(item.passages(length)[1], document.passages(length)[1]).any():
+            low = length
+        else:
+            high = length - 1
+    return low
+
+
 def tile(item: np.ndarray, document: np.ndarray, shortest: int) -> int:
     """Number of words of ``item`` that common passages of at least ``shortest`` words cover.
 
     The longest passage goes first.  Passages never overlap, in the item or in the
     document; of equally long ones the first in the item, then in the document, is
-    marked.  Each length is searched by comparing running hashes of that length.
+    marked.  The hashes of all lengths come from one running sum.
     """
-    free_item, free_document = np.ones(len(item), bool), np.ones(len(document), bool)
+    own, other = _Words(item), _Words(document)
     length = min(len(item), len(document))
-    while length >= shortest:
-        own = runs(item, length)
-        other = runs(document, length)
-        own_free = _all_free(free_item, length)
-        other_free = np.flatnonzero(_all_free(free_document, length))
-        order = other_free[np.argsort(other[other_free], kind="stable")]
-        ranked = other[order]
-        for i in np.flatnonzero(own_free & np.isin(own, ranked)):
-            if not free_item[i : i + length].all():
+    while (length := _longest_common(own, other, shortest, length)) >= shortest:
+        starts, hashes = own.passages(length)
+        places, ranked = other.passages(length)
+        order = np.argsort(ranked, kind="stable")
+        places, ranked = places[order], ranked[order]
+        for i, value in zip(starts, hashes, strict=True):
+            low, high = np.searchsorted(ranked, value), np.searchsorted(ranked, value, "right")
+            if low == high or not own.free[i : i + length].all():
                 continue
-            low, high = np.searchsorted(ranked, own[i]), np.searchsorted(ranked, own[i], "right")
-            for j in order[low:high]:
-                if free_document[j : j + length].all() and (item[i : i + length] == document[j : j + length]).all():
-                    free_item[i : i + length] = free_document[j : j + length] = False
+            for j in places[low:high]:
+                if other.free[j : j + length].all() and (item[i : i + length] == document[j : j + length]).all():
+                    own.free[i : i + length] = other.free[j : j + length] = False
                     break
-        length = min(length - 1, _longest_run(free_item), _longest_run(free_document))
-    return int((~free_item).sum())
+        length = min(length - 1, _longest_run(own.free), _longest_run(other.free))
+    return int((~own.free).sum())
 
 
 def _all_free(free: np.ndarray, length: int) -> np.ndarray:

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from runlens.llm.fitting import fit_in_task, sample_rows
 from runlens.llm.tagger import Tagger
 
 KINDS = ("email", "ip", "card", "phone")
@@ -27,8 +28,10 @@ Span = tuple[str, int, int]
 #: Characters of a window, of which the middle half is its own, and the least chance of an added span's tags.
 WINDOW = 64
 LEAST_CHANCE = 0.8
-#: Most documents that examples for the tagger are taken from, in the order of a hash of their key.
+#: About how many documents examples for the tagger are taken from at most, chosen by a hash of their key.
 FIT_DOCUMENTS = 4_000
+#: Most examples from one document, and every how many digits or ``@`` outside of spans one is an example.
+FIT_WINDOWS, PLAIN_STEP = 8, 16
 
 _LOCAL_PART = frozenset("._%+-" + string.ascii_letters + string.digits)
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -65,7 +68,7 @@ def pattern_spans(text: str) -> list[Span]:
     if not re.search("[0-9]", text):
         return found
     for match in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match[0].split(".")):
+        if all(len(part) <= 3 and int(part or 0) <= 255 for part in (part.lstrip("0") for part in match[0].split("."))):
             found.append(("ip", *match.span()))
     for match in _CARD.finditer(text):
         digits = re.sub("[^0-9]", "", match[0])
@@ -129,7 +132,7 @@ def _examples(text: str, seed: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         tags[len(left)] = tag
         tags[len(left) + 1 : len(left) + len(value)] = tag + 1
         yield _padded(whole), tags
-    for match in list(_TRIGGER.finditer(text))[::16]:
+    for match in list(_TRIGGER.finditer(text))[::PLAIN_STEP]:
         start = max(0, match.start() - int(random.integers(0, WINDOW)))
         if not inside[start : start + WINDOW].any():
             yield _padded(text[start : start + WINDOW]), np.zeros(WINDOW, np.int8)
@@ -140,31 +143,32 @@ def _padded(text: str) -> np.ndarray:
 
 
 def fit_tagger(docs: DataFrame, *, limit: int = FIT_DOCUMENTS, key: str = "doc_id", text: str = "text") -> Tagger:
-    """Fit the tagger on windows from at most ``limit`` documents that hold digits or ``@``.
+    """Fit the tagger, in one task, on windows from about ``limit`` documents at most that hold digits or ``@``.
 
-    Without any example the tagger is left as it starts and finds nothing.
+    Without any example the tagger finds nothing.
     """
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pairs = zip(batch.column(text).to_pylist(), batch.column("_order").to_pylist(), strict=True)
-            made = [pair for value, order in pairs for pair in list(_examples(value, order & 0xFFFFFFFF))[:8]]
+            made = [pair for value, order in pairs for pair in list(_examples(value, order & 0xFFFFFFFF))[:FIT_WINDOWS]]
             columns = [pa.array([part.tobytes() for part in column], pa.binary()) for column in zip(*made, strict=True)]
             if made:
                 yield pa.record_batch(columns, ["classes", "tags"])
 
-    usable = docs.where(F.col(text).rlike("[0-9@]")).select(text, F.xxhash64(key).alias("_order"))
-    sample = usable.orderBy("_order").limit(limit)
-    rows = sample.mapInArrow(examples, "classes binary, tags binary").toArrow()
-    tagger = Tagger.new(_CLASSES, len(KINDS))
-    if not rows.num_rows:
-        tagger.parameters["bias"][0] = 100.0
+    def fit(rows: pa.Table) -> Tagger:
+        order = np.lexsort([rows["tags"].to_pylist(), rows["classes"].to_pylist()])
+        windows = np.array([np.frombuffer(value, np.uint8) for value in rows["classes"].to_pylist()])[order]
+        tags = np.array([np.frombuffer(value, np.int8) for value in rows["tags"].to_pylist()])[order]
+        tagger = Tagger.new(_CLASSES, len(KINDS))
+        tagger.fit(windows, tags.astype(np.int64))
         return tagger
-    order = np.lexsort([rows["tags"].to_pylist(), rows["classes"].to_pylist()])
-    windows = np.array([np.frombuffer(value, np.uint8) for value in rows["classes"].to_pylist()])[order]
-    tags = np.array([np.frombuffer(value, np.int8) for value in rows["tags"].to_pylist()])[order]
-    tagger.fit(windows, tags.astype(np.int64))
-    return tagger
+
+    usable = docs.where(F.col(text).rlike("[0-9@]"))
+    sample = sample_rows(usable, limit, key).select(text, F.xxhash64(key).alias("_order"))
+    silent = Tagger.new(_CLASSES, len(KINDS))
+    silent.parameters["bias"][0] = 100.0
+    return fit_in_task(sample.mapInArrow(examples, "classes binary, tags binary"), fit, silent)
 
 
 def _window_starts(text: str, spans: Iterable[Span]) -> list[int]:

@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from runlens.llm.fitting import fit_in_task, sample_rows
 from runlens.llm.words import LETTERS, slices, split_words
 
-#: Most rated documents that a model is fitted on, taken in the order of a hash of their key.
+#: About how many rated documents a model is fitted on at most, chosen by a hash of their key.
 FIT_DOCUMENTS = 12_000
 FEATURES = 1 << 18
 #: Pull of the weights towards zero; toxic words are rare, so it has to be weak.
@@ -80,9 +81,9 @@ def fit_grades(
 ) -> GradeModel:
     """Fit a model on rows with a text and a ``grade`` from 0 to ``grades - 1``.
 
-    Rows whose text or grade is NULL are left out.  At most ``limit`` rows are used, so
-    what reaches the driver is bounded: word counts by feature, not texts.  Without any
-    row all documents get the middle of the scale.
+    Rows whose text or grade is NULL are left out.  About ``limit`` rows are used at most; one
+    task fits the model on their word counts.  Without any row all documents get the middle
+    of the scale.
     """
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,21 +97,20 @@ def fit_grades(
                 ids.append(found.astype("<i4").tobytes())
                 scale = np.where(found < _STYLES, STYLE_SCALE, 1.0) / np.sqrt(max(size, 1))
                 counts.append((count * scale).astype("<f4").tobytes())
-            yield pa.record_batch(
-                [batch.column(grade), pa.array(ids, pa.binary()), pa.array(counts, pa.binary())],
-                ["grade", "ids", "counts"],
-            )
+            columns = [batch.column("_order"), batch.column(grade), pa.array(ids, pa.binary()), pa.array(counts, pa.binary())]
+            yield pa.record_batch(columns, ["place", "grade", "ids", "counts"])
+
+    def fit(rows: pa.Table) -> GradeModel:
+        rows = rows.sort_by([("place", "ascending"), ("grade", "ascending")])
+        ids = [np.frombuffer(value, "<i4") for value in rows["ids"].to_pylist()]
+        counts = np.concatenate([np.frombuffer(value, "<f4") for value in rows["counts"].to_pylist()])
+        sizes = np.array([len(value) for value in ids])
+        return _descend(np.concatenate(ids), counts, sizes, rows["grade"].to_numpy(), grades)
 
     usable = rated.where(F.col(text).isNotNull() & F.col(grade).between(0, grades - 1))
-    usable = usable.select(F.col(grade).cast("int").alias(grade), text, F.xxhash64(key).alias("_order"))
-    sample = usable.orderBy("_order", grade).limit(limit).select(grade, text)
-    rows = sample.mapInArrow(features, "grade int, ids binary, counts binary").toArrow()
-    if not rows.num_rows:
-        return GradeModel(np.zeros(FEATURES, np.float32), np.linspace(-1.0, 1.0, grades - 1))
-    ids = [np.frombuffer(value, "<i4") for value in rows["ids"].to_pylist()]
-    counts = np.concatenate([np.frombuffer(value, "<f4") for value in rows["counts"].to_pylist()])
-    sizes = np.array([len(value) for value in ids])
-    return _descend(np.concatenate(ids), counts, sizes, rows["grade"].to_numpy(), grades)
+    sample = sample_rows(usable, limit, key).select(F.col(grade).cast("int").alias(grade), text, F.xxhash64(key).alias("_order"))
+    rows = sample.mapInArrow(features, "place bigint, grade int, ids binary, counts binary")
+    return fit_in_task(rows, fit, GradeModel(np.zeros(FEATURES, np.float32), np.linspace(-1.0, 1.0, grades - 1)))
 
 
 def _descend(
@@ -173,15 +173,30 @@ def grade_documents(docs: DataFrame, model: GradeModel, acceptable: int, *, text
     return rest.mapInArrow(grade, schema)
 
 
+def select_documents(
+    docs: DataFrame, model: GradeModel, acceptable: int, *, least: float = 0.5, text: str = "text"
+) -> DataFrame:
+    """The rows whose chance of grade ``acceptable`` or better is ``least`` or more, with the columns they have."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, text):
+            chances = shared.value.tails(shared.value.scores(batch.column(text)))[:, acceptable - 1]
+            yield batch.filter(pa.array(chances >= least))
+
+    return docs.mapInArrow(select, docs.schema)
+
+
 #: Grades made of the two ratings of a labelled document.
 HARMFUL, POOR, GOOD = range(3)
 
 
-def rated_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Labelled texts with a grade: harmful if rated toxic, else good or poor by the quality rating.
+def rated_documents(docs: DataFrame, labels: DataFrame, *, limit: int = FIT_DOCUMENTS) -> DataFrame:
+    """Texts of about ``limit`` labelled documents with a grade: harmful if rated toxic, else good or poor by quality.
 
-    Documents with several labels get the worst one; a NULL rating counts as fine.
+    Documents with several labels get the worst one; a NULL rating counts as fine.  The
+    documents are chosen among the labels, so no text is moved to find them.
     """
     grade = F.when(F.col("toxic") == 1, HARMFUL).when(F.col("quality") == 0, POOR).otherwise(GOOD)
     worst = labels.groupBy("doc_id").agg(F.min(grade).alias("grade"))
-    return docs.select("doc_id", "text").join(worst, "doc_id")
+    return docs.select("doc_id", "text").join(F.broadcast(sample_rows(worst, limit, "doc_id")), "doc_id")

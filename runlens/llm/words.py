@@ -121,6 +121,19 @@ def runs(values: np.ndarray, length: int) -> np.ndarray:
     return mix(total)
 
 
+class RunningHashes:
+    """Hashes of runs of any length, each taken from the same running sum over the values."""
+
+    def __init__(self, values: np.ndarray) -> None:
+        size = len(values) + 1
+        self.total = np.zeros(size, np.uint64)
+        np.cumsum(values * _geometric(_MULTIPLIER, size)[:-1], out=self.total[1:])
+
+    def of(self, starts: np.ndarray, length: int) -> np.ndarray:
+        """The hash of the ``length`` values from each start on."""
+        return (self.total[starts + length] - self.total[starts]) * _geometric(_INVERSE, len(self.total))[starts]
+
+
 def whole_runs(words: Words, length: int) -> np.ndarray:
     """Indexes of the words that start a run of ``length`` words within their text."""
     index = np.arange(max(0, len(words.start) - length + 1))

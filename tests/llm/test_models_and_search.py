@@ -8,7 +8,7 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
-from runlens.llm import components, language, nearest_neighbours, personal_data, quality, url_rules
+from runlens.llm import components, key_filter, language, nearest_neighbours, personal_data, quality, url_rules
 from tests.llm.conftest import prose
 
 
@@ -127,3 +127,22 @@ def test_neighbours_equal_exact_search(spark, monkeypatch):
         hits += len(set(best) & {i for _, i, _ in own})
     assert hits >= 0.9 * 45 * 20
     assert {row["query_id"] for row in found} == set(range(0, 900, 20))
+
+
+def test_long_numbers_are_no_addresses():
+    """The address-like texts are made up for the test."""
+    zeros = "0" * 5000
+    assert personal_data.pattern_spans(f"{zeros}1.2.3.4") == [("ip", 0, 5007)]
+    assert not [span for span in personal_data.pattern_spans(f"{'7' * 5000}.2.3.4") if span[0] == "ip"]
+
+
+def test_joins_through_the_key_filter(spark, monkeypatch):
+    monkeypatch.setattr(key_filter, "WORDS", 2)  # so few bits that many keys share one
+    rows = spark.createDataFrame([(i % 300 if i % 7 else None, i, "w") for i in range(600)], "id long, n long, _word string")
+    keys = spark.createDataFrame([(i,) for i in range(0, 300, 30)], "id long")
+    among = {row["n"] for row in key_filter.rows_among(rows, keys, "id").collect()}
+    others = key_filter.rows_not_among(rows, keys, "id")
+    assert among == {i for i in range(600) if i % 7 and i % 30 == 0}
+    assert others.columns == rows.columns
+    assert sorted(row["n"] for row in others.collect()) == sorted(set(range(600)) - among)
+    assert key_filter.rows_not_among(rows, keys.limit(0), "id").count() == 600

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -57,6 +58,33 @@ def test_near_duplicate_groups_equal_all_pairs(make_docs, odd_texts, monkeypatch
     assert [(row["n_shingles"], row["component_id"]) for row in rows] == [(len(s), g) for s, g in zip(sets, group, strict=True)]
 
 
+def at_similarity(percent, seed, size=400):
+    """Two made-up texts whose shingle sets are just as similar as asked for, or hardly more."""
+    shared = size * percent // 100
+    while 100 * shared < percent * (2 * size - shared):
+        shared += 1
+    tail = size - shared
+    base = prose(seed, size + 4).split()
+    return " ".join(base), " ".join([*base[: shared + 4], *prose(seed + 100_000, tail).split()])
+
+
+@pytest.mark.parametrize("percent", [50, 80, 85])
+@pytest.mark.parametrize("exact", [False, True])
+def test_no_borderline_pair_is_missed(make_docs, percent, exact):
+    pairs = [at_similarity(percent, seed) for seed in range(100)]
+    sets = [[shingles(text) for text in pair] for pair in pairs]
+    assert all(percent <= 100 * len(a & b) / len(a | b) < percent + 1 for a, b in sets)
+    rows = near_duplicates.group_near_duplicates(make_docs(*[t for pair in pairs for t in pair]), percent=percent, exact=exact)
+    assert all(row["component_id"] == row["doc_id"] // 2 * 2 for row in rows.collect())
+
+
+def test_bands_keep_to_the_chance_of_a_miss():
+    for percent in range(12, 101):
+        bands, rows = near_duplicates.band_plan(percent)
+        assert bands * rows <= near_duplicates.MINIMA
+        assert (1 - (percent / 100) ** rows) ** bands <= near_duplicates.MISSED
+
+
 def test_byte_bpe_equals_tiktoken_and_decodes(make_docs, odd_texts):
     import tiktoken
 
@@ -114,6 +142,30 @@ def test_tiling_marks_the_longest_passages_first_and_never_twice():
     assert decontamination.tile(item, document, 6) == 0
 
 
+def slow_tiles(item, document, shortest):
+    """Mark the longest common free passage again and again, trying every pair of places."""
+    free = [[True] * len(item), [True] * len(document)]
+    for length in range(min(len(item), len(document)), shortest - 1, -1):
+        for i in range(len(item) - length + 1):
+            for j in range(len(document) - length + 1):
+                if all(free[0][i : i + length]) and all(free[1][j : j + length]) and item[i : i + length] == document[j : j + length]:
+                    free[0][i : i + length] = free[1][j : j + length] = [False] * length
+    return free[0].count(False)
+
+
+def test_tiling_equals_trying_all_places_and_is_quick_on_long_texts():
+    random = np.random.default_rng(5)
+    for _ in range(300):
+        item, document = (random.integers(0, 4, random.integers(1, 25)).astype(np.uint64) for _ in range(2))
+        assert decontamination.tile(item, document, 3) == slow_tiles(item.tolist(), document.tolist(), 3)
+    item = random.integers(0, 1 << 60, 20_000).astype(np.uint64)
+    document = item.copy()
+    document[np.cumsum(np.arange(5, 195))] = 0
+    start = time.monotonic()
+    assert decontamination.tile(item, document, 5) == 20_000 - 190
+    assert time.monotonic() - start < 30
+
+
 def test_empty_tables(make_docs, spark):
     none = make_docs("x").limit(0)
     benchmark = spark.createDataFrame([], "item_id long, text string")
