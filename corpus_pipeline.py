@@ -11,27 +11,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlens.llm import byte_bpe, decontamination, near_duplicates, personal_data, quality
+from runlens.llm.key_filter import rows_not_among
 from runlens.session import new_scratch_path
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are more likely harmful or poor than good; the fit uses the labelled ones among ``docs``."""
     rated = quality.rated_documents(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    graded = quality.grade_documents(docs, quality.fit_grades(rated, grades=3), acceptable=quality.GOOD)
-    return graded.where(F.col("p_acceptable") >= 0.5).select(*docs.columns)
+    return quality.select_documents(docs, quality.fit_grades(rated, grades=3), acceptable=quality.GOOD)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near copies."""
     groups = near_duplicates.group_near_duplicates(docs, percent=80)
-    copies = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    return rows_not_among(docs, groups.where("doc_id != component_id").select("doc_id").checkpoint(), "doc_id")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that contain at least half of a benchmark item."""
     found = decontamination.find_contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    return rows_not_among(docs, found.select("doc_id").distinct().checkpoint(), "doc_id")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
