@@ -120,10 +120,12 @@ def _descend(
 
     Only features that several rows share are fitted.
     """
-    shared, inverse, rows = np.unique(ids, return_inverse=True, return_counts=True)
-    row = np.repeat(np.arange(len(sizes)), sizes)
-    keep = (rows >= 5)[inverse]
-    column, value, row = inverse[keep], counts[keep].astype(np.float64), row[keep]
+    shared = np.flatnonzero(np.bincount(ids, minlength=FEATURES) >= 5)
+    place = np.full(FEATURES, -1)
+    place[shared] = np.arange(len(shared))
+    keep = place[ids] >= 0
+    column, value, row = place[ids[keep]], counts[keep].astype(np.float64), np.repeat(np.arange(len(sizes)), sizes)[keep]
+    del ids, counts, keep
     weights, gaps = np.zeros(len(shared)), np.zeros(grades - 1)
     gaps[0] = -1.0
     moments = [np.zeros(len(shared) + grades - 1) for _ in range(2)]

@@ -14,6 +14,7 @@ from runlens.llm import (
     byte_bpe,
     decontamination,
     language,
+    license_notices,
     near_duplicates,
     nearest_neighbours,
     packed_tokens,
@@ -114,6 +115,27 @@ def unrepeated_text_digests(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices of every document: places and labels of the four most common exact ones, and all labels."""
+    common = F.array(*[F.lit(notice.words) for notice in license_notices.NOTICES[:4]])
+    exact = F.filter("places", lambda place: (place["edits"] == 0) & F.array_contains(common, place["words"]))
+    found = license_notices.find_notices(_table(spark, folder, "documents")).withColumn("exact", exact)
+
+    def labels(places: str) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda place: place["label"]))), ",")
+
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("exact").cast("long").alias("n_base"),
+        F.array_min(F.transform("exact", lambda place: place["first_word"])).alias("first_word"),
+        F.array_max(F.transform("exact", lambda place: place["first_word"])).alias("last_word"),
+        labels("exact").alias("base_labels"),
+        labels("places").alias("labels"),
+        F.coalesce(F.array_max(F.transform("places", lambda place: place["score"])), F.lit(0.0)).alias("score"),
+    )
+
+
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one."""
     return nearest_neighbours.nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
