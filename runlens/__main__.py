@@ -3,12 +3,15 @@
 Examples::
 
     spark-submit --py-files runlens.zip -m runlens refresh --snapshot s3a://b/snap
+    spark-submit ... -m runlens refresh --snapshot s3a://b/snap --configuration tables.json
+    spark-submit --jars postgresql.jar ... -m runlens load-database --url jdbc:postgresql://host/airflow --user reader
     spark-submit ... -m runlens export --out s3a://b/exports
     spark-submit ... -m runlens query task_duration_percentiles --snapshot s3a://b/snap --out s3a://b/r
     spark-submit ... -m runlens stream logs_to_warehouse --source s3a://b/audit --state s3a://b/streams/logs \
         --table orchestration.streamed_logs
 
-``query`` writes the result as Parquet when ``--out`` is given and shows it
+``load-database`` takes the password from the environment variable that ``--password-variable``
+names.  ``query`` writes the result as Parquet when ``--out`` is given and shows it
 otherwise.  ``stream`` runs until stopped, one micro-batch per ``--every``.
 """
 
@@ -16,13 +19,18 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
+import os
 
 from pyspark.sql import SparkSession
 
 from runlens.jobs import export, load, refresh, upsert
+from runlens.jobs.configured import refresh_configured
+from runlens.jobs.database import load_from_database
 from runlens.jobs.incremental import append_new_logs
 from runlens.plans import audit, loading, models, reports, runs, steps, structure, tasks
 from runlens.session import apply_cluster_settings, use_utc
+from runlens.sources.database import Database
 from runlens.sources.snapshots import read_snapshot, source_path
 from runlens.specs import LOGS_TABLE, WAREHOUSE_DATABASE
 from runlens.streaming import jobs as streams
@@ -47,6 +55,14 @@ def main(argv: list[str] | None = None) -> None:
     sub = parser.add_subparsers(dest="command", required=True)
     p_refresh = sub.add_parser("refresh", help="validate and reload both warehouse tables, redefine views")
     p_refresh.add_argument("--snapshot", required=True)
+    p_refresh.add_argument("--configuration", help="JSON file with the tables and views to refresh instead")
+    p_load = sub.add_parser("load-database", help="reload both warehouse tables from the live database")
+    p_load.add_argument("--url", required=True, help="JDBC address of the database")
+    p_load.add_argument("--user")
+    p_load.add_argument("--password-variable", default="DATABASE_PASSWORD")
+    p_load.add_argument("--driver", help="class of the JDBC driver, if Spark does not know it from the address")
+    p_load.add_argument("--log-table", default="log", help="the database's name of the audit log")
+    p_load.add_argument("--connections", type=int, default=32, help="how many connections read a table at a time")
     p_export = sub.add_parser("export", help="export both report views as CSV")
     p_export.add_argument("--out", required=True)
     p_append = sub.add_parser("append-logs", help="append audit rows that the logs table does not hold yet")
@@ -70,7 +86,15 @@ def main(argv: list[str] | None = None) -> None:
     if not spark.sparkContext.master.startswith("local"):
         apply_cluster_settings(spark)
     use_utc(spark)
-    if args.command == "refresh":
+    if args.command == "refresh" and args.configuration:
+        text = "\n".join(row[0] for row in spark.read.text(args.configuration, wholetext=True).collect())
+        refresh_configured(spark, args.snapshot, json.loads(text)).partitions.show(truncate=False)
+    elif args.command == "load-database":
+        given = {"user": args.user, "password": os.environ.get(args.password_variable), "driver": args.driver}
+        properties = {name: value for name, value in given.items() if value}
+        database = Database(args.url, properties, {"audit_log": args.log_table}, args.connections)
+        load_from_database(spark, database).partitions.show(truncate=False)
+    elif args.command == "refresh":
         refresh.refresh_warehouse(spark, args.snapshot).show(truncate=False)
     elif args.command == "export":
         export.export_views(spark, args.out).show(truncate=False)

@@ -1,4 +1,4 @@
-"""Warehouse refresh: reload both tables, then redefine the report views.
+"""Warehouse refresh: reload all tables, then redefine the views over them.
 
 Each table is loaded with its own validation; a rejected snapshot keeps that
 table's previous contents and does not stop the other load.  The views are
@@ -10,21 +10,25 @@ every step either overwrites or replaces.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, field
+import string
+from collections.abc import Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlens.jobs.load import load_table
 from runlens.operators.validate import SnapshotRejected
-from runlens.plans.reports import MOST_ACTIVE_USER_PER_DAY_VIEW_SQL, TASKS_METRICS_VIEW_SQL
+from runlens.plans.reports import DAILY_OWNER_ACTIVITY_SQL, MOST_ACTIVE_USER_PER_DAY_VIEW_SQL, TASKS_METRICS_VIEW_SQL
 from runlens.session import use_utc
 from runlens.specs import (
+    DAILY_ACTIVITY_VIEW,
     DAILY_WINNER_VIEW,
     LOGS_TABLE,
     TASK_INSTANCES_TABLE,
-    WAREHOUSE_DATABASE,
+    TASKS_METRICS_VIEW,
     TableSpec,
+    ViewSpec,
 )
 from runlens.sources.snapshots import read_snapshot, source_path
 from runlens.warehouse.catalog import create_database, quote, replace_view, table_exists
@@ -33,6 +37,15 @@ _log = logging.getLogger(__name__)
 
 TABLES: tuple[TableSpec, ...] = (LOGS_TABLE, TASK_INSTANCES_TABLE)
 
+REPORT_VIEWS: tuple[ViewSpec, ...] = (
+    replace(DAILY_ACTIVITY_VIEW, query=DAILY_OWNER_ACTIVITY_SQL.format(logs="{orchestration_logs}")),
+    replace(DAILY_WINNER_VIEW, query=MOST_ACTIVE_USER_PER_DAY_VIEW_SQL),
+    replace(
+        TASKS_METRICS_VIEW,
+        query=TASKS_METRICS_VIEW_SQL.format(logs="{orchestration_logs}", task_instances="{orchestration_task_instances}"),
+    ),
+)
+
 
 @dataclass
 class RefreshResult:
@@ -42,55 +55,49 @@ class RefreshResult:
     rejected: dict[str, SnapshotRejected] = field(default_factory=dict)
 
 
-def define_report_views(spark: SparkSession, database: str = WAREHOUSE_DATABASE) -> None:
-    """(Re)define both report views over the warehouse tables of ``database``."""
-    logs = quote(database, LOGS_TABLE.table)
-    instances = quote(database, TASK_INSTANCES_TABLE.table)
-    replace_view(
-        spark, database, DAILY_WINNER_VIEW.view,
-        MOST_ACTIVE_USER_PER_DAY_VIEW_SQL.format(logs=logs),
-    )
-    replace_view(
-        spark, database, "tasks_metrics",
-        TASKS_METRICS_VIEW_SQL.format(logs=logs, task_instances=instances),
-    )
+def define_views(spark: SparkSession, views: Sequence[ViewSpec], tables: Sequence[TableSpec]) -> None:
+    """(Re)define the views, in order, whose tables all exist."""
+    names = {spec.table: quote(spec.database, spec.table) for spec in tables if table_exists(spark, spec.database, spec.table)}
+    for view in views:
+        used = {name for _, name, _, _ in string.Formatter().parse(view.query) if name}
+        if used <= set(names):
+            replace_view(spark, view.database, view.view, view.query.format(**names))
+            names[view.view] = quote(view.database, view.view)
+        else:
+            _log.warning("view %s waits for %s", view.view, ", ".join(sorted(used - set(names))))
 
 
-def partition_counts(spark: SparkSession, database: str = WAREHOUSE_DATABASE) -> DataFrame:
+def partition_counts(spark: SparkSession, tables: Sequence[TableSpec] = TABLES) -> DataFrame:
     """Rows per non-empty month partition of each warehouse table."""
-    parts = []
-    for spec in TABLES:
-        if table_exists(spark, database, spec.table):
-            parts.append(
-                spark.table(quote(database, spec.table))
-                .groupBy("part_month")
-                .agg(F.count(F.lit(1)).alias("row_count"))
-                .select(F.lit(spec.table).alias("table_name"), "part_month", "row_count")
-            )
-    if not parts:
-        return spark.createDataFrame([], "table_name string, part_month int, row_count bigint")
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
+    result = spark.createDataFrame([], "table_name string, part_month int, row_count bigint")
+    for spec in tables:
+        if table_exists(spark, spec.database, spec.table):
+            months = spark.table(quote(spec.database, spec.table)).groupBy("part_month").agg(F.count("*").alias("row_count"))
+            result = result.unionByName(months.select(F.lit(spec.table).alias("table_name"), "part_month", "row_count"))
     return result
 
 
 def refresh_from_snapshots(
-    spark: SparkSession, snapshots: dict[str, DataFrame], *, stage: bool = False
+    spark: SparkSession,
+    snapshots: dict[str, DataFrame],
+    *,
+    tables: Sequence[TableSpec] = TABLES,
+    views: Sequence[ViewSpec] = REPORT_VIEWS,
+    stage: bool = False,
 ) -> RefreshResult:
-    """Load every table from its snapshot, then redefine the views."""
+    """Load every table from the snapshot of its source, then redefine the views."""
     use_utc(spark)
-    create_database(spark, WAREHOUSE_DATABASE)
+    for database in {spec.database for spec in (*tables, *views)}:
+        create_database(spark, database)
     rejected: dict[str, SnapshotRejected] = {}
-    for spec in TABLES:
+    for spec in tables:
         try:
             load_table(snapshots[spec.source], spec, stage=stage)
         except SnapshotRejected as err:
             _log.warning("%s kept its previous contents: %s", spec.table, err)
             rejected[spec.source] = err
-    if all(table_exists(spark, WAREHOUSE_DATABASE, s.table) for s in TABLES):
-        define_report_views(spark)
-    return RefreshResult(partition_counts(spark), rejected)
+    define_views(spark, views, tables)
+    return RefreshResult(partition_counts(spark, tables), rejected)
 
 
 def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:

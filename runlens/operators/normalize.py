@@ -10,30 +10,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runlens.functions.columns import (
-    fill_null_double,
-    fill_null_string,
-    fill_null_timestamp,
-    month_key,
-    whole_seconds,
-)
+from runlens.functions.columns import month_key
+from runlens.specs import LOGS_TABLE, TASK_INSTANCES_TABLE, TableSpec
 
 
-def _clean_time(name: str):
-    return fill_null_timestamp(whole_seconds(F.col(name)))
+def normalize(source: DataFrame, spec: TableSpec) -> DataFrame:
+    """Source rows as the columns of a warehouse table, without the partition column."""
+    return source.select(*[F.expr(made).alias(name) for name, made in spec.columns.items()])
+
+
+def clean(source: DataFrame, spec: TableSpec) -> DataFrame:
+    """Warehouse rows of any table, partition column included."""
+    return with_part_month(normalize(source, spec), spec.partition_source)
 
 
 def normalize_logs(audit_log: DataFrame) -> DataFrame:
     """Audit-log rows as the seven ``log_*`` warehouse columns."""
-    return audit_log.select(
-        F.col("id").alias("log_id"),
-        _clean_time("dttm").alias("log_dttm"),
-        fill_null_string(F.col("dag_id")).alias("log_dag_id"),
-        fill_null_string(F.col("task_id")).alias("log_task_id"),
-        F.col("event").alias("log_event"),
-        _clean_time("execution_date").alias("log_execution_date"),
-        F.col("owner").alias("log_owner"),
-    )
+    return normalize(audit_log, LOGS_TABLE)
 
 
 def normalize_task_instances(task_instance: DataFrame) -> DataFrame:
@@ -42,12 +35,7 @@ def normalize_task_instances(task_instance: DataFrame) -> DataFrame:
     The DAG id is not kept, so same-named tasks of different DAGs share rows
     in every report built on this table.
     """
-    return task_instance.select(
-        F.col("task_id").alias("task_instance_task_id"),
-        _clean_time("start_date").alias("task_instance_start_date"),
-        fill_null_double(F.col("duration")).alias("task_instance_duration"),
-        F.col("run_id").alias("task_instance_run_id"),
-    )
+    return normalize(task_instance, TASK_INSTANCES_TABLE)
 
 
 def with_part_month(cleaned: DataFrame, timestamp_column: str) -> DataFrame:
@@ -57,9 +45,9 @@ def with_part_month(cleaned: DataFrame, timestamp_column: str) -> DataFrame:
 
 def clean_logs(audit_log: DataFrame) -> DataFrame:
     """Warehouse rows of the logs table, partition column included."""
-    return with_part_month(normalize_logs(audit_log), "log_execution_date")
+    return clean(audit_log, LOGS_TABLE)
 
 
 def clean_task_instances(task_instance: DataFrame) -> DataFrame:
     """Warehouse rows of the task-instance table, partition column included."""
-    return with_part_month(normalize_task_instances(task_instance), "task_instance_start_date")
+    return clean(task_instance, TASK_INSTANCES_TABLE)

@@ -34,14 +34,17 @@ from runlens.sources.snapshots import table
 
 # Rows written by each owner on each day, over the cleaned logs.
 DAILY_OWNER_ACTIVITY_SQL = """
+SELECT to_date(log_dttm) AS day, log_owner, count(*) AS owners_activity
 FROM {logs}
-|> WHERE log_owner IS NOT NULL
-|> AGGREGATE count(*) AS owners_activity GROUP BY CAST(log_dttm AS DATE) AS day, log_owner
+WHERE log_owner IS NOT NULL
+GROUP BY to_date(log_dttm), log_owner
 """
 
-# The owner with the most rows of each day; ties to the smallest name.
-MOST_ACTIVE_USER_PER_DAY_VIEW_SQL = f"""{DAILY_OWNER_ACTIVITY_SQL}
-|> AGGREGATE min_by(log_owner, struct(-owners_activity, log_owner)) AS owner_with_max_activity GROUP BY day
+# The owner with the most rows of each day, over those counts; ties to the smallest name.
+MOST_ACTIVE_USER_PER_DAY_VIEW_SQL = """
+SELECT day, min_by(log_owner, struct(-owners_activity, log_owner)) AS owner_with_max_activity
+FROM {daily_owner_activity}
+GROUP BY day
 """
 
 
@@ -115,7 +118,7 @@ def daily_owner_activity(logs: DataFrame) -> DataFrame:
 
 def most_active_user_per_day_from_logs(logs: DataFrame) -> DataFrame:
     """For each day, the owner with the most cleaned log rows."""
-    return logs.sparkSession.sql(MOST_ACTIVE_USER_PER_DAY_VIEW_SQL, logs=logs)
+    return logs.sparkSession.sql(MOST_ACTIVE_USER_PER_DAY_VIEW_SQL, daily_owner_activity=daily_owner_activity(logs))
 
 
 def arg_max_smallest_tie(value: str, weight: str):

@@ -26,14 +26,14 @@ from runlens.functions.columns import (
     whole_seconds,
 )
 from runlens.jobs.load import load_table
-from runlens.jobs.refresh import refresh_warehouse
+from runlens.jobs.refresh import REPORT_VIEWS, define_views, refresh_warehouse
 from runlens.operators.normalize import clean_logs, normalize_logs, normalize_task_instances
 from runlens.operators.ordered import with_position
-from runlens.plans.reports import MOST_ACTIVE_USER_PER_DAY_VIEW_SQL, daily_owner_activity, tasks_metrics
+from runlens.plans.reports import daily_owner_activity, tasks_metrics
 from runlens.session import new_scratch_path, run_suffix, use_utc
-from runlens.specs import AUDIT_LOG_SOURCE, LOGS_TABLE, TASKS_METRICS_VIEW, WAREHOUSE_DATABASE
+from runlens.specs import AUDIT_LOG_SOURCE, DAILY_WINNER_VIEW, LOGS_TABLE, TASKS_METRICS_VIEW, WAREHOUSE_DATABASE
 from runlens.sources.snapshots import read_snapshot, source_path, table
-from runlens.warehouse.catalog import create_database, quote, replace_view, view_scan
+from runlens.warehouse.catalog import create_database, replace_view, view_scan
 from runlens.warehouse.tables import full_refresh, partition_summary, typed_append
 
 
@@ -317,9 +317,9 @@ def replace_view_step(spark: SparkSession, folder: str) -> DataFrame:
     spec = _scratch_spec(spark, "views")
     snapshot = read_snapshot(spark, source_path(folder, "audit_log"))
     load_table(snapshot, spec)
-    text = MOST_ACTIVE_USER_PER_DAY_VIEW_SQL.format(logs=quote(spec.database, spec.table))
-    replace_view(spark, spec.database, "most_active_user_per_day", "SELECT 1 AS placeholder")
-    return replace_view(spark, spec.database, "most_active_user_per_day", text)
+    replace_view(spark, spec.database, DAILY_WINNER_VIEW.view, "SELECT 1 AS placeholder")
+    define_views(spark, [dataclasses.replace(view, database=spec.database) for view in REPORT_VIEWS[:2]], [spec])
+    return view_scan(spark, spec.database, DAILY_WINNER_VIEW.view)
 
 
 def view_scan_step(spark: SparkSession, folder: str) -> DataFrame:

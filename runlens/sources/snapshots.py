@@ -1,4 +1,4 @@
-"""Snapshot readers: Parquet dumps of the metadata tables, or a live JDBC source.
+"""Snapshot readers: Parquet dumps of the metadata tables.
 
 A snapshot folder holds one Parquet file (or folder) per metadata table, named
 after the table.  Readers stay lazy: Catalyst prunes unused columns and pushes
@@ -19,6 +19,7 @@ SOURCE_TABLES = (
     "task_fail",
     "dag_catalog",
     "serialized_dag",
+    "slot_pools",
 )
 
 
@@ -51,37 +52,3 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     or mistyped columns instead of failing inside the reader.
     """
     return spark.read.parquet(path)
-
-
-def read_jdbc_snapshot(
-    spark: SparkSession,
-    url: str,
-    dbtable: str,
-    schema: T.StructType,
-    *,
-    partition_column: str | None = None,
-    lower_bound: str | int | None = None,
-    upper_bound: str | int | None = None,
-    num_partitions: int = 1,
-    properties: dict[str, str] | None = None,
-) -> DataFrame:
-    """Snapshot a relational table over JDBC, split into parallel range reads.
-
-    Only the declared columns are selected, so the database sends nothing
-    else.  ``partition_column`` should be a numeric or timestamp column (the
-    log's ``id``, the task instances' ``start_date``); Spark's range splits
-    return every row exactly once, NULLs included.
-    """
-    reader = spark.read.format("jdbc").option("url", url).option("dbtable", dbtable)
-    for key, value in (properties or {}).items():
-        reader = reader.option(key, value)
-    if partition_column is not None and num_partitions > 1:
-        reader = (
-            reader.option("partitionColumn", partition_column)
-            .option("lowerBound", str(lower_bound))
-            .option("upperBound", str(upper_bound))
-            .option("numPartitions", str(num_partitions))
-        )
-    frame = reader.load()
-    present = {f.name.lower(): f.name for f in frame.schema.fields}
-    return frame.select([present.get(f.name.lower(), f.name) for f in schema.fields])

@@ -1,12 +1,13 @@
-"""Declared schemas of the sources and of the warehouse tables, plus table specs.
+"""Declared schemas of the sources and of the warehouse tables, plus table and view specs.
 
-Schemas are fixed and written by hand: a load reads its source under the
-declared columns, and any column missing or of another type rejects the load.
+A load reads its source under the declared columns, and any column missing or of another
+type rejects the load.  A spec holds all that a load needs: further tables and views are
+specs too, written here or read from a configuration (:mod:`runlens.configuration`).
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import types as T
 
@@ -62,11 +63,17 @@ ORCHESTRATION_TASK_INSTANCES = T.StructType(
 MAX_UINT32 = 4_294_967_295
 
 
+def second_or_epoch(column: str) -> str:
+    """SQL for a timestamp without its fraction of a second, and 1970-01-01 in place of NULL."""
+    return f"coalesce(date_trunc('SECOND', {column}), timestamp_seconds(0))"
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """How one source table becomes one warehouse table.
 
-    ``source`` names the snapshot, ``table`` the warehouse table,
+    ``source`` names the snapshot, ``table`` the warehouse table, ``columns`` its columns
+    with the SQL that makes them from the source's (all but ``part_month``),
     ``partition_source`` the cleaned timestamp whose month partitions the table
     and ``sort_key`` the column each file is sorted by.  The last three fields
     are the validation rules: source columns that must not be NULL, that must
@@ -78,12 +85,14 @@ class TableSpec:
     table: str
     source_schema: T.StructType
     target_schema: T.StructType
+    columns: dict[str, str]
     partition_source: str
     sort_key: str
     not_null: tuple[str, ...] = ()
     uint32_columns: tuple[str, ...] = ()
     epoch_columns: tuple[str, ...] = ()
     database: str = WAREHOUSE_DATABASE
+    split_by: str | None = None  # source column by which a database's table is read in parallel
 
     @property
     def qualified_name(self) -> str:
@@ -92,13 +101,17 @@ class TableSpec:
 
 @dataclass(frozen=True)
 class ViewSpec:
-    """A named report view and the file its export is written to."""
+    """A named view.
+
+    ``query`` is its SQL, in which ``{name}`` stands for the table or earlier view of that name.
+    The other fields say how the view is exported, if it is.
+    """
 
     view: str
-    export_file: str
-    order_by: tuple[str, ...]
+    export_file: str = ""
+    order_by: tuple[str, ...] = ()
+    query: str = ""
     database: str = WAREHOUSE_DATABASE
-    tables: dict[str, str] = field(default_factory=dict)
 
     @property
     def qualified_name(self) -> str:
@@ -110,11 +123,21 @@ LOGS_TABLE = TableSpec(
     table="orchestration_logs",
     source_schema=AUDIT_LOG_SOURCE,
     target_schema=ORCHESTRATION_LOGS,
+    columns={
+        "log_id": "id",
+        "log_dttm": second_or_epoch("dttm"),
+        "log_dag_id": "coalesce(dag_id, '')",
+        "log_task_id": "coalesce(task_id, '')",
+        "log_event": "event",
+        "log_execution_date": second_or_epoch("execution_date"),
+        "log_owner": "owner",
+    },
     partition_source="log_execution_date",
     sort_key="log_id",
     not_null=("id", "event", "owner"),
     uint32_columns=("id",),
     epoch_columns=("dttm", "execution_date"),
+    split_by="id",
 )
 
 TASK_INSTANCES_TABLE = TableSpec(
@@ -122,12 +145,21 @@ TASK_INSTANCES_TABLE = TableSpec(
     table="orchestration_task_instances",
     source_schema=TASK_INSTANCE_SOURCE,
     target_schema=ORCHESTRATION_TASK_INSTANCES,
+    columns={
+        "task_instance_task_id": "task_id",
+        "task_instance_start_date": second_or_epoch("start_date"),
+        "task_instance_duration": "coalesce(duration, 0D)",
+        "task_instance_run_id": "run_id",
+    },
     partition_source="task_instance_start_date",
     sort_key="task_instance_task_id",
     not_null=("task_id", "run_id"),
     epoch_columns=("start_date",),
+    split_by="start_date",
 )
 
+DAILY_ACTIVITY_VIEW = ViewSpec(view="daily_owner_activity")
+
 DAILY_WINNER_VIEW = ViewSpec(
     view="most_active_user_per_day",
     export_file="most_active_users_per_day.csv",

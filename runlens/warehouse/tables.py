@@ -1,14 +1,14 @@
-"""Writing warehouse tables: monthly partitions, sorted files, append and replace.
+"""Writing partitioned warehouse tables: sorted files, append, and replacement by partition.
 
-Every replacement of a table is a new version with a folder of its own beside the
-database's tables, and the catalog entry names the current one.  Former versions
-stay until the operator's retention policy removes them, so running readers are not
-disturbed.  Months missing from a new snapshot disappear with the former version.
+New contents of a partition are written to a folder of their own, a version, before the
+catalog's entry of the partition is pointed at it.  So the table always exists, and each
+partition has either its old rows or its new ones.  Former versions stay until the operator's
+retention policy removes them, so running readers are not disturbed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlens.session import run_suffix
@@ -28,21 +28,51 @@ def monthly_sorted_layout(cleaned: DataFrame, spec: TableSpec) -> DataFrame:
     return cleaned.repartitionByRange(*keys).sortWithinPartitions(*keys)
 
 
+def new_version(spark: SparkSession, spec: TableSpec) -> str:
+    """A folder for new partitions of a table that nothing else uses."""
+    return f"{table_location(spark, spec)}_versions/{run_suffix()}"
+
+
+def partition_values(spark: SparkSession, name: str) -> set[int]:
+    """Values of the one, whole-numbered partition column that a table has partitions for."""
+    return {int(row[0].partition("=")[2]) for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+
+
+def point_partitions(spark: SparkSession, name: str, column: str, folders: dict[int, str]) -> None:
+    """Let the given partitions of a table read their files from these folders, one after the other."""
+    held = partition_values(spark, name)
+    for value, folder in sorted(folders.items()):
+        partition, location = f"PARTITION ({quote(column)} = {value})", "'" + folder.replace("'", "\\'") + "'"
+        if value in held:
+            spark.sql(f"ALTER TABLE {name} {partition} SET LOCATION {location}")
+        else:
+            spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partition} LOCATION {location}")
+    spark.catalog.refreshTable(name)
+
+
 def full_refresh(cleaned: DataFrame, spec: TableSpec) -> DataFrame:
     """Replace the whole table with ``cleaned``; return the table read back.
 
-    The rows go to a folder of their own before the catalog's entry is pointed at it.  A
-    write that fails leaves the table as it was, and frames that read the former version
-    still find its files.
+    A write that fails leaves the table as it was.  Readers find every month at any time;
+    months missing from ``cleaned`` go last.  Only a table whose columns have changed is
+    dropped and created anew.
     """
     spark = cleaned.sparkSession
-    version = f"{table_location(spark, spec)}_versions/{run_suffix()}"
-    columns = [f.name for f in spec.target_schema.fields]
-    rows = monthly_sorted_layout(cleaned, spec).select(*columns)
+    version = new_version(spark, spec)
+    rows = monthly_sorted_layout(cleaned, spec).select(*spec.target_schema.names)
     rows.write.partitionBy("part_month").parquet(version)
-    create_table(spark, spec, recreate=True, location=version)
+    written = spark.read.schema(spec.target_schema).parquet(version).select("part_month").distinct()
+    months = {row["part_month"]: f"{version}/part_month={row['part_month']}" for row in written.collect()}
+
     name = quote(spec.database, spec.table)
-    spark.catalog.recoverPartitions(name)
+    held = table_exists(spark, spec.database, spec.table)
+    same = held and spark.table(name).schema.simpleString() == spec.target_schema.simpleString()
+    create_table(spark, spec, recreate=held and not same, location=version)
+    point_partitions(spark, name, "part_month", months)
+    for month in partition_values(spark, name) - set(months):
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION (part_month = {month})")
+    location = version.replace("'", "\\'")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")  # where later appends put further months
     spark.catalog.refreshTable(name)
     return spark.table(name)
 
