@@ -3,9 +3,11 @@
 The task-instance snapshot can hold a key more than once: exact copies, and
 stale copies of a finished attempt still marked running.  The current row of a
 key is the one with the latest end date (a set end date beats a missing one),
-then the latest start date (likewise), then the highest try number.
+then the latest start date (likewise), then the highest try number.  Rows that
+still tie are settled in one fixed order: the smallest state, the smallest pool,
+the most pool slots.
 
-The reduction is one aggregation with ``max`` over a struct of the ordering
+The reduction is one aggregation with ``min`` over a struct of the ordering
 fields followed by the kept columns: each executor first keeps one candidate
 per key (partial aggregation), so only one row per key and partition crosses
 the shuffle, and no window has to hold a whole group.
@@ -15,21 +17,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INSTANCE_KEY = ("dag_id", "task_id", "run_id", "map_index")
 
 
-def latest_attempt_order() -> list:
-    """Ordering fields: end date set, end date, start date set, start date, try number."""
-    return [
-        F.col("end_date").isNotNull().alias("_k0"),
-        F.col("end_date").alias("_k1"),
-        F.col("start_date").isNotNull().alias("_k2"),
-        F.col("start_date").alias("_k3"),
-        F.col("try_number").alias("_k4"),
-    ]
+def latest_attempt_order(present: Sequence[str]) -> list[Column]:
+    """Ordering fields, of which the current row has the least; NULL comes last in each."""
+    latest = [F.unix_micros("end_date"), F.unix_micros("start_date"), F.col("try_number")]
+    fields = [-value for value in latest]
+    fields += [F.col(name) for name in ("state", "pool") if name in present]
+    fields += [-F.col("pool_slots")] if "pool_slots" in present else []
+    parts = [part for field in fields for part in (field.isNull(), field)]
+    return [part.alias(f"_k{i}") for i, part in enumerate(parts)]
 
 
 def current_instances(
@@ -38,7 +39,7 @@ def current_instances(
     """Reduce task instances to one current row per key.
 
     ``columns`` lists the non-key columns to keep (all by default); asking for
-    few keeps the aggregation buffers small.  The maximum is taken over the
+    few keeps the aggregation buffers small.  The minimum is taken over the
     ordering fields followed by the kept columns, so rows that tie on the
     ordering are settled by their values and the result never depends on
     input order.
@@ -46,7 +47,7 @@ def current_instances(
     wanted = [c for c in (columns or task_instance.columns) if c not in INSTANCE_KEY]
     if not wanted:
         return task_instance.select(*INSTANCE_KEY).distinct()
-    best = F.max(F.struct(*latest_attempt_order(), *[F.col(c) for c in wanted]))
+    best = F.min(F.struct(*latest_attempt_order(task_instance.columns), *[F.col(c) for c in wanted]))
     return (
         task_instance.groupBy(*INSTANCE_KEY)
         .agg(best.alias("_current"))

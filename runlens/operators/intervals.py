@@ -13,9 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runlens.operators.ordered import with_running_total
+from runlens.operators.ordered import with_extreme_before, with_running_total
 
-_HOUR_US = 3_600_000_000
+HOUR_US = 3_600_000_000
 _DAY_US = 86_400_000_000
 
 
@@ -30,52 +30,74 @@ def hour_slices(frame: DataFrame, start: str, end: str) -> DataFrame:
     """
     s = F.unix_micros(F.col(start))
     e = F.unix_micros(F.col(end))
-    first = _floor_to(s, _HOUR_US)
-    last = _floor_to(e - 1, _HOUR_US)
+    first = _floor_to(s, HOUR_US)
+    last = _floor_to(e - 1, HOUR_US)
     sliced = frame.withColumn(
-        "_hour_us", F.explode(F.sequence(first, last, F.lit(_HOUR_US).cast("bigint")))
+        "_hour_us", F.explode(F.sequence(first, last, F.lit(HOUR_US).cast("bigint")))
     )
     lo = F.greatest(F.col("_hour_us"), s)
-    hi = F.least(F.col("_hour_us") + _HOUR_US, e)
+    hi = F.least(F.col("_hour_us") + HOUR_US, e)
     return sliced.withColumn("hour", F.timestamp_micros("_hour_us")).withColumn(
         "overlap_s", (hi - lo) / F.lit(1_000_000.0)
     ).drop("_hour_us")
 
 
-def peak_overlap_per_day(
-    intervals: DataFrame, group: str, start: str, end: str
+def peak_overlap(
+    intervals: DataFrame, group: str, start: str, end: str, unit: int, weight: str | None = None
 ) -> DataFrame:
-    """Largest number of a group's intervals open at one instant, per group and UTC day.
+    """Largest number of a group's intervals open at one instant, per group and unit of time.
 
-    Returns ``(group, day, peak)`` for every day that some interval of the
-    group overlaps.  At equal times ends are applied before starts, since the
-    intervals are half-open.  A day entered while intervals are still open
-    gets a probe at midnight carrying the open count.
+    Returns ``(group, slot, peak)``, ``slot`` being the start of the unit (``unit`` microseconds
+    long), for every unit that some interval of the group overlaps.  With ``weight``, a column of
+    whole numbers from 0 on, intervals count as often as it says.  At equal times ends are applied
+    before starts, since the intervals are half-open.  A unit entered while intervals are still
+    open gets a probe at its start carrying the open count.
     """
-    s = F.unix_micros(F.col(start))
-    e = F.unix_micros(F.col(end))
-    base = intervals.select(F.col(group).alias("_g"), s.alias("_s"), e.alias("_e"))
-    starts = base.select("_g", F.col("_s").alias("_t"), F.lit(1).alias("_d"), F.lit(1).alias("_k"))
-    ends = base.select("_g", F.col("_e").alias("_t"), F.lit(-1).alias("_d"), F.lit(0).alias("_k"))
-    first_day = _floor_to(F.col("_s"), _DAY_US) + _DAY_US
-    last_day = _floor_to(F.col("_e") - 1, _DAY_US)
-    probes = (
-        base.filter(first_day <= last_day)
-        .select(
-            "_g",
-            F.explode(F.sequence(first_day, last_day, F.lit(_DAY_US).cast("bigint"))).alias("_t"),
-        )
-        .select("_g", "_t", F.lit(0).alias("_d"), F.lit(2).alias("_k"))
+    size = F.col(weight).cast("bigint") if weight else F.lit(1).cast("bigint")
+    base = intervals.select(
+        F.col(group).alias("_g"), F.unix_micros(start).alias("_s"), F.unix_micros(end).alias("_e"), size.alias("_w")
     )
+    starts = base.select("_g", F.col("_s").alias("_t"), F.col("_w").alias("_d"), F.lit(1).alias("_k"))
+    ends = base.select("_g", F.col("_e").alias("_t"), (-F.col("_w")).alias("_d"), F.lit(0).alias("_k"))
+    first = _floor_to(F.col("_s"), unit) + unit
+    last = _floor_to(F.col("_e") - 1, unit)
+    crossing = base.filter(first <= last)
+    probes = crossing.select("_g", F.explode(F.sequence(first, last, F.lit(unit).cast("bigint"))).alias("_t")).distinct()
+    probes = probes.select("_g", "_t", F.lit(0).cast("bigint").alias("_d"), F.lit(2).alias("_k"))
     events = starts.unionByName(ends).unionByName(probes)
     # Order: group (NULL first), time, then ends < starts < probes at one instant.
     order = [F.col("_g").asc_nulls_first(), "_t", "_k"]
-    running = with_running_total(events, order, "_d", "_open")
-    observed = running.filter(F.col("_k") >= 1)
-    return observed.groupBy(
-        F.col("_g").alias(group),
-        F.to_date(F.timestamp_micros(_floor_to(F.col("_t"), _DAY_US))).alias("day"),
-    ).agg(F.max("_open").cast("bigint").alias("peak"))
+    observed = with_running_total(events, order, "_d", "_open").filter(F.col("_k") >= 1)
+    slot = F.timestamp_micros(_floor_to(F.col("_t"), unit)).alias("slot")
+    return observed.groupBy(F.col("_g").alias(group), slot).agg(F.max("_open").cast("bigint").alias("peak"))
+
+
+def peak_overlap_per_day(intervals: DataFrame, group: str, start: str, end: str) -> DataFrame:
+    """Largest number of a group's intervals open at one instant, as ``(group, day, peak)`` per UTC day."""
+    peaks = peak_overlap(intervals, group, start, end, _DAY_US)
+    return peaks.select(group, F.to_date("slot").alias("day"), "peak")
+
+
+def uncovered_time(outer: DataFrame, inner: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
+    """For each outer interval, how much of it no inner interval of the same keys covers.
+
+    Both have ``start`` and ``end`` timestamps; ``keys`` name one outer interval each.  Inner ones
+    are cut to the outer one; those without a start or end, or with nothing left, do not count.
+    Returns the keys, ``length``, ``uncovered`` and ``longest_gap`` in microseconds.  The inner
+    intervals of one outer interval may be spread over many tasks.
+    """
+    whole = outer.select(*keys, F.unix_micros(start).alias("_from"), F.unix_micros(end).alias("_to"))
+    parts = inner.dropna(subset=[start, end]).select(*keys, F.unix_micros(start).alias("_s"), F.unix_micros(end).alias("_e"))
+    cut = parts.join(whole, list(keys)).withColumns(
+        {"_s": F.greatest("_s", "_from"), "_e": F.least("_e", "_to")}
+    ).where("_e > _s").distinct()
+    # the end of each outer interval closes its last gap
+    closing = whole.select(*keys, F.col("_to").alias("_s"), F.col("_to").alias("_e"), "_from", "_to")
+    reached = with_extreme_before(cut.unionByName(closing), keys, ["_s", "_e"], "_e", "_reached")
+    gap = F.greatest(F.col("_s") - F.coalesce("_reached", "_from"), F.lit(0))
+    return reached.groupBy(*keys).agg(
+        F.max(F.col("_to") - F.col("_from")).alias("length"), F.sum(gap).alias("uncovered"), F.max(gap).alias("longest_gap")
+    )
 
 
 def regular_grid(

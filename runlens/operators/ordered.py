@@ -124,6 +124,44 @@ def with_running_total(
     )
 
 
+def with_extreme_before(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str | Column], value: str, name: str, *, least: bool = False
+) -> DataFrame:
+    """Add the greatest ``value`` (or the ``least``) among the rows of the same group that come before each row.
+
+    Groups are rows with equal ``keys``; NULL values do not count.  A group larger than a task
+    can hold is spread over range partitions, each of which takes over what the ones before it
+    have found for its first group.
+    """
+    shared_scratch(frame.sparkSession)
+    pick, better = (F.min, F.least) if least else (F.max, F.greatest)
+    tagged = (
+        frame.repartitionByRange(*keys, *order)
+        .sortWithinPartitions(*keys, *order)
+        .withColumn("_row_tag", F.monotonically_increasing_id())
+        .withColumn("_part", F.shiftright(F.col("_row_tag"), _LOCAL_BITS))
+        .checkpoint(eager=True)
+    )
+    group = F.struct(*keys)
+    ends = tagged.groupBy("_part").agg(
+        F.min_by(group, "_row_tag").alias("_first"), F.max_by(group, "_row_tag").alias("_last")
+    )
+    # one row for each partition from here on: what it has found for its last group
+    last = tagged.join(F.broadcast(ends), "_part").where(group.eqNullSafe(F.col("_last")))
+    last = last.groupBy("_part", "_first", "_last").agg(pick(value).alias("_found"))
+    in_group = Window.partitionBy("_last").orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_order = Window.orderBy("_part")
+    carried = last.withColumn("_found", pick("_found").over(in_group)).select(
+        "_part", "_first", F.lag("_last").over(in_order).alias("_group"), F.lag("_found").over(in_order).alias("_carried")
+    )
+    carried = carried.where(F.col("_first").eqNullSafe(F.col("_group"))).select("_part", "_group", "_carried")
+
+    before = Window.partitionBy("_part", *keys).orderBy("_row_tag").rowsBetween(Window.unboundedPreceding, -1)
+    local = tagged.withColumn("_local", pick(value).over(before)).join(F.broadcast(carried), "_part", "left")
+    taken = F.when(group.eqNullSafe(F.col("_group")), F.col("_carried"))
+    return local.withColumn(name, better(F.col("_local"), taken)).drop("_row_tag", "_part", "_group", "_carried", "_local")
+
+
 def ceil_fraction(n: Column, numerator: int, denominator: int) -> Column:
     """``ceil(n * numerator / denominator)`` in exact integer arithmetic."""
     return F.floor((n * numerator + (denominator - 1)) / denominator).cast("bigint")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runlens.functions.columns import month_key, seconds_between
-from runlens.operators.intervals import regular_grid
+from runlens.operators.intervals import regular_grid, uncovered_time
 from runlens.operators.ordered import group_sizes_and_ranks, nearest_rank_values
 from runlens.session import use_utc
 from runlens.sources.snapshots import table
@@ -408,3 +408,41 @@ DAG_TAG_USAGE_SQL = """
 SELECT tag, COUNT(DISTINCT dag_id) AS dags
 FROM (SELECT dag_id, UNNEST(tags) AS tag FROM dag_catalog) WHERE tag IS NOT NULL GROUP BY tag
 """
+
+
+def run_idle_time(spark: SparkSession, folder: str) -> DataFrame:
+    """For every finished run, how long some task was executing and how long none was, in seconds.
+
+    Failed attempts count as executions too, also those that were tried again later.
+    """
+    use_utc(spark)
+    runs = table(spark, folder, "dag_runs").where("state IN ('success', 'failed') AND end_date > start_date")
+    span = ["dag_id", "run_id", "start_date", "end_date"]
+    executions = table(spark, folder, "task_instance").select(*span).unionByName(table(spark, folder, "task_fail").select(*span))
+    idle = uncovered_time(runs.select(*span), executions, ["dag_id", "run_id"], "start_date", "end_date")
+    seconds = {
+        "run_s": F.col("length"),
+        "busy_s": F.col("length") - F.col("uncovered"),
+        "idle_s": F.col("uncovered"),
+        "longest_idle_s": F.col("longest_gap"),
+    }
+    return idle.select("dag_id", "run_id", *[(value / F.lit(1_000_000.0)).alias(name) for name, value in seconds.items()])
+
+
+RUN_IDLE_TIME_SQL = """
+WITH runs AS (
+  SELECT dag_id, run_id, epoch_us(start_date) AS a, epoch_us(end_date) AS b FROM dag_runs
+  WHERE state IN ('success', 'failed') AND end_date > start_date),
+parts AS (
+  SELECT dag_id, run_id, a, b, GREATEST(a, epoch_us(start_date)) AS s, LEAST(b, epoch_us(end_date)) AS e
+  FROM runs JOIN (SELECT dag_id, run_id, start_date, end_date FROM task_instance
+                  UNION ALL SELECT dag_id, run_id, start_date, end_date FROM task_fail) USING (dag_id, run_id)
+  WHERE start_date IS NOT NULL AND end_date IS NOT NULL),
+gaps AS (
+  SELECT dag_id, run_id, a, b, GREATEST(0, s - COALESCE(MAX(e) OVER (
+           PARTITION BY dag_id, run_id ORDER BY s, e ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), a)) AS gap
+  FROM (SELECT * FROM parts WHERE e > s UNION ALL SELECT dag_id, run_id, a, b, b, b FROM runs))
+SELECT dag_id, run_id, (b - a) / 1e6 AS run_s, (b - a - SUM(gap)) / 1e6 AS busy_s, SUM(gap) / 1e6 AS idle_s,
+       MAX(gap) / 1e6 AS longest_idle_s
+FROM gaps GROUP BY dag_id, run_id, a, b
+"""

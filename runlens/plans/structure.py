@@ -261,7 +261,7 @@ WITH current AS (
   QUALIFY ROW_NUMBER() OVER (
     PARTITION BY dag_id, task_id, run_id, map_index
     ORDER BY end_date IS NOT NULL DESC, end_date DESC, start_date IS NOT NULL DESC,
-             start_date DESC, try_number DESC NULLS LAST) = 1),
+             start_date DESC, try_number DESC NULLS LAST, state NULLS LAST, pool, pool_slots DESC) = 1),
 finished AS (
   SELECT c.dag_id, c.task_id, c.run_id, c.map_index, c.state, r.execution_date
   FROM current c JOIN dag_runs r ON r.dag_id = c.dag_id AND r.run_id = c.run_id

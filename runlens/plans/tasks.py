@@ -7,13 +7,17 @@ views use every row instead.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runlens.functions.columns import seconds_between
 from runlens.operators.instances import INSTANCE_KEY, current_instances
-from runlens.operators.intervals import hour_slices, peak_overlap_per_day
+from runlens.operators.intervals import HOUR_US, hour_slices, peak_overlap, peak_overlap_per_day
+from runlens.operators.matching import next_match
 from runlens.operators.ordered import group_sizes_and_ranks, nearest_rank_values
+from runlens.plans.audit import is_person_action
 from runlens.session import use_utc
 from runlens.sources.snapshots import table
 
@@ -24,7 +28,7 @@ current AS (
   QUALIFY ROW_NUMBER() OVER (
     PARTITION BY dag_id, task_id, run_id, map_index
     ORDER BY end_date IS NOT NULL DESC, end_date DESC, start_date IS NOT NULL DESC,
-             start_date DESC, try_number DESC NULLS LAST) = 1)
+             start_date DESC, try_number DESC NULLS LAST, state NULLS LAST, pool, pool_slots DESC) = 1)
 """
 
 
@@ -408,3 +412,90 @@ def stratified_sample_task_instances(
     num, den = fraction
     quota = F.floor((F.col("_n") * num + (den - 1)) / den)
     return ranked.filter(F.col("_r") <= quota).select("task_id", "dag_id", "run_id", "map_index", "state")
+
+
+#: When the snapshot was taken: tasks still running are counted up to then.
+SNAPSHOT_TIME = dt.datetime(2024, 4, 1, tzinfo=dt.timezone.utc)
+
+
+def pool_slot_usage(spark: SparkSession, folder: str, snapshot_time: dt.datetime = SNAPSHOT_TIME) -> DataFrame:
+    """Slots that running task instances occupy in each pool and clock hour, against the pool's size.
+
+    The peak is the most at any instant of the hour, the mean is taken over the whole hour.
+    """
+    cur = _current(spark, folder, ["state", "start_date", "end_date", "pool", "pool_slots"])
+    until = F.coalesce("end_date", F.when(F.col("state") == "running", F.lit(snapshot_time)))
+    held = cur.select("pool", "pool_slots", "start_date", until.alias("until")).where("until > start_date")
+    peaks = peak_overlap(held, "pool", "start_date", "until", HOUR_US, weight="pool_slots")
+    slices = hour_slices(held, "start_date", "until")
+    mean = F.sum(F.col("pool_slots") * F.col("overlap_s")) / 3600
+    means = slices.groupBy("pool", F.col("hour").alias("slot")).agg(mean.alias("mean_slots"))
+    sizes = table(spark, folder, "slot_pools").select("pool", F.col("slots").alias("pool_size"))
+    return peaks.join(means, ["pool", "slot"]).join(sizes, "pool", "left").select(
+        "pool",
+        F.col("slot").alias("hour"),
+        F.col("peak").alias("peak_slots"),
+        "mean_slots",
+        "pool_size",
+        F.when(F.col("pool_size") > 0, F.col("mean_slots") / F.col("pool_size")).alias("mean_share"),
+    )
+
+
+POOL_SLOT_USAGE_SQL = (
+    "WITH "
+    + CURRENT_INSTANCES_CTE
+    + """,
+held AS (
+  SELECT pool, pool_slots, start_date AS s,
+         COALESCE(end_date, CASE WHEN state = 'running' THEN TIMESTAMPTZ '2024-04-01 00:00:00+00' END) AS e
+  FROM current),
+hours AS (
+  SELECT *, UNNEST(generate_series(date_trunc('hour', s), e - INTERVAL 1 MICROSECOND, INTERVAL 1 HOUR)) AS hour
+  FROM held WHERE e > s),
+cut AS (SELECT pool, hour, pool_slots, GREATEST(s, hour) AS s, LEAST(e, hour + INTERVAL 1 HOUR) AS e FROM hours),
+steps AS (
+  SELECT pool, hour, SUM(change) OVER (PARTITION BY pool, hour ORDER BY moment) AS held
+  FROM (SELECT pool, hour, moment, SUM(change) AS change FROM (
+          SELECT pool, hour, s AS moment, pool_slots AS change FROM cut UNION ALL SELECT pool, hour, e, -pool_slots FROM cut)
+        GROUP BY pool, hour, moment))
+SELECT c.pool, c.hour, CAST(p.peak AS BIGINT) AS peak_slots, c.mean_slots, z.slots AS pool_size,
+       CASE WHEN z.slots > 0 THEN c.mean_slots / z.slots END AS mean_share
+FROM (SELECT pool, hour, SUM(pool_slots * (epoch_us(e) - epoch_us(s))) / 3.6e9 AS mean_slots FROM cut GROUP BY 1, 2) AS c
+JOIN (SELECT pool, hour, MAX(held) AS peak FROM steps GROUP BY 1, 2) AS p ON c.pool = p.pool AND c.hour = p.hour
+LEFT JOIN slot_pools AS z ON c.pool = z.pool
+"""
+)
+
+
+def failure_response_time(spark: SparkSession, folder: str) -> DataFrame:
+    """For every failed task instance the first action a person took on it afterwards, and the seconds until then."""
+    failed = _current(spark, folder, ["state", "end_date"]).where("state = 'failed' AND end_date IS NOT NULL")
+    runs = table(spark, folder, "dag_runs").select("dag_id", "run_id", "execution_date")
+    failed = failed.join(runs, ["dag_id", "run_id"], "left")
+    keys = ["dag_id", "task_id", "map_index", "execution_date"]
+    actions = table(spark, folder, "audit_log").where(is_person_action()).select(*keys, "dttm", "id", "event", "owner")
+    found = next_match(failed, actions, keys, "end_date", "dttm", "id")
+    return found.select(
+        *INSTANCE_KEY,
+        F.col("match.event").alias("event"),
+        F.col("match.owner").alias("owner"),
+        seconds_between(F.col("match.dttm"), F.col("end_date")).alias("response_s"),
+    )
+
+
+FAILURE_RESPONSE_TIME_SQL = (
+    "WITH "
+    + CURRENT_INSTANCES_CTE
+    + """
+SELECT c.dag_id, c.task_id, c.run_id, c.map_index, a.event, a.owner,
+       (epoch_us(a.dttm) - epoch_us(c.end_date)) / 1e6 AS response_s
+FROM current AS c
+LEFT JOIN dag_runs AS r ON r.dag_id = c.dag_id AND r.run_id = c.run_id
+LEFT JOIN audit_log AS a
+  ON a.dag_id = c.dag_id AND a.task_id = c.task_id AND a.map_index = c.map_index
+ AND a.execution_date = r.execution_date AND a.dttm >= c.end_date
+ AND COALESCE(a.event, '') NOT IN ('running', 'success', 'failed', 'up_for_retry', 'up_for_reschedule', 'skipped', 'queued')
+WHERE c.state = 'failed' AND c.end_date IS NOT NULL
+QUALIFY ROW_NUMBER() OVER (PARTITION BY c.dag_id, c.task_id, c.run_id, c.map_index ORDER BY a.dttm, a.id) = 1
+"""
+)

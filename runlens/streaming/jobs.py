@@ -24,6 +24,7 @@ from runlens.operators.sessions import join_pieces, session_pieces
 from runlens.plans.audit import LIFECYCLE_EVENTS, is_person_action
 from runlens.session import new_scratch_path, run_suffix, use_utc
 from runlens.specs import LOGS_TABLE, MAX_UINT32, ORCHESTRATION_LOGS
+from runlens.streaming.state import merge_batch, read_state
 from runlens.streaming.source import audit_stream, read_batches, run_until_caught_up, write_batch
 from runlens.warehouse.catalog import create_database, quote
 
@@ -161,20 +162,28 @@ def stream_dedup_audit_log(spark: SparkSession, folder: str, state: str | None =
 _INSTANCE = ["dag_id", "task_id", "map_index", "execution_date"]
 
 
+_TASK_STATES = (
+    "dag_id string, task_id string, map_index int, execution_date timestamp, "
+    "last struct<dttm: timestamp, id: bigint, event: string>, events bigint"
+)
+
+
 def write_task_states(batch: DataFrame, batch_id: int, state: str) -> None:
-    """Write the batch's new life-cycle rows, and the last one and their number for each task instance."""
+    """Update the state table, one row for each task instance, by the batch's new life-cycle rows."""
     rows = batch.where(F.col("event").isin(*LIFECYCLE_EVENTS) & F.col("dttm").isNotNull())
     rows = rows.dropna(subset=["dag_id", "task_id", "execution_date"]).select("id", *_INSTANCE, "event", "dttm")
     write_batch(first_copies(rows, batch_id, f"{state}/events"), batch_id, f"{state}/events")
-    new = read_batches(batch.sparkSession, f"{state}/events", before=batch_id + 1).where(F.col("batch_id") == batch_id)
+    new = batch.sparkSession.read.parquet(f"{state}/events/batch_id={batch_id}")
     states = new.groupBy(*_INSTANCE).agg(F.max(F.struct("dttm", "id", "event")).alias("last"), F.count("*").alias("events"))
-    write_batch(states, batch_id, f"{state}/states")
+
+    def combine(both: DataFrame) -> DataFrame:
+        return both.groupBy(*_INSTANCE).agg(F.max("last").alias("last"), F.sum("events").alias("events"))
+
+    merge_batch(states, batch_id, f"{state}/states", _INSTANCE, combine)
 
 
 def read_task_states(spark: SparkSession, state: str) -> DataFrame:
-    states = read_batches(spark, f"{state}/states").groupBy(*_INSTANCE)
-    merged = states.agg(F.max("last").alias("last"), F.sum("events").alias("events"))
-    return merged.select(
+    return read_state(spark, f"{state}/states", _TASK_STATES).select(
         *_INSTANCE, F.col("last.event").alias("last_event"), F.col("last.dttm").alias("last_dttm"), "events"
     )
 

@@ -50,6 +50,21 @@ def point_partitions(spark: SparkSession, name: str, column: str, folders: dict[
     spark.catalog.refreshTable(name)
 
 
+def partition_location(spark: SparkSession, name: str, column: str, value: int) -> str | None:
+    """The folder that a partition reads its files from, or None without such a partition."""
+    if value not in partition_values(spark, name):
+        return None
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {name} PARTITION ({quote(column)} = {value})")
+    return described.where("col_name = 'Location'").first()["data_type"]
+
+
+def write_month(rows: DataFrame, spec: TableSpec, folder: str, files: int | None = None) -> None:
+    """Write the rows of one month, sorted, to a folder that a partition can be pointed at."""
+    parts = rows.repartitionByRange(files, spec.sort_key) if files else rows.repartitionByRange(spec.sort_key)
+    columns = [name for name in spec.target_schema.names if name != "part_month"]
+    parts.sortWithinPartitions(spec.sort_key).select(*columns).write.parquet(folder)
+
+
 def full_refresh(cleaned: DataFrame, spec: TableSpec) -> DataFrame:
     """Replace the whole table with ``cleaned``; return the table read back.
 

@@ -54,6 +54,9 @@ CASES = {
     "slowest_instances_per_task": (tasks.slowest_instances_per_task, tasks.SLOWEST_INSTANCES_PER_TASK_SQL),
     "cross_dag_task_collisions": (tasks.cross_dag_task_collisions, tasks.CROSS_DAG_TASK_COLLISIONS_SQL),
     "unmatched_task_ids": (tasks.unmatched_task_ids, tasks.UNMATCHED_TASK_IDS_SQL),
+    "pool_slot_usage": (tasks.pool_slot_usage, tasks.POOL_SLOT_USAGE_SQL),
+    "failure_response_time": (tasks.failure_response_time, tasks.FAILURE_RESPONSE_TIME_SQL),
+    "run_idle_time": (runs.run_idle_time, runs.RUN_IDLE_TIME_SQL),
     "dag_task_edges": (structure.dag_task_edges, structure.DAG_TASK_EDGES_SQL),
     "stream_event_counts_per_minute": (
         streams.stream_event_counts_per_minute,
@@ -85,6 +88,9 @@ ODD_CASES = [
     "task_duration_percentiles",
     "slowest_instances_per_task",
     "unmatched_task_ids",
+    "pool_slot_usage",
+    "failure_response_time",
+    "run_idle_time",
     "stream_dedup_audit_log",
     "stream_latest_task_state",
     "export_reports",

@@ -17,7 +17,7 @@ from runlens.operators.normalize import clean_logs
 from runlens.operators.validate import SnapshotRejected, validation_report
 from runlens.specs import LOGS_TABLE, TASK_INSTANCES_TABLE
 from runlens.warehouse.catalog import create_database, replace_view, sql_query, view_scan
-from runlens.warehouse.tables import typed_append
+from runlens.warehouse.tables import partition_location, typed_append
 
 UTC = dt.timezone.utc
 LOG_SCHEMA = (
@@ -189,6 +189,19 @@ def test_upsert_is_idempotent_and_order_free(spark, db):
     assert len(first) == 2
 
 
+def test_a_small_merge_leaves_other_buckets_alone(spark, db):
+    schema = "dag_id string, task_id string, run_id string, map_index int, state string, try_number int, start_date timestamp, end_date timestamp, duration double"
+    rows = [("d", "t", f"r{i}", -1, "running", 1, ts(2024, 1, 1), None, None) for i in range(200)]
+    merge_task_instances(spark.createDataFrame(rows, schema), db, buckets=16)
+    name = f"{db}.task_instance_current"
+    before = {row["bucket"]: partition_location(spark, name, "bucket", row["bucket"]) for row in spark.table(name).select("bucket").distinct().collect()}
+    done = [("d", "t", "r7", -1, "success", 1, ts(2024, 1, 1), ts(2024, 1, 2), 86400.0)]
+    merged = merge_task_instances(spark.createDataFrame(done, schema), db)
+    after = {bucket: partition_location(spark, name, "bucket", bucket) for bucket in before}
+    assert len(before) == 16 and sum(before[bucket] != after[bucket] for bucket in before) == 1
+    assert merged.count() == 200 and merged.where("state = 'success'").count() == 1
+
+
 def test_typed_append_by_name(spark, db):
     from runlens.operators.normalize import clean_logs
     from runlens.warehouse.tables import typed_append

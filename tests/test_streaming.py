@@ -156,3 +156,15 @@ def test_bad_batch_is_not_written_and_stops_the_job(spark, folders, tmp_path):
     with pytest.raises(Exception, match="null:owner"):
         jobs.stream_logs_to_warehouse(spark, source, "streamed", state)
     assert spark.table("streamed.orchestration_logs").count() == 6
+
+
+def test_a_batch_that_is_tried_again_counts_once(spark, folders):
+    source, state = folders
+    add_file(source, 0, FIRST)
+    add_file(source, 1, [row(7, 700, event="failed"), row(8, 701, event="success", task="y")])
+    files = [spark.read.schema(AUDIT_LOG_STREAM_SCHEMA).parquet(f"{source}/audit_log.parquet/part-0000{i}.parquet") for i in (0, 1)]
+    for batch_id in (0, 0, 1, 1):
+        jobs.write_task_states(files[batch_id], batch_id, state)
+    got = {r["task_id"]: (r["last_event"], r["events"]) for r in jobs.read_task_states(spark, state).collect()}
+    assert got == {"t1": ("failed", 2), "y": ("success", 1)}
+    assert read_batches(spark, f"{state}/states/buckets").where("batch_id = 1").count() == 2  # buckets, one per instance
