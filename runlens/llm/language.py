@@ -104,18 +104,20 @@ class LanguageModel:
     weights: np.ndarray
     transitions: np.ndarray
 
+    def word_chances(self, words: Words) -> np.ndarray:
+        """The chance of each language for every word."""
+        _, chosen, inverse = np.unique(words.hashes(FOLDED), return_index=True, return_inverse=True)
+        ids, first = word_features(words, chosen)
+        scores = np.add.reduceat(self.weights[ids], first, axis=0)[inverse]
+        return label_chances(scores, self.transitions, *chains(words))[0]
+
     def predict(self, column: pa.Array) -> tuple[list[str], np.ndarray]:
         """The language of each text and the mean chance of it over the words with letters."""
         count = len(column)
-        if not self.languages:
-            return [UNKNOWN] * count, np.zeros(count)
         words = split_words(column)
-        if not len(words.start):
+        if not self.languages or not len(words.start):
             return [UNKNOWN] * count, np.zeros(count)
-        _, chosen, inverse = np.unique(words.hashes(FOLDED), return_index=True, return_inverse=True)
-        ids, first = word_features(words, chosen)
-        scores = np.add.reduceat(self.weights[ids], first, axis=0)[inverse]
-        chances, _ = label_chances(scores, self.transitions, *chains(words))
+        chances = self.word_chances(words)
         lettered = words.counts(_LETTER) > 0
         sums = [np.bincount(words.text, chances[:, k] * lettered, count) for k in range(len(self.languages))]
         share = np.stack(sums, axis=1) / np.maximum(np.bincount(words.text, lettered, count), 1)[:, None]
@@ -126,6 +128,22 @@ class LanguageModel:
         names = [self.languages[k] if ok else UNKNOWN for k, ok in zip(best, known, strict=True)]
         return names, np.where(known, share[np.arange(count), best], 0.0).clip(0, 1)
 
+    def passages(self, column: pa.Array) -> list[list[dict]]:
+        """For each text its stretches of words of one language, in order, with the mean chance of that language."""
+        found: list[list[dict]] = [[] for _ in range(len(column))]
+        words = split_words(column)
+        if not self.languages or not len(words.start):
+            return found
+        chances = self.word_chances(words)
+        best, place = chances.argmax(axis=1), words.position()
+        change = np.flatnonzero((np.diff(best) != 0) | (np.diff(words.text) != 0)) + 1
+        cuts = np.concatenate([[0], change, [len(best)]])
+        sums = np.add.reduceat(chances.max(axis=1), cuts[:-1])
+        for begin, end, total in zip(cuts[:-1], cuts[1:], sums, strict=True):
+            part = {"lang": self.languages[best[begin]], "first_word": int(place[begin]), "last_word": int(place[end - 1])}
+            found[words.text[begin]].append(part | {"score": float(total / (end - begin))})
+        return found
+
 
 def fit_languages(
     labelled: DataFrame, *, limit: int = FIT_DOCUMENTS, key: str = "doc_id", text: str = "text", language: str = "lang"
@@ -195,3 +213,22 @@ def label_languages(docs: DataFrame, model: LanguageModel, *, key: str = "doc_id
 
     kind = docs.schema[key].dataType.simpleString()
     return docs.select(key, text).mapInArrow(label, f"`{key}` {kind}, lang_pred string, score double")
+
+
+def label_passages(docs: DataFrame, model: LanguageModel, *, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``key`` and ``passages`` for every row: where the text is in which language.
+
+    A passage has the ``lang`` of its words, its ``first_word`` and ``last_word``, counted from
+    0, and the mean chance of that language as ``score``.  NULL and blank texts have none.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    fields = [("lang", pa.string()), ("first_word", pa.int64()), ("last_word", pa.int64()), ("score", pa.float64())]
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, text):
+            found = pa.array(shared.value.passages(batch.column(text)), pa.list_(pa.struct(fields)))
+            yield pa.record_batch([batch.column(key), found], [key, "passages"])
+
+    kind = docs.schema[key].dataType.simpleString()
+    struct = "struct<lang:string,first_word:bigint,last_word:bigint,score:double>"
+    return docs.select(key, text).mapInArrow(label, f"`{key}` {kind}, passages array<{struct}>")

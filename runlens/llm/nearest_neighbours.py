@@ -70,7 +70,7 @@ def walk(vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, beam: int)
         open_scores = np.where(done, -np.inf, scores)
         picked = np.argsort(-open_scores, axis=1)[:, :_EXPANDED]
         if not np.isfinite(np.take_along_axis(open_scores, picked, 1)).any():
-            return found
+            return np.where(np.isfinite(scores), found, -1)
         np.put_along_axis(done, picked, True, 1)
         near = np.sort(links[np.take_along_axis(found, picked, 1)].reshape(count, -1), axis=1)
         fresh = ~seen[row, near]
@@ -188,10 +188,12 @@ def nearest_neighbours(
             flat = np.column_stack([own, np.zeros(len(own))]).astype(np.float32)
             found = walk(level, links, flat, beam)
             scores = np.einsum("md,mkd->mk", own, exact[found])
+            scores[found < 0] = -np.inf
             best = np.lexsort([node[found], -scores], axis=1)[:, : count + 1]
             query = np.repeat(asking["query"].to_numpy()[at : at + 128], best.shape[1])
-            picked = np.take_along_axis(found, best, 1).ravel()
-            parts.append((query, node[picked], np.take_along_axis(scores, best, 1).ravel()))
+            picked, reached = (np.take_along_axis(part, best, 1).ravel() for part in (found, scores))
+            held_back = picked >= 0
+            parts.append((query[held_back], node[picked[held_back]], reached[held_back]))
         return pd.DataFrame(dict(zip(("query", "node", "score"), map(np.concatenate, zip(*parts, strict=True)), strict=True)))
 
     hits = sent.groupBy("shard", "block").cogroup(spread.groupBy("shard", "block"))

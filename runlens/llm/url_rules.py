@@ -75,8 +75,9 @@ def host_and_path(url: str | None) -> tuple[str, str]:
 
 def token_counts(pages: DataFrame, tokens: Sequence[str], url: str = "url") -> dict[str, int]:
     """In how many rows' URLs each of the given tokens occurs; one number per token is returned."""
-    held = F.array_intersect(F.split(url, "[^A-Za-z0-9]+"), F.array(*map(F.lit, tokens)))
-    counts = pages.select(F.explode(held).alias("token")).groupBy("token").count().collect()
+    wanted = pages.sparkSession.createDataFrame([(token,) for token in tokens], "token string")
+    held = pages.select(F.explode(F.array_distinct(F.split(url, "[^A-Za-z0-9]+"))).alias("token"))
+    counts = held.join(F.broadcast(wanted), "token").groupBy("token").count().collect()
     return dict.fromkeys(tokens, 0) | {row["token"]: row["count"] for row in counts}
 
 

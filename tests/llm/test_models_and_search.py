@@ -49,6 +49,29 @@ def test_languages_of_held_out_and_mixed_texts(spark):
     assert {row["lang_pred"] for row in language.label_languages(docs, nothing).collect()} == {"und"}
 
 
+def test_languages_change_within_a_text(spark):
+    words = {"en": "the of and that with this".split(), "fr": "le des que pour dans une".split(), "de": "der die und nicht auf ein".split()}
+    chosen, rows = random.Random(9), []
+    for i in range(240):
+        name = list(words)[i % 3]
+        rows.append((i, " ".join(chosen.choices(words[name], k=30)) + ".", name))
+    model = language.fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    mixed, truth = [], []
+    for i in range(60):
+        parts = [(chosen.choice(list(words)), chosen.randint(4, 12)) for _ in range(5)]
+        mixed.append((i, " ".join(word for name, size in parts for word in chosen.choices(words[name], k=size)), None))
+        truth.append([name for name, size in parts for _ in range(size)])
+    table = spark.createDataFrame([*mixed, (90, None, "passages"), (91, " ", None)], "doc_id long, text string, passages string")
+    found = {row["doc_id"]: row["passages"] for row in language.label_passages(table, model).collect()}
+    right = total = 0
+    for i, own in enumerate(truth):
+        labels = [part["lang"] for part in found[i] for _ in range(part["first_word"], part["last_word"] + 1)]
+        assert len(labels) == len(own) and all(a["lang"] != b["lang"] for a, b in zip(found[i], found[i][1:]))
+        right, total = right + sum(a == b for a, b in zip(labels, own, strict=True)), total + len(own)
+    assert right >= 0.97 * total
+    assert found[90] == found[91] == []
+
+
 def test_patterns_of_personal_data():
     """The addresses and numbers are made up for the test."""
     text = "a@b.co x@y@z.example.com 1.2.3.4.5.6.7.8 300.1.1.1 4111 1111 1111 1111 4111111111111112 +1 (201) 555-0123 +12"
@@ -102,6 +125,24 @@ def test_url_rules_go_by_site_then_pattern(spark):
     ]
 
 
+def test_thousands_of_url_rules_equal_trying_all(spark):
+    chosen = random.Random(3)
+    name = lambda: "".join(chosen.choices("abc", k=chosen.randint(1, 4)))
+    rules = [url_rules.Rule(chosen.choice(["allow", "block"]), f"{name()}.{name()}/{name()}") for _ in range(1500)]
+    rules += [url_rules.Rule("block", f"*{name()}{chosen.choice('./-')}{name()}/*", wildcard=True) for _ in range(1500)]
+    rules = list({rule.pattern: rule for rule in rules}.values())
+    urls = [f"http://{name()}.{name()}.{name()}/{name()}/{name()}?{name()}" for _ in range(1500)]
+    pages = spark.createDataFrame([(i, url, "r") for i, url in enumerate([*urls, None, ""])], "page_id long, url string, rule string")
+    found = {row["page_id"]: (row["verdict"], row["rule"] or row["pattern"]) for row in url_rules.judge_urls(pages, rules).collect()}
+    expressions = [(rule, rule.expression()) for rule in sorted(rules, key=url_rules.Rule.order)]
+    for i, url in enumerate(urls):
+        site = "".join(url_rules.host_and_path(url))
+        fits = (rule for rule, expression in expressions if (expression.search(site) if rule.wildcard else expression.match(site)))
+        first = next(fits, None)
+        assert found[i] == ((first.verdict, first.pattern) if first else ("allow", None)), url
+    assert sum(pattern is not None for _, pattern in found.values()) > 300
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 140)] + [(200, 200), (None, 1)]
     rows = components.connected_components(spark.createDataFrame(edges, "x long, y long")).collect()
