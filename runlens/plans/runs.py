@@ -6,11 +6,13 @@ differences of timestamps in seconds with microsecond precision.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runlens.functions.columns import month_key, seconds_between
-from runlens.operators.intervals import regular_grid, uncovered_time
+from runlens.operators.intervals import peak_overlap_per_day, regular_grid, uncovered_time
 from runlens.operators.ordered import group_sizes_and_ranks, nearest_rank_values
 from runlens.session import use_utc
 from runlens.sources.snapshots import table
@@ -446,3 +448,36 @@ SELECT dag_id, run_id, (b - a) / 1e6 AS run_s, (b - a - SUM(gap)) / 1e6 AS busy_
        MAX(gap) / 1e6 AS longest_idle_s
 FROM gaps GROUP BY dag_id, run_id, a, b
 """
+
+
+#: When the snapshot was taken: runs still running are counted up to then.
+SNAPSHOT_TIME = dt.datetime(2024, 4, 1, tzinfo=dt.timezone.utc)
+
+
+def run_concurrency_per_dag(spark: SparkSession, folder: str, snapshot_time: dt.datetime = SNAPSHOT_TIME) -> DataFrame:
+    """The most runs of each DAG active at once on each day, against the number that the DAG allows."""
+    until = F.coalesce("end_date", F.when(F.col("state") == "running", F.lit(snapshot_time)))
+    active = _runs(spark, folder).select("dag_id", "start_date", until.alias("until")).where("until > start_date")
+    peaks = peak_overlap_per_day(active, "dag_id", "start_date", "until")
+    allowed = table(spark, folder, "dag_catalog").select("dag_id", "max_active_runs")
+    return peaks.join(allowed, "dag_id", "left").select(
+        "dag_id", "day", F.col("peak").alias("peak_runs"), "max_active_runs", (F.col("peak") >= F.col("max_active_runs")).alias("at_limit")
+    )
+
+
+RUN_CONCURRENCY_PER_DAG_SQL = """
+WITH active AS (
+  SELECT dag_id, start_date AS s,
+         COALESCE(end_date, CASE WHEN state = 'running' THEN TIMESTAMPTZ '2024-04-01 00:00:00+00' END) AS e
+  FROM dag_runs),
+days AS (
+  SELECT dag_id, s, e, UNNEST(generate_series(date_trunc('day', s), e - INTERVAL 1 MICROSECOND, INTERVAL 1 DAY)) AS day
+  FROM active WHERE e > s),
+moments AS (SELECT DISTINCT dag_id, day, GREATEST(s, day) AS moment FROM days),
+counted AS (
+  SELECT m.dag_id, m.day, m.moment, COUNT(*) AS open
+  FROM moments AS m JOIN active AS a ON a.dag_id = m.dag_id AND a.s <= m.moment AND a.e > m.moment GROUP BY 1, 2, 3)
+SELECT c.dag_id, CAST(c.day AS DATE) AS day, MAX(c.open) AS peak_runs, ANY_VALUE(d.max_active_runs) AS max_active_runs,
+       MAX(c.open) >= ANY_VALUE(d.max_active_runs) AS at_limit
+FROM counted AS c LEFT JOIN dag_catalog AS d ON d.dag_id = c.dag_id GROUP BY 1, 2
+"""

@@ -12,11 +12,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from runlens.functions.columns import seconds_between
+from runlens.functions.columns import month_key, seconds_between
 from runlens.operators.instances import INSTANCE_KEY, current_instances
 from runlens.operators.intervals import HOUR_US, hour_slices, peak_overlap, peak_overlap_per_day
 from runlens.operators.matching import next_match
-from runlens.operators.ordered import group_sizes_and_ranks, nearest_rank_values
+from runlens.operators.ordered import group_sizes_and_ranks, nearest_rank_values, rank_within_groups
 from runlens.plans.audit import is_person_action
 from runlens.session import use_utc
 from runlens.sources.snapshots import table
@@ -499,3 +499,115 @@ WHERE c.state = 'failed' AND c.end_date IS NOT NULL
 QUALIFY ROW_NUMBER() OVER (PARTITION BY c.dag_id, c.task_id, c.run_id, c.map_index ORDER BY a.dttm, a.id) = 1
 """
 )
+
+
+def _attempts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every attempt: the failed ones, and the current instance if it has not failed.  ``fail_id`` is NULL for the latter."""
+    span = ["start_date", "end_date"]
+    failed = table(spark, folder, "task_fail").select(*INSTANCE_KEY, F.lit("failed").alias("outcome"), *span, F.col("id").alias("fail_id"))
+    latest = _current(spark, folder, ["state", *span]).where("state IN ('success', 'running')")
+    latest = latest.select(*INSTANCE_KEY, F.col("state").alias("outcome"), *span, F.lit(None).cast("bigint").alias("fail_id"))
+    return failed.unionByName(latest)
+
+
+def task_attempt_history(spark: SparkSession, folder: str) -> DataFrame:
+    """All attempts of every task instance, numbered from 1.
+
+    Failed attempts come first, by their start, then the current one.
+    """
+    order = [F.col("fail_id").isNull(), F.col("start_date").asc_nulls_first(), "fail_id"]
+    numbered = rank_within_groups(_attempts(spark, folder), INSTANCE_KEY, order, "attempt")
+    return numbered.select(*INSTANCE_KEY, F.col("attempt").cast("int").alias("attempt"), "outcome", "start_date", "end_date")
+
+
+_ATTEMPTS_CTE = (
+    CURRENT_INSTANCES_CTE
+    + """,
+attempts AS (
+  SELECT dag_id, task_id, run_id, map_index, 'failed' AS outcome, start_date, end_date, id AS fail_id FROM task_fail
+  UNION ALL
+  SELECT dag_id, task_id, run_id, map_index, state, start_date, end_date, NULL FROM current
+  WHERE state IN ('success', 'running'))
+"""
+)
+
+TASK_ATTEMPT_HISTORY_SQL = (
+    "WITH "
+    + _ATTEMPTS_CTE
+    + """
+SELECT dag_id, task_id, run_id, map_index,
+       ROW_NUMBER() OVER (PARTITION BY dag_id, task_id, run_id, map_index
+                          ORDER BY fail_id IS NULL, start_date NULLS FIRST, fail_id) AS attempt,
+       outcome, start_date, end_date
+FROM attempts
+"""
+)
+
+
+def task_retry_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Per DAG task, how many failed attempts were tried again, and the seconds until the next one started."""
+    attempts = _attempts(spark, folder)
+    failed = attempts.where("outcome = 'failed'").select(
+        *INSTANCE_KEY, "end_date", (F.col("end_date") + F.expr("INTERVAL 1 MICROSECOND")).alias("after")
+    )
+    starts = attempts.select(*INSTANCE_KEY, "start_date", F.coalesce("fail_id", F.lit(0)).alias("tie"))
+    retried = next_match(failed, starts, INSTANCE_KEY, "after", "start_date", "tie")
+    delay = seconds_between(F.col("match.start_date"), F.col("end_date"))
+    return retried.groupBy("dag_id", "task_id").agg(
+        F.count("*").alias("failed_attempts"),
+        F.count("match").alias("retried"),
+        F.avg(delay).alias("mean_delay_s"),
+        F.max(delay).alias("max_delay_s"),
+    )
+
+
+TASK_RETRY_DELAY_SQL = (
+    "WITH "
+    + _ATTEMPTS_CTE
+    + """,
+delays AS (
+  SELECT f.dag_id, f.task_id,
+         (SELECT MIN(epoch_us(a.start_date)) FROM attempts AS a
+          WHERE a.dag_id = f.dag_id AND a.task_id = f.task_id AND a.run_id = f.run_id AND a.map_index = f.map_index
+            AND a.start_date > f.end_date) - epoch_us(f.end_date) AS delay
+  FROM task_fail AS f)
+SELECT dag_id, task_id, COUNT(*) AS failed_attempts, COUNT(delay) AS retried, AVG(delay) / 1e6 AS mean_delay_s,
+       MAX(delay) / 1e6 AS max_delay_s
+FROM delays GROUP BY dag_id, task_id
+"""
+)
+
+
+def worker_time_per_owner(spark: SparkSession, folder: str) -> DataFrame:
+    """Seconds of task execution per DAG owner and month, and how many of them went into failed attempts.
+
+    The time of a DAG with several owners is shared equally; that of one without goes to NULL.
+    """
+    done = _attempts(spark, folder).where("outcome != 'running' AND end_date > start_date")
+    length = F.unix_micros("end_date") - F.unix_micros("start_date")
+    used = done.groupBy("dag_id", month_key(F.col("start_date")).alias("month")).agg(
+        F.sum(length).alias("busy"), F.sum(F.when(F.col("outcome") == "failed", length).otherwise(0)).alias("failed")
+    )
+    names = F.array_distinct(F.filter(F.transform(F.split("owners", ","), lambda name: F.trim(name)), lambda name: name != ""))
+    owners = table(spark, folder, "dag_catalog").select("dag_id", names.alias("names"))
+    shared = used.join(owners, "dag_id", "left").withColumn("share", 1e6 * F.greatest(F.coalesce(F.size("names"), F.lit(1)), F.lit(1)))
+    return shared.select("month", "busy", "failed", "share", F.explode_outer("names").alias("owner")).groupBy("owner", "month").agg(
+        F.sum(F.col("busy") / F.col("share")).alias("busy_s"), F.sum(F.col("failed") / F.col("share")).alias("failed_s")
+    )
+
+
+WORKER_TIME_PER_OWNER_SQL = (
+    "WITH "
+    + _ATTEMPTS_CTE
+    + """,
+owners AS (
+  SELECT dag_id, list_distinct(list_filter(list_transform(string_split(owners, ','), lambda o: trim(o, ' ')), lambda o: o != '')) AS names
+  FROM dag_catalog),
+used AS (
+  SELECT a.outcome, year(start_date) * 100 + month(start_date) AS month, (epoch_us(end_date) - epoch_us(start_date)) / 1e6 AS s,
+         CASE WHEN len(o.names) > 0 THEN o.names ELSE [NULL] END AS names
+  FROM attempts AS a LEFT JOIN owners AS o ON o.dag_id = a.dag_id WHERE outcome <> 'running' AND end_date > start_date)
+SELECT owner, month, SUM(s / n) AS busy_s, SUM(CASE WHEN outcome = 'failed' THEN s / n ELSE 0 END) AS failed_s
+FROM (SELECT outcome, month, s, len(names) AS n, UNNEST(names) AS owner FROM used) GROUP BY owner, month
+"""
+)

@@ -12,10 +12,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from runlens.streaming.source import read_batches, write_batch
 
-#: Buckets that a state is divided into.
+#: Buckets that a state is divided into, unless its job says otherwise.
 BUCKETS = 64
 
 _LIST = "bucket int, written_by bigint"
@@ -31,24 +32,43 @@ def _buckets(spark: SparkSession, state: str, batch_id: int) -> dict[int, int]:
 
 
 def merge_batch(
-    new: DataFrame, batch_id: int, state: str, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Merge the rows of one micro-batch into the state; ``combine`` makes one row per key of old and new ones."""
+    new: DataFrame,
+    batch_id: int,
+    state: str,
+    keys: Sequence[str],
+    combine: Callable[[DataFrame], DataFrame],
+    buckets: int = BUCKETS,
+) -> DataFrame:
+    """Merge the rows of one micro-batch into the state and return all its rows.
+
+    ``combine`` makes one row per key of old and new ones.
+
+    All batches of a state must be given the same number of ``buckets``.
+    """
     spark = new.sparkSession
     held = _buckets(spark, state, batch_id - 1) if batch_id else {}
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).cast("int").alias("bucket")
-    touched = {row["bucket"] for row in new.select(bucket).distinct().collect()}
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int").alias("bucket")
+    touched = {row["bucket"] for row in new.select(bucket).distinct().collect()} if buckets > 1 else {0}
     if touched:
         old = _folders(state, {value: held[value] for value in touched if value in held})
         both = new.unionByName(spark.read.schema(new.schema).parquet(*old)) if old else new
-        rows = combine(both).select("*", bucket).repartitionByRange("bucket", *keys)
-        rows.write.mode("overwrite").partitionBy("bucket").parquet(f"{state}/rows/batch_id={batch_id}")
-    now = spark.createDataFrame([*(held | dict.fromkeys(touched, batch_id)).items()], _LIST)
-    write_batch(now.coalesce(1), batch_id, f"{state}/buckets")
+        rows, folder = combine(both), f"{state}/rows/batch_id={batch_id}"
+        if buckets > 1:
+            rows = rows.select("*", bucket).repartitionByRange("bucket", *keys)
+            rows.write.mode("overwrite").partitionBy("bucket").parquet(folder)
+        else:
+            rows.write.mode("overwrite").parquet(f"{folder}/bucket=0")
+    now = held | dict.fromkeys(touched, batch_id)
+    write_batch(spark.createDataFrame([*now.items()], _LIST).coalesce(1), batch_id, f"{state}/buckets")
+    return _read(spark, state, now, new.schema)
+
+
+def _read(spark: SparkSession, state: str, buckets: dict[int, int], schema: StructType | str) -> DataFrame:
+    folders = _folders(state, buckets)
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
 def read_state(spark: SparkSession, state: str, schema: str) -> DataFrame:
     """The rows of the state after the latest batch."""
     latest = read_batches(spark, f"{state}/buckets").agg(F.max("batch_id")).first()[0]
-    folders = _folders(state, _buckets(spark, state, latest)) if latest is not None else []
-    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+    return _read(spark, state, {} if latest is None else _buckets(spark, state, latest), schema)

@@ -56,6 +56,10 @@ CASES = {
     "unmatched_task_ids": (tasks.unmatched_task_ids, tasks.UNMATCHED_TASK_IDS_SQL),
     "pool_slot_usage": (tasks.pool_slot_usage, tasks.POOL_SLOT_USAGE_SQL),
     "failure_response_time": (tasks.failure_response_time, tasks.FAILURE_RESPONSE_TIME_SQL),
+    "run_concurrency_per_dag": (runs.run_concurrency_per_dag, runs.RUN_CONCURRENCY_PER_DAG_SQL),
+    "task_attempt_history": (tasks.task_attempt_history, tasks.TASK_ATTEMPT_HISTORY_SQL),
+    "task_retry_delay": (tasks.task_retry_delay, tasks.TASK_RETRY_DELAY_SQL),
+    "worker_time_per_owner": (tasks.worker_time_per_owner, tasks.WORKER_TIME_PER_OWNER_SQL),
     "run_idle_time": (runs.run_idle_time, runs.RUN_IDLE_TIME_SQL),
     "dag_task_edges": (structure.dag_task_edges, structure.DAG_TASK_EDGES_SQL),
     "stream_event_counts_per_minute": (
@@ -91,6 +95,10 @@ ODD_CASES = [
     "pool_slot_usage",
     "failure_response_time",
     "run_idle_time",
+    "run_concurrency_per_dag",
+    "task_attempt_history",
+    "task_retry_delay",
+    "worker_time_per_owner",
     "stream_dedup_audit_log",
     "stream_latest_task_state",
     "export_reports",
