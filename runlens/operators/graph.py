@@ -2,9 +2,7 @@
 
 A DAG's structure is one serialized definition, so its size is bounded by
 that single row.  Layering and reachability therefore run per DAG as small
-grouped pandas functions, with the DAGs spread over tasks.  Work that grows
-with run history (per-run critical paths) stays in Spark joins, one round per
-dependency layer, each round checkpointed to the shared checkpoint folder.
+grouped pandas functions, with the DAGs spread over tasks.
 """
 
 from __future__ import annotations
@@ -13,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runlens.functions.text import valid_json
-from runlens.session import shared_scratch
 
 # The part of a serialized definition the structure needs.
 DEFINITION_SCHEMA = (
@@ -65,11 +62,6 @@ def defined_edges(serialized_dag: DataFrame, tasks: DataFrame | None = None) ->
     return edges.join(ups, ["dag_id", "u"], "left_semi").join(downs, ["dag_id", "d"], "left_semi")
 
 
-def _materialize(frame: DataFrame) -> DataFrame:
-    shared_scratch(frame.sparkSession)
-    return frame.checkpoint(eager=True)
-
-
 def _structure_rows(tasks: DataFrame, edges: DataFrame) -> DataFrame:
     """One row per (DAG, task) with the task's downstream list; tasks of a DAG share a group."""
     downs = edges.groupBy("dag_id", F.col("u").alias("task_id")).agg(F.collect_set("d").alias("downstream"))

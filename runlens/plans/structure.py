@@ -279,3 +279,43 @@ FROM finished f LEFT JOIN per_instance p
   ON p.dag_id = f.dag_id AND p.task_id = f.task_id AND p.map_index = f.map_index
  AND p.execution_date = f.execution_date
 """
+
+
+def stale_serialized_dags(spark: SparkSession, folder: str) -> DataFrame:
+    """DAGs whose definition has changed since their last run began, with the tasks added and removed since then."""
+    use_utc(spark)
+    started = table(spark, folder, "dag_runs").where("start_date IS NOT NULL")
+    last = started.groupBy("dag_id").agg(F.max(F.struct("start_date", "id", "run_id")).alias("last"))
+    last = last.select("dag_id", F.col("last.run_id").alias("run_id"), F.col("last.start_date").alias("last_run_start"))
+    definitions = table(spark, folder, "serialized_dag")
+    changed = definitions.select("dag_id", "last_updated").join(last, "dag_id").where("last_updated > last_run_start")
+    defined = defined_tasks(definitions).groupBy("dag_id").agg(F.collect_set("task_id").alias("defined"))
+    ran = table(spark, folder, "task_instance").select("dag_id", "run_id", "task_id").join(changed.select("dag_id", "run_id"), ["dag_id", "run_id"])
+    ran = ran.groupBy("dag_id").agg(F.collect_set("task_id").alias("ran"))
+    both = changed.join(defined, "dag_id", "left").join(ran, "dag_id", "left")
+    defined, ran = (F.coalesce(name, F.array().cast("array<string>")) for name in ("defined", "ran"))
+    return both.select(
+        "dag_id",
+        F.col("run_id").alias("last_run_id"),
+        "last_run_start",
+        "last_updated",
+        F.array_sort(F.array_except(defined, ran)).alias("tasks_added"),
+        F.array_sort(F.array_except(ran, defined)).alias("tasks_removed"),
+    )
+
+
+STALE_SERIALIZED_DAGS_SQL = """
+WITH last AS (
+  SELECT dag_id, run_id, start_date FROM dag_runs WHERE start_date IS NOT NULL
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY dag_id ORDER BY start_date DESC, id DESC) = 1),
+changed AS (
+  SELECT s.dag_id, l.run_id, l.start_date, s.last_updated,
+         CASE WHEN json_valid(s.data) THEN COALESCE(json_extract_string(s.data, '$.dag.tasks[*].task_id'), []) ELSE [] END AS defined,
+         (SELECT COALESCE(list(DISTINCT t.task_id), []) FROM task_instance AS t
+          WHERE t.dag_id = l.dag_id AND t.run_id = l.run_id) AS ran
+  FROM serialized_dag AS s JOIN last AS l ON l.dag_id = s.dag_id AND s.last_updated > l.start_date)
+SELECT dag_id, run_id AS last_run_id, start_date AS last_run_start, last_updated,
+       list_sort(list_distinct(list_filter(defined, lambda x: NOT list_contains(ran, x)))) AS tasks_added,
+       list_sort(list_filter(ran, lambda x: NOT list_contains(defined, x))) AS tasks_removed
+FROM changed
+"""
