@@ -9,6 +9,8 @@ aggregations over all runs at once.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from runlens.operators.graph import (
     reachable_pairs,
 )
 from runlens.operators.instances import current_instances
+from runlens.operators.ordered import nearest_rank_values
 from runlens.plans.audit import LIFECYCLE_EVENTS
 from runlens.session import use_utc
 from runlens.sources.snapshots import table
@@ -138,66 +141,187 @@ def _current_instances(spark: SparkSession, folder: str, columns: list[str]) ->
     return current_instances(table(spark, folder, "task_instance"), columns)
 
 
-def critical_path_per_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Heaviest chain of dependent task durations for every finished run of an acyclic DAG.
+def _numbered_tasks(serialized: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The tasks of every acyclic DAG, numbered from 0 in dependency order, and one row for each such DAG.
 
-    Each DAG's tasks are numbered in dependency order, and each task lists the
-    numbers of its upstream tasks.  A run then becomes one row holding its
-    DAG's weights in that order, and a single ``aggregate`` over the positions
-    computes every task's heaviest chain (its weight plus the heaviest chain
-    among its upstream tasks, all numbered before it).  The work per run is
-    bounded by its DAG's size and stays in the JVM; there are no rounds.
+    A DAG's row holds ``_layers``: for each depth the tasks of that depth, each as the numbers
+    of its upstream tasks.  Tasks of one layer have consecutive numbers.
     """
-    serialized = _serialized(spark, folder)
     tasks = defined_tasks(serialized)
     edges = defined_edges(serialized, tasks)
     depth = longest_path_depth(tasks, edges)
-    acyclic = depth.groupBy("dag_id").agg(F.count_if(F.col("depth").isNull()).alias("_stuck")).filter(
-        F.col("_stuck") == 0
-    )
+    cyclic = depth.where("depth IS NULL").select("dag_id").distinct()
     order = Window.partitionBy("dag_id").orderBy("depth", "task_id")
-    numbered = depth.join(acyclic, "dag_id", "left_semi").withColumn(
-        "pos", (F.row_number().over(order) - 1).cast("int")
-    )
+    numbered = depth.join(cyclic, "dag_id", "left_anti").withColumn("pos", (F.row_number().over(order) - 1).cast("int"))
     upstream = (
         edges.join(numbered.select("dag_id", F.col("task_id").alias("u"), F.col("pos").alias("_up")), ["dag_id", "u"])
         .groupBy("dag_id", F.col("d").alias("task_id"))
         .agg(F.collect_list("_up").alias("_ups"))
     )
-    shapes = (
-        numbered.join(upstream, ["dag_id", "task_id"], "left")
-        .groupBy("dag_id")
-        .agg(
-            F.count(F.lit(1)).cast("int").alias("_n"),
-            F.sort_array(F.collect_list(F.struct("pos", F.coalesce("_ups", F.array().cast("array<int>")).alias("u")))).alias("_s"),
-        )
-        .select("dag_id", "_n", F.col("_s.u").alias("_ups"))
-    )
-    runs = (
-        table(spark, folder, "dag_runs")
-        .filter(F.col("state").isin("success", "failed"))
-        .select("dag_id", "run_id")
-    )
-    cur = _current_instances(spark, folder, ["duration"])
+    ups = F.coalesce("_ups", F.array().cast("array<int>")).alias("ups")
+    layers = numbered.join(upstream, ["dag_id", "task_id"], "left").groupBy("dag_id", "depth")
+    layers = layers.agg(F.sort_array(F.collect_list(F.struct("pos", ups))).alias("_tasks"))
+    layer = F.struct("depth", F.col("_tasks.ups").alias("tasks"))
+    shapes = layers.groupBy("dag_id").agg(F.sort_array(F.collect_list(layer)).alias("_s"))
+    return numbered.select("dag_id", "task_id", "pos"), shapes.select("dag_id", F.col("_s.tasks").alias("_layers"))
+
+
+def _by_position(value: str, kind: str) -> F.Column:
+    """Aggregate the rows of some tasks to an array of ``value``, of type ``kind``, by task number; NULL for numbers left out.
+
+    Numbers after the last row are left out too, and read as NULL.
+    """
+    rows = F.sort_array(F.collect_list(F.struct("pos", F.col(value).alias("value"))))
+    missing = F.lit(None).cast(kind)
+
+    def with_gap(row: F.Column, place: F.Column) -> F.Column:
+        before = F.when(place == 0, -1).otherwise(F.get(rows, place - 1)["pos"])
+        return F.concat(F.array_repeat(missing, row["pos"] - before - 1), F.array(row["value"]))
+
+    return F.flatten(F.transform(rows, with_gap))
+
+
+def _heaviest_chain(weight: str, kind: str) -> F.Column:
+    """The largest sum of weights along a path, over the columns of one run.
+
+    ``weight`` is SQL for the weight of task number ``n``, of type ``kind``.  Each task's heaviest
+    chain is its weight and the heaviest chain among its upstream tasks, which lie in earlier layers.
+    """
+    return F.array_max(F.expr(f"""
+        aggregate(_layers, cast(array() AS array<{kind}>), (done, layer) -> concat(done,
+          transform(transform(layer, (ups, i) -> struct(ups, size(done) + i AS n)), task ->
+            {weight.format(n="task.n")} + coalesce(array_max(transform(task.ups, up -> done[up])), 0))))
+    """))
+
+
+def critical_path_per_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Heaviest chain of dependent task durations for every finished run of an acyclic DAG.
+
+    A run becomes one row with its tasks' weights in dependency order, next to its DAG's
+    layers, and one ``aggregate`` over the layers adds them up.  The work for each run is
+    bounded by its DAG's size and stays in the JVM; there are no rounds.
+    """
+    numbered, shapes = _numbered_tasks(_serialized(spark, folder))
+    runs = table(spark, folder, "dag_runs").where("state IN ('success', 'failed')").select("dag_id", "run_id")
     weights = (
-        cur.groupBy("dag_id", "run_id", "task_id")
+        _current_instances(spark, folder, ["duration"])
+        .groupBy("dag_id", "run_id", "task_id")
         .agg(F.max(F.greatest(F.coalesce(F.col("duration"), F.lit(0.0)), F.lit(0.0))).alias("_w"))
-        .join(numbered.select("dag_id", "task_id", "pos"), ["dag_id", "task_id"])
+        .join(numbered, ["dag_id", "task_id"])
         .groupBy("dag_id", "run_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("pos", "_w"))).alias("_wmap"))
+        .agg(_by_position("_w", "double").alias("_weights"))
     )
     per_run = runs.join(shapes, "dag_id").join(weights, ["dag_id", "run_id"], "left")
-    chains = F.expr(
-        """
-        aggregate(
-          sequence(0, _n - 1),
-          cast(array() AS array<double>),
-          (acc, i) -> concat(acc, array(
-            coalesce(_wmap[i], 0D)
-            + coalesce(array_max(transform(_ups[i], j -> acc[j])), 0D))))
-        """
+    chain = _heaviest_chain("coalesce(get(_weights, {n}), 0D)", "double")
+    return per_run.select("dag_id", "run_id", chain.alias("critical_s"))
+
+
+#: More microseconds than any task takes: what counts as worked off for a task that has ended.
+_ALL_DONE = 1 << 60
+
+
+def forecast_completion(
+    runs: DataFrame, instances: DataFrame, serialized: DataFrame, moment: dt.datetime
+) -> DataFrame:
+    """How much longer each run in progress at ``moment`` should take, by its open tasks and their usual times.
+
+    A task usually takes the median time of its successful instances that had ended by then,
+    or no time without any.  What is left of a run is the heaviest path through its DAG, where
+    ended tasks weigh nothing and running ones what is left of their usual time.  Runs of DAGs
+    without tasks or with cycles are left out.
+    """
+    now = F.lit(moment)
+    numbered, shapes = _numbered_tasks(serialized)
+    open_runs = runs.where((F.col("start_date") <= now) & F.coalesce(F.col("end_date") > now, F.col("state") == "running"))
+    open_runs = open_runs.select("dag_id", "run_id", "start_date")
+
+    def micros(end: F.Column, start: F.Column) -> F.Column:
+        return F.unix_micros(end) - F.unix_micros(start)
+
+    ended = current_instances(instances, ["state", "start_date", "end_date"])
+    ended = ended.where((F.col("state") == "success") & (F.col("start_date") <= F.col("end_date")) & (F.col("end_date") <= now))
+    times = ended.select("dag_id", "task_id", micros(F.col("end_date"), F.col("start_date")).alias("_us"))
+    usual = nearest_rank_values(times, ["dag_id", "task_id"], "_us", {"_usual": (1, 2)}).drop("n")
+    usual = numbered.join(usual, ["dag_id", "task_id"]).groupBy("dag_id").agg(_by_position("_usual", "bigint").alias("_usual"))
+
+    # a task of several instances is as far as the one that has come least far
+    in_open_runs = instances.join(open_runs.select("dag_id", "run_id"), ["dag_id", "run_id"], "left_semi")
+    spent = F.when(F.col("end_date") <= now, F.lit(_ALL_DONE)).when(F.col("start_date") <= now, micros(now, F.col("start_date")))
+    progress = (
+        current_instances(in_open_runs, ["start_date", "end_date"])
+        .groupBy("dag_id", "run_id", "task_id")
+        .agg(F.min(F.coalesce(spent, F.lit(0))).alias("_spent"))
+        .join(numbered, ["dag_id", "task_id"])
+        .groupBy("dag_id", "run_id")
+        .agg(_by_position("_spent", "bigint").alias("_spent"))
+    )
+    per_run = open_runs.join(shapes, "dag_id").join(usual, "dag_id", "left").join(progress, ["dag_id", "run_id"], "left")
+    left = "greatest(coalesce(get(_usual, {n}), 0L) - coalesce(get(_spent, {n}), 0L), 0L)"
+    return per_run.select(
+        "dag_id",
+        "run_id",
+        (micros(now, F.col("start_date")) / 1e6).alias("elapsed_s"),
+        (_heaviest_chain(left, "bigint") / 1e6).alias("remaining_s"),
     )
-    return per_run.select("dag_id", "run_id", F.array_max(chains).alias("critical_s"))
+
+
+#: The moment that the forecast over a snapshot is made for: shortly after its last midnight.
+FORECAST_MOMENT = dt.datetime(2024, 3, 31, 0, 5, tzinfo=dt.timezone.utc)
+
+
+def run_completion_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Remaining time of every run that was in progress at ``FORECAST_MOMENT``."""
+    serialized = _serialized(spark, folder)
+    runs, instances = (table(spark, folder, name) for name in ("dag_runs", "task_instance"))
+    return forecast_completion(runs, instances, serialized, FORECAST_MOMENT)
+
+
+# Expected rows, as DuckDB SQL, for run_completion_forecast: every path of every open run, added up.
+RUN_COMPLETION_FORECAST_SQL = (
+    "WITH RECURSIVE "
+    + DEFINED_TASKS_CTE
+    + """,
+edges AS (
+  SELECT DISTINCT l.dag_id, l.t.task_id AS u, d.x AS d
+  FROM listed l, UNNEST(l.t.downstream_task_ids) AS d(x)
+  WHERE (l.dag_id, l.t.task_id) IN (SELECT (dag_id, task_id) FROM defined)
+    AND (l.dag_id, d.x) IN (SELECT (dag_id, task_id) FROM defined)),
+reach(dag_id, u, d) AS (
+  SELECT dag_id, u, d FROM edges
+  UNION
+  SELECT r.dag_id, r.u, e.d FROM reach r JOIN edges e ON e.dag_id = r.dag_id AND e.u = r.d),
+clock AS (SELECT TIMESTAMPTZ '2024-03-31 00:05:00+00' AS moment),
+current AS (
+  SELECT * FROM task_instance
+  QUALIFY ROW_NUMBER() OVER (
+    PARTITION BY dag_id, task_id, run_id, map_index
+    ORDER BY end_date DESC NULLS LAST, start_date DESC NULLS LAST, try_number DESC NULLS LAST, state NULLS LAST) = 1),
+usual AS (
+  SELECT dag_id, task_id, quantile_disc(epoch_us(end_date) - epoch_us(start_date), 0.5) AS us
+  FROM current, clock WHERE state = 'success' AND start_date <= end_date AND end_date <= moment GROUP BY 1, 2),
+open AS (
+  SELECT id, dag_id, run_id, start_date FROM dag_runs, clock
+  WHERE start_date <= moment AND (end_date > moment OR (end_date IS NULL AND state = 'running'))
+    AND dag_id NOT IN (SELECT dag_id FROM reach WHERE u = d)),
+remaining AS (
+  SELECT o.id, t.dag_id, t.task_id, MAX(CASE
+    WHEN i.end_date <= moment THEN 0
+    WHEN i.start_date <= moment THEN GREATEST(COALESCE(us, 0) - (epoch_us(moment) - epoch_us(i.start_date)), 0)
+    ELSE COALESCE(us, 0) END) AS us
+  FROM open o JOIN defined t ON t.dag_id = o.dag_id CROSS JOIN clock
+  LEFT JOIN usual ON usual.dag_id = t.dag_id AND usual.task_id = t.task_id
+  LEFT JOIN current i ON i.dag_id = o.dag_id AND i.run_id = o.run_id AND i.task_id = t.task_id
+  GROUP BY 1, 2, 3),
+paths(id, dag_id, task_id, us) AS (
+  SELECT id, dag_id, task_id, us FROM remaining
+  UNION
+  SELECT p.id, p.dag_id, e.d, p.us + n.us
+  FROM paths p JOIN edges e ON e.dag_id = p.dag_id AND e.u = p.task_id
+  JOIN remaining n ON n.id = p.id AND n.task_id = e.d)
+SELECT o.dag_id, o.run_id, (epoch_us(moment) - epoch_us(o.start_date)) / 1e6 AS elapsed_s, MAX(p.us) / 1e6 AS remaining_s
+FROM open o JOIN paths p ON p.id = o.id CROSS JOIN clock GROUP BY o.id, 1, 2, 3
+"""
+)
 
 
 def upstream_failure_blame(spark: SparkSession, folder: str) -> DataFrame:

@@ -62,6 +62,7 @@ CASES = {
     "worker_time_per_owner": (tasks.worker_time_per_owner, tasks.WORKER_TIME_PER_OWNER_SQL),
     "run_idle_time": (runs.run_idle_time, runs.RUN_IDLE_TIME_SQL),
     "stale_serialized_dags": (structure.stale_serialized_dags, structure.STALE_SERIALIZED_DAGS_SQL),
+    "run_completion_forecast": (structure.run_completion_forecast, structure.RUN_COMPLETION_FORECAST_SQL),
     "dag_task_edges": (structure.dag_task_edges, structure.DAG_TASK_EDGES_SQL),
     "stream_event_counts_per_minute": (
         streams.stream_event_counts_per_minute,
@@ -101,6 +102,7 @@ ODD_CASES = [
     "task_retry_delay",
     "worker_time_per_owner",
     "stale_serialized_dags",
+    "run_completion_forecast",
     "stream_dedup_audit_log",
     "stream_latest_task_state",
     "export_reports",
