@@ -25,8 +25,10 @@ import os
 from pyspark.sql import SparkSession
 
 from runlens.jobs import export, load, refresh, upsert
+from runlens.jobs.archive import archive_of
 from runlens.jobs.configured import refresh_configured
 from runlens.jobs.database import load_from_database
+from runlens.jobs.erase import erase_person, files_with_person
 from runlens.jobs.incremental import append_new_logs
 from runlens.plans import audit, loading, models, reports, runs, steps, structure, tasks
 from runlens.session import apply_cluster_settings, use_utc
@@ -35,6 +37,7 @@ from runlens.sources.snapshots import read_snapshot, source_path
 from runlens.specs import LOGS_TABLE, WAREHOUSE_DATABASE
 from runlens.streaming import jobs as streams
 from runlens.streaming.source import audit_stream, run_continuously
+from runlens.warehouse.catalog import table_exists
 
 QUERY_MODULES = (reports, loading, audit, runs, tasks, structure, models, steps, load, refresh, upsert)
 
@@ -70,6 +73,9 @@ def main(argv: list[str] | None = None) -> None:
     p_merge = sub.add_parser("merge-instances", help="merge task instances into the current-state table")
     p_merge.add_argument("--snapshot", required=True)
     p_merge.add_argument("--database", default=WAREHOUSE_DATABASE)
+    p_erase = sub.add_parser("erase-person", help="replace a person's name in the logs table and its archive")
+    p_erase.add_argument("--person", required=True)
+    p_erase.add_argument("--replacement", default="erased")
     p_query = sub.add_parser("query", help="run one query over a snapshot folder")
     p_query.add_argument("name", choices=sorted(_queries()))
     p_query.add_argument("--snapshot", required=True)
@@ -103,6 +109,13 @@ def main(argv: list[str] | None = None) -> None:
         append_new_logs(batch, LOGS_TABLE).groupBy("part_month").count().show()
     elif args.command == "merge-instances":
         upsert.upsert_task_instances(spark, args.snapshot, args.database).groupBy("state").count().show()
+    elif args.command == "erase-person":
+        for spec in (LOGS_TABLE, archive_of(LOGS_TABLE)):
+            if table_exists(spark, spec.database, spec.table):
+                erase_person(spark, args.person, args.replacement, spec).show(10_000)
+                print(f"Files of earlier versions of {spec.table} that hold the name and are to be deleted:")
+                for row in files_with_person(spark, args.person, spec).toLocalIterator():
+                    print(row["file_path"])
     elif args.command == "query":
         result = _queries()[args.name](spark, args.snapshot)
         if args.out:

@@ -1,4 +1,4 @@
-"""Archiving and merging files: stopped at every step, nothing is lost or doubled.
+"""Archiving, merging files and erasing names: stopped at every step, nothing is lost or doubled.
 
 The audit rows are made up for the tests.
 """
@@ -11,7 +11,7 @@ import uuid
 
 import pytest
 
-from runlens.jobs import archive, compact
+from runlens.jobs import archive, compact, erase
 from runlens.operators.normalize import clean_logs
 from runlens.specs import LOGS_TABLE
 from runlens.warehouse.catalog import create_database
@@ -107,3 +107,31 @@ def test_large_months_get_several_files_of_separate_ranges(spark, logs):
     counts = compact.compact_table(spark, logs, target_bytes=2000).collect()
     assert all(row["files_after"] <= row["files_before"] for row in counts)
     assert any(row["files_after"] > 1 for row in counts)
+
+
+@pytest.mark.parametrize("step", [0, 1, 2, 3])
+def test_a_stopped_erasure_is_finished_by_the_next(spark, logs, monkeypatch, step):
+    spellings = ["Zoë", " zoe\u0308 ", "ZOË", "zoe", "Zoë Q", "gone"]  # the first three are the same name; made up
+    months = [dt.datetime(2024, month, 3, tzinfo=dt.timezone.utc) for month in (1, 3)]
+    batch = [(900 + i, month, "d", "t", "running", month, owner) for month in months for i, owner in enumerate(spellings)]
+    typed_append(clean_logs(spark.createDataFrame(batch, SCHEMA)), logs)
+    name = f"{logs.database}.{logs.table}"
+    expected = sorted((*row[:6], "gone" if row[6] in spellings[:3] else row[6], row[7]) for row in held(spark, logs))
+    february = partition_location(spark, name, "part_month", 202402)
+
+    with monkeypatch.context() as patched:
+        stop_at(patched, erase, step)
+        with pytest.raises(RuntimeError, match="stopped"):
+            erase.erase_person(spark, "zoë", "gone", logs)
+    assert len(held(spark, logs)) == len(expected)
+    first = {row["part_month"]: row["erased_rows"] for row in erase.erase_person(spark, "zoë", "gone", logs).collect()}
+    assert held(spark, logs) == expected
+    assert first == {197001: 0, 202401: 3 if step < 2 else 0, 202402: 0, 202403: 3}
+    assert partition_location(spark, name, "part_month", 202402) == february
+
+    now = [partition_location(spark, name, "part_month", month) for month in first]
+    again = erase.erase_person(spark, "zoë", "gone", logs).collect()
+    assert not any(row["erased_rows"] for row in again)
+    assert now == [partition_location(spark, name, "part_month", month) for month in first]
+    outdated = {row["file_path"] for row in erase.files_with_person(spark, "zoë", logs).collect()}
+    assert outdated and not outdated & {row[0] for row in spark.table(name).select("_metadata.file_path").distinct().collect()}
