@@ -4,13 +4,17 @@ Each window of consecutive words is looked up under a prefix: the run of a few w
 it with the least hash.  Equal windows have equal prefixes at the same place, so all
 copies of a window meet in the subtree of that prefix, and prefixes that occur once need
 no tree.  A subtree holds what follows and what precedes its prefix, sorted, with the
-lengths that neighbours share; nodes as deep as a window are repeats.  A prefix that is
-too common for one task is lengthened to the whole window, which leaves only counting.
+lengths that neighbours share; nodes as deep as a window are repeats.
+
+A prefix that is too common for one task is split: its windows are looked up under prefixes
+of twice the length, and so on.  Windows that are still too many under the longest prefix
+are only counted.  As a prefix depends on nothing but the window's words, all copies of a
+window take the same way.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,95 +28,142 @@ from runlens.session import new_scratch_path
 PREFIX_WORDS = 8
 #: Places of one prefix that a task compares in memory; more common prefixes are lengthened.
 SUBTREE_PLACES = 50_000
+#: Words of 64 bits in the filter that tells common prefixes from others: 1 MB.
+FILTER_WORDS = 1 << 17
 
 _PLACE = "key bigint, doc_id bigint, mark bigint, at int, lead int, passage binary"
 
 
-def prefixes(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Where the windows' prefixes are, their hashes, and the first and last window that each serves."""
-    hashes = words.hashes()
+def prefix_lengths(window: int) -> list[int]:
+    """The lengths of prefixes that windows are looked up under, each twice the one before."""
+    lengths = [PREFIX_WORDS]
+    while 2 * lengths[-1] < window:
+        lengths.append(2 * lengths[-1])
+    return lengths
+
+
+def prefixes(words: Words, window: int, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each of the words' windows, where its prefix of ``length`` words is and the prefix's hash."""
     windows = whole_runs(words, window)
     if not len(windows):
-        none = np.zeros(0, np.int64)
-        return none, none.astype(np.uint64), none, none
-    least = runs(hashes, PREFIX_WORDS)
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    least = runs(words.hashes(), length)
     where = np.arange(len(least))
-    width, wanted = 1, window - PREFIX_WORDS + 1
+    width, wanted = 1, window - length + 1
     while width < wanted:  # the first least value among the next `width` runs, for growing widths
         step = min(width, wanted - width)
         later = least[step:] < least[:-step]
         where = np.where(later, where[step:], where[:-step])
         least = np.where(later, least[step:], least[:-step])
         width += step
-    place = where[windows]
-    new = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
-    last = np.concatenate([new[1:], [len(place)]]) - 1
-    return place[new], least[windows[new]], windows[new], windows[last]
+    return where[windows], least[windows]
+
+
+def _served(place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first and last window of each prefix, given where each window's prefix is."""
+    new = np.flatnonzero(np.diff(place, prepend=-1))
+    return new, np.append(new[1:], len(place))[: len(new)] - 1
 
 
-def _keys(window: int):
+def _per_document(batch: pa.RecordBatch, text: np.ndarray, key: np.ndarray) -> pa.RecordBatch:
+    """Count how often each text of the batch has each key."""
+    order = np.lexsort([key, text])
+    key, text = key[order], text[order]
+    new = np.ones(len(key) + 1, bool)
+    new[1:-1] = (key[1:] != key[:-1]) | (text[1:] != text[:-1])
+    first = np.flatnonzero(new)
+    ids = batch.column("doc_id").take(pa.array(text[first[:-1]]))
+    return pa.record_batch([pa.array(key[first[:-1]].view(np.int64)), ids, pa.array(np.diff(first))], ["key", "doc_id", "places"])
+
+
+def _keys(window: int, common: np.ndarray | None = None):
+    """The shortest prefixes of each document or, with a filter of the ``common`` ones, the longer prefixes below those."""
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             words = split_words(batch.column("text"))
-            place, key, _, _ = prefixes(words, window)
-            text = words.text[place]
-            order = np.lexsort([key, text])
-            key, text = key[order], text[order]
-            new = np.ones(len(key) + 1, bool)
-            new[1:-1] = (key[1:] != key[:-1]) | (text[1:] != text[:-1])
-            first = np.flatnonzero(new)
-            yield pa.record_batch(
-                [
-                    pa.array(key[first[:-1]].view(np.int64)),
-                    batch.column("doc_id").take(pa.array(text[first[:-1]])),
-                    pa.array(np.diff(first)),
-                ],
-                ["key", "doc_id", "places"],
-            )
+            place, key = prefixes(words, window, PREFIX_WORDS)
+            if common is None:
+                first, _ = _served(place)
+                yield _per_document(batch, words.text[place[first]], key[first])
+                continue
+            bits = common[key & np.uint64(FILTER_WORDS - 1)] >> (key // np.uint64(FILTER_WORDS) & np.uint64(63))
+            below = np.flatnonzero(bits & np.uint64(1))
+            for length in prefix_lengths(window)[1:] if len(below) else ():
+                place, key = (part[below] for part in prefixes(words, window, length))
+                first, _ = _served(place)
+                yield _per_document(batch, words.text[place[first]], key[first])
 
     return find
 
 
-def _places(window: int, common: bool):
-    """Passages around prefixes that occur again, or single windows where the prefix is common."""
+def _key_filter(keys: DataFrame) -> np.ndarray:
+    """Bits that are set for each of the keys, and for few others; of the same size for any number of keys."""
+    word = F.pmod(F.col("key"), F.lit(FILTER_WORDS))
+    bit = F.shiftrightunsigned("key", FILTER_WORDS.bit_length() - 1).bitwiseAND(F.lit(63)).cast("int")
+    single = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    found = np.zeros(FILTER_WORDS, np.int64)
+    for word, bits in keys.groupBy(word.alias("word")).agg(F.bit_or(single)).toLocalIterator():
+        found[word] = bits
+    return found.view(np.uint64)
 
-    column = "common" if common else "repeated"
+
+def _listing(column: pa.Array) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A test whether keys are in the lists of their texts."""
+    counts = np.where(column.is_valid().to_numpy(False), np.diff(column.offsets.to_numpy()), 0)
+    # a key counts only in the texts that list it, so both are hashed together
+    listed = mix(column.flatten().to_numpy().view(np.uint64) + np.repeat(_salt(len(counts)), counts))
+    return lambda key, text: np.isin(mix(key + _salt(len(counts))[text]), listed)
+
+
+def _places(window: int, common: bool):
+    """Passages around prefixes that occur again, or the single windows whose prefixes are all too ``common``."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        column = "common" if common else "repeated"
         listing = (batch.filter(pc.greater(pc.list_value_length(batch.column(column)), 0)) for batch in batches)
         for batch in slices(listing, "text"):
             words = split_words(batch.column("text"))
-            place, key, first, last = prefixes(words, window)
-            wanted = batch.column(column)
-            counts = np.diff(wanted.offsets.to_numpy())
-            counts = np.where(wanted.is_valid().to_numpy(False), counts, 0)
-            # a key counts only in the texts that list it, so both are hashed together
-            listed = mix(wanted.flatten().to_numpy().view(np.uint64) + np.repeat(_salt(len(counts)), counts))
-            hit = np.isin(mix(key + _salt(len(counts))[words.text[place]]), listed)
-            place, key, first, last = place[hit], key[hit], first[hit], last[hit]
+            is_repeated, is_common = _listing(batch.column("repeated")), _listing(batch.column("common"))
+            windows = whole_runs(words, window)
+            live = np.arange(len(windows))  # windows whose shorter prefixes are too common
+            for length in prefix_lengths(window):
+                if not len(live):
+                    break
+                place, key = (part[live] for part in prefixes(words, window, length))
+                text = words.text[place]
+                if not common:
+                    hit = is_repeated(key, text)
+                    first, last = _served(place[hit])
+                    yield _rows(batch, words, key[hit][first], place[hit][first], windows[live[hit][first]], windows[live[hit][last]] + window)
+                live = live[is_common(key, text)]
             if common:
-                each = last - first + 1
-                first = np.repeat(first - np.cumsum(each) + each, each) + np.arange(each.sum())
-                key, place, last = runs(words.hashes(), window)[first], first, first
-            text = words.text[first]
-            start, end = words.start[first], words.end[last + window - 1]
-            data = words.data.tobytes()
-            passages = [b"" if common else data[a:b] for a, b in zip(start, end, strict=True)]
-            yield pa.record_batch(
-                [
-                    pa.array(key.view(np.int64)),
-                    batch.column("doc_id").take(pa.array(text)),
-                    batch.column("mark").take(pa.array(text)),
-                    pa.array((place - words.first[text]).astype(np.int32)),
-                    pa.array((place - first).astype(np.int32)),
-                    pa.array(passages, pa.binary()),
-                ],
-                ["key", "doc_id", "mark", "at", "lead", "passage"],
-            )
+                first = windows[live]
+                yield _rows(batch, words, runs(words.hashes(), window)[first], first, first, None)
 
     return find
 
 
+def _rows(
+    batch: pa.RecordBatch, words: Words, key: np.ndarray, place: np.ndarray, first: np.ndarray, end: np.ndarray | None
+) -> pa.RecordBatch:
+    """Rows for the places of keys, with the passages from word ``first`` to before ``end``, or without passages."""
+    text, data = words.text[first], words.data.tobytes()
+    spans = [] if end is None else zip(words.start[first].tolist(), words.end[end - 1].tolist(), strict=True)
+    passages = pa.nulls(len(first), pa.binary()) if end is None else pa.array([data[a:b] for a, b in spans], pa.binary())
+    return pa.record_batch(
+        [
+            pa.array(key.view(np.int64)),
+            batch.column("doc_id").take(pa.array(text)),
+            batch.column("mark").take(pa.array(text)),
+            pa.array((place - words.first[text]).astype(np.int32)),
+            pa.array((place - first).astype(np.int32)),
+            passages,
+        ],
+        ["key", "doc_id", "mark", "at", "lead", "passage"],
+    )
+
+
 def _salt(count: int) -> np.ndarray:
     return mix(np.arange(1, count + 1, dtype=np.uint64))
 
@@ -235,9 +286,17 @@ def remove_repeats(docs: DataFrame, *, window: int = 35, subtree_places: int = S
     texts = docs.select(
         F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text"), F.xxhash64("text").alias("mark")
     )
-    keys = _written(texts.mapInArrow(_keys(window), "key bigint, doc_id bigint, places bigint"), "prefixes")
-    again = keys.groupBy("key").agg(F.sum("places").alias("n")).where("n > 1")
+    counts = "key bigint, doc_id bigint, places bigint"
+    keys = _written(texts.mapInArrow(_keys(window), counts), "prefixes")
     rare = F.col("n") <= subtree_places
+
+    def repeated(keys: DataFrame) -> DataFrame:
+        return keys.groupBy("key").agg(F.sum("places").alias("n")).where("n > 1")
+
+    common = _key_filter(repeated(keys).where(~rare))
+    if common.any():
+        keys = keys.unionByName(_written(texts.mapInArrow(_keys(window, common), counts), "longer-prefixes"))
+    again = repeated(keys)
     wanted = keys.join(again, "key").groupBy("doc_id").agg(
         F.collect_set(F.when(rare, F.col("key"))).alias("repeated"),
         F.collect_set(F.when(~rare, F.col("key"))).alias("common"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 import time
 import zlib
@@ -37,6 +38,16 @@ def test_repeated_passages_equal_brute_force(make_docs, odd_texts, subtree_place
     assert all(row["n_words"] - row["n_removed"] == len(WORD.findall(row["kept"])) for row in rows)
 
 
+@pytest.mark.parametrize("subtree_places", [1, 2, 4, 9, 30])
+def test_common_prefixes_are_lengthened_in_steps(make_docs, subtree_places):
+    chosen = random.Random(subtree_places)
+    # passages of 9, 18 and 40 words, put together in many ways, so that few prefixes are rare at first
+    parts = [prose(seed, size) for size in (9, 18, 40) for seed in range(size, size + 3)]
+    texts = [" ".join(chosen.choices(parts, k=chosen.randint(1, 9))) for _ in range(40)]
+    rows = repeated_passages.remove_repeats(make_docs(*texts), window=35, subtree_places=subtree_places).collect()
+    assert [row["kept"] for row in sorted(rows)] == without_repeats(texts, 35)
+
+
 def shingles(text):
     words = WORD.findall(re.sub("[A-Z]+", lambda match: match[0].lower(), text or ""))
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
