@@ -26,6 +26,7 @@ from runlens.session import new_scratch_path, run_suffix, use_utc
 from runlens.specs import LOGS_TABLE, MAX_UINT32, ORCHESTRATION_LOGS
 from runlens.streaming.state import merge_batch, read_state
 from runlens.streaming.source import audit_stream, read_batches, run_until_caught_up, write_batch
+from runlens.streaming.sums import add_counts, read_counts
 from runlens.warehouse.catalog import create_database, quote
 
 _HALF_HOUR_US = 30 * 60 * 1_000_000
@@ -68,11 +69,11 @@ def first_copies(batch: DataFrame, batch_id: int, written: str) -> DataFrame:
 
 def write_event_counts(batch: DataFrame, batch_id: int, state: str) -> None:
     minutes = batch.where("dttm IS NOT NULL").groupBy(F.date_trunc("minute", "dttm").alias("window_start"), "event")
-    write_batch(minutes.agg(F.count("*").alias("row_count")), batch_id, f"{state}/counts")
+    add_counts(minutes.agg(F.count("*").alias("row_count")), batch_id, f"{state}/counts")
 
 
 def read_event_counts(spark: SparkSession, state: str) -> DataFrame:
-    counts = read_batches(spark, f"{state}/counts").groupBy("window_start", "event").agg(F.sum("row_count").alias("row_count"))
+    counts = read_counts(spark, f"{state}/counts", "window_start timestamp, event string, row_count bigint")
     window_end = F.col("window_start") + F.expr("INTERVAL 1 MINUTE")
     return counts.select("window_start", window_end.alias("window_end"), "event", "row_count")
 
@@ -88,15 +89,15 @@ def stream_event_counts_per_minute(spark: SparkSession, folder: str, state: str
 def write_quarter_hour_activity(batch: DataFrame, batch_id: int, state: str) -> None:
     rows = batch.where("dttm IS NOT NULL AND dag_id IS NOT NULL")
     quarters = rows.groupBy("dag_id", F.window("dttm", "15 minutes").start.alias("quarter"))
-    write_batch(quarters.agg(F.count("*").alias("row_count")), batch_id, f"{state}/quarters")
+    add_counts(quarters.agg(F.count("*").alias("row_count")), batch_id, f"{state}/quarters")
 
 
 def read_sliding_activity(spark: SparkSession, state: str) -> DataFrame:
     """Add up quarter hours; each lies in the four hours that start in it or up to 45 minutes earlier."""
     starts = F.expr("sequence(quarter - INTERVAL 45 MINUTES, quarter, INTERVAL 15 MINUTES)")
-    quarters = read_batches(spark, f"{state}/quarters").groupBy("dag_id", "quarter").agg(F.sum("row_count").alias("n"))
-    hours = quarters.select("dag_id", F.explode(starts).alias("window_start"), "n")
-    return hours.groupBy("dag_id", "window_start").agg(F.sum("n").alias("row_count"))
+    quarters = read_counts(spark, f"{state}/quarters", "dag_id string, quarter timestamp, row_count bigint")
+    hours = quarters.select("dag_id", F.explode(starts).alias("window_start"), "row_count")
+    return hours.groupBy("dag_id", "window_start").agg(F.sum("row_count").alias("row_count"))
 
 
 def stream_sliding_dag_activity(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:

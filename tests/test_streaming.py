@@ -14,7 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from runlens.plans.audit import owner_sessions
-from runlens.streaming import jobs
+from runlens.streaming import jobs, sums
 from runlens.streaming.source import AUDIT_LOG_STREAM_SCHEMA, audit_stream, read_batches, run_until_caught_up
 from runlens.warehouse.catalog import create_database
 
@@ -96,6 +96,25 @@ def test_any_file_order_and_a_restart_give_the_batch_answer(spark, folders, tmp_
     assert rows_of(read(spark, state)) == rows_of(getattr(jobs, f"stream_{name}")(spark, at_once))
 
 
+@pytest.mark.parametrize("name", ["event_counts_per_minute", "sliding_dag_activity"])
+def test_counts_are_merged_and_read_from_the_latest_generation(spark, folders, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(sums, "GENERATION_BATCHES", 2)
+    write, read = jobs.BATCH_JOBS[name]
+    source, state = folders
+    parts = [FIRST, SECOND, THIRD, FIRST, SECOND]
+    for index, rows in enumerate(parts):
+        add_file(source, index, rows, modified=1_700_000_000 + 100 * index)
+    run_by_file(spark, source, write, state)
+    at_once = str(tmp_path / "at-once")
+    add_file(at_once, 0, sum(parts, []))
+    wanted = rows_of(getattr(jobs, f"stream_{name}")(spark, at_once))
+    assert rows_of(read(spark, state)) == wanted
+    assert all("generation=2" in file for file in read(spark, state).inputFiles())
+    # the last batch, which merged the others before it, is tried again
+    write(spark.read.schema(AUDIT_LOG_STREAM_SCHEMA).parquet(f"{source}/audit_log.parquet/part-00004.parquet"), 4, state)
+    assert rows_of(read(spark, state)) == wanted
+
+
 def test_event_counts_of_old_rows(spark, folders):
     source, state = folders
     add_file(source, 0, FIRST)
