@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from runlens.functions.columns import month_key, seconds_between
 from runlens.operators.intervals import peak_overlap_per_day, regular_grid, uncovered_time
-from runlens.operators.ordered import group_sizes_and_ranks, nearest_rank_values
+from runlens.operators.ordered import group_sizes_and_ranks, nearest_rank_values, with_extreme_before
 from runlens.session import use_utc
 from runlens.sources.snapshots import table
 
@@ -176,33 +176,23 @@ QUALIFY ROW_NUMBER() OVER (PARTITION BY dag_id ORDER BY len DESC, st) = 1
 def time_to_recover(spark: SparkSession, folder: str) -> DataFrame:
     """For every failed run, the next successful run of the DAG and the time to it.
 
-    An as-of lookup done in two levels so that no window holds a DAG's whole
-    history: first within each (DAG, month) in execution order; failed runs
-    without a later success in their month then take the first success of
-    the nearest later month, found on a table of one row per DAG and month.
+    Runs are sorted from late to early, so a failed run takes the earliest success among the rows
+    before it.  The sorted rows are spread over tasks by range, so one DAG with most of the runs
+    is not one task.  At equal logical dates failed runs come first, since a success of the same
+    date is not a later one.
     """
-    runs = _runs(spark, folder).filter(F.col("state").isin(*FINISHED))
-    runs = runs.withColumn("_month", F.date_trunc("month", "execution_date"))
     ok = F.col("state") == "success"
-    success = F.when(ok, F.struct("run_id", "end_date"))
-    following = Window.partitionBy("dag_id", "_month").orderBy("execution_date").rowsBetween(
-        1, Window.unboundedFollowing
-    )
-    within = runs.withColumn("_next", F.first(success, ignorenulls=True).over(following))
-    month_firsts = runs.filter(ok).groupBy("dag_id", "_month").agg(
-        F.min_by(F.struct("run_id", "end_date"), F.col("execution_date")).alias("_first")
+    success = F.when(ok & F.col("execution_date").isNotNull(), F.struct("execution_date", "run_id", "end_date"))
+    runs = _runs(spark, folder).filter(F.col("state").isin(*FINISHED)).select(
+        "dag_id", "run_id", "execution_date", "end_date", ok.alias("_ok"), success.alias("_success")
     )
-    failed_months = runs.filter(~ok).select("dag_id", "_month").distinct()
-    months = failed_months.join(month_firsts, ["dag_id", "_month"], "full_outer")
-    later = Window.partitionBy("dag_id").orderBy("_month").rowsBetween(1, Window.unboundedFollowing)
-    carried = months.select("dag_id", "_month", F.first("_first", ignorenulls=True).over(later).alias("_carried"))
-    failed = within.filter(~ok).join(carried, ["dag_id", "_month"], "left")
-    recovery = F.coalesce(F.col("_next"), F.col("_carried"))
+    order = [F.col("execution_date").desc_nulls_first(), "_ok"]
+    failed = with_extreme_before(runs, ["dag_id"], order, "_success", "_recovery", least=True).filter(~F.col("_ok"))
     return failed.select(
         "dag_id",
         "run_id",
-        recovery["run_id"].alias("recovered_by_run_id"),
-        seconds_between(recovery["end_date"], F.col("end_date")).alias("recovery_s"),
+        F.col("_recovery.run_id").alias("recovered_by_run_id"),
+        seconds_between(F.col("_recovery.end_date"), F.col("end_date")).alias("recovery_s"),
     )
 
 

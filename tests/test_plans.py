@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import dataclasses
+import datetime as dt
 import uuid
 
 from pyspark.sql import functions as F
 
 from tests.comparison import scale_dir
 from runlens.jobs.load import load_table
-from runlens.plans import audit, reports
+from runlens.plans import audit, reports, runs
 from runlens.specs import LOGS_TABLE
 from runlens.warehouse.catalog import create_database
 
@@ -59,3 +60,21 @@ def test_month_filter_prunes_partitions(spark):
     assert "PartitionFilters: [isnotnull(part_month" in scan and "202402" in scan
     files = one_month.inputFiles()
     assert files and all("part_month=202402" in f for f in files)
+
+
+def test_recovery_looks_up_later_runs_without_rescanning_them(spark, tmp_path):
+    """A window that reaches ahead to the end is worked out anew for each row, so its time grows with the square."""
+    start = dt.datetime(2024, 1, 30)
+    made_up = [("failed", 0), ("success", 0), ("failed", 1), ("failed", 5), ("success", 5), ("success", 6), ("failed", 7)]
+    rows = [("d", f"r{i}", state, start + dt.timedelta(days=day), start + dt.timedelta(days=day, seconds=i)) for i, (state, day) in enumerate(made_up)]
+    runs_schema = "dag_id string, run_id string, state string, execution_date timestamp, end_date timestamp"
+    spark.createDataFrame(rows, runs_schema).write.parquet(f"{tmp_path}/dag_runs.parquet")
+    found = runs.time_to_recover(spark, str(tmp_path))
+    assert "unboundedfollowing" not in executed(found).lower()
+    day = 86400.0
+    assert {row["run_id"]: (row["recovered_by_run_id"], row["recovery_s"]) for row in found.collect()} == {
+        "r0": ("r4", 5 * day + 4),  # the success of the same logical date is not a later one
+        "r2": ("r4", 4 * day + 2),
+        "r3": ("r5", day + 2),
+        "r6": (None, None),
+    }
