@@ -4,11 +4,14 @@ Both models predict, at the moment a task instance is queued, something about
 how it will end: the probability that it fails, and its run time if it
 succeeds.  Features are limited to what is known at that moment: the task's
 identity and configuration, the calendar of its queue time, and outcomes of
-runs with an earlier logical date.  History features are built per
-(DAG, task, logical date) first and accumulated over earlier dates with a
-window on those daily rows, so an instance never sees its own run or later
+runs with an earlier logical date.  A task's history is accumulated over its
+instances in date order, that of a DAG or an operator over its daily totals,
+always up to the date before, so an instance never sees its own run or later
 ones.  Instances of runs before :data:`TRAIN_BEFORE` train the model; the
 rest are scored.
+
+Instances with their task's history are stored as Parquet in the scratch folder,
+since the other histories, training and scoring all read them.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runlens.operators.instances import current_instances
-from runlens.session import shared_scratch, use_utc
+from runlens.session import new_scratch_path, shared_scratch, use_utc
 from runlens.sources.snapshots import table
 
 TRAIN_BEFORE = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
@@ -32,11 +35,19 @@ CATEGORIES = ("operator", "pool", "queue")
 KEY = ["dag_id", "task_id", "run_id", "map_index"]
 
 
+def _stored(frame: DataFrame, label: str) -> DataFrame:
+    """``frame`` written to the scratch folder and read back, so that it is computed once."""
+    path = new_scratch_path(frame.sparkSession, label)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def _instances_with_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Current instances of runs listed in ``dag_runs``, with the run's logical date."""
     use_utc(spark)
     columns = ["state", "duration", "operator", "pool", "queue", "priority_weight", "max_tries", "queued_dttm"]
-    cur = current_instances(table(spark, folder, "task_instance"), columns)
+    # Dealt out by run, instances are reduced and joined with their runs in one shuffle.
+    cur = current_instances(table(spark, folder, "task_instance").repartition("dag_id", "run_id"), columns)
     runs = table(spark, folder, "dag_runs").select("dag_id", "run_id", "execution_date")
     return cur.join(runs, ["dag_id", "run_id"])
 
@@ -51,6 +62,16 @@ def _earlier_totals(daily: DataFrame, keys: list[str], sums: list[str], prefix:
     )
 
 
+def _with_task_history(rows: DataFrame, sums: list[str], prefix: str) -> DataFrame:
+    """Add to each row the totals of ``sums`` over its task's rows of strictly earlier dates."""
+    earlier = (
+        Window.partitionBy("dag_id", "task_id")
+        .orderBy(F.unix_micros("execution_date"))
+        .rangeBetween(Window.unboundedPreceding, -1)
+    )
+    return rows.select("*", *[F.coalesce(F.sum(c).over(earlier), F.lit(0.0)).alias(f"{prefix}{c}") for c in sums])
+
+
 def _calendar(frame: DataFrame) -> DataFrame:
     return frame.withColumn("queued_hour", F.coalesce(F.hour("queued_dttm"), F.lit(-1)).cast("double")).withColumn(
         "queued_weekday", F.coalesce(F.dayofweek("queued_dttm"), F.lit(0)).cast("double")
@@ -58,14 +79,12 @@ def _calendar(frame: DataFrame) -> DataFrame:
 
 
 def _categorical_stages(columns=CATEGORIES):
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_index", handleInvalid="keep", stringOrderType="alphabetAsc")
-        for c in columns
-    ]
-    encoder = OneHotEncoder(
-        inputCols=[f"{c}_index" for c in columns], outputCols=[f"{c}_vector" for c in columns], handleInvalid="keep"
+    indexes, vectors = [f"{c}_index" for c in columns], [f"{c}_vector" for c in columns]
+    indexer = StringIndexer(
+        inputCols=list(columns), outputCols=indexes, handleInvalid="keep", stringOrderType="alphabetAsc"
     )
-    return indexers + [encoder], [f"{c}_vector" for c in columns]
+    # The last index stands for values that training has not seen; it gets no column, which would be constant there.
+    return [indexer, OneHotEncoder(inputCols=indexes, outputCols=vectors, dropLast=True)], vectors
 
 
 def _fill_categories(frame: DataFrame) -> DataFrame:
@@ -78,13 +97,7 @@ def _fill_categories(frame: DataFrame) -> DataFrame:
 def failure_features(spark: SparkSession, folder: str) -> DataFrame:
     """Labelled finished instances with their queue-time features."""
     rows = _instances_with_runs(spark, folder).filter(F.col("state").isin("success", "failed"))
-    rows = rows.withColumn("label", (F.col("state") == "failed").cast("double"))
-    per_task_day = rows.groupBy("dag_id", "task_id", "execution_date").agg(
-        F.count(F.lit(1)).cast("double").alias("finished"), F.sum("label").alias("failed")
-    )
-    per_dag_day = per_task_day.groupBy("dag_id", "execution_date").agg(
-        F.sum("finished").alias("finished"), F.sum("failed").alias("failed")
-    )
+    rows = rows.withColumns({"label": (F.col("state") == "failed").cast("double"), "finished": F.lit(1.0)})
     runs = table(spark, folder, "dag_runs").select("dag_id", "run_id", "execution_date")
     attempts = (
         table(spark, folder, "task_fail")
@@ -92,13 +105,16 @@ def failure_features(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("dag_id", "task_id", "execution_date")
         .agg(F.count(F.lit(1)).cast("double").alias("failed_attempts"))
     )
-    task_days = per_task_day.join(attempts, ["dag_id", "task_id", "execution_date"], "full_outer").fillna(0.0)
-    task_history = _earlier_totals(task_days, ["dag_id", "task_id"], ["finished", "failed", "failed_attempts"], "task_")
+    # Failed attempts count from their date on, whether or not an instance finished on it.
+    events = rows.withColumn("failed", F.col("label")).unionByName(attempts, allowMissingColumns=True)
+    known = _with_task_history(events, ["finished", "failed", "failed_attempts"], "task_")
+    instances = _stored(known.filter(F.col("label").isNotNull()), "finished-instances")
+    per_dag_day = instances.groupBy("dag_id", "execution_date").agg(
+        F.sum("finished").alias("finished"), F.sum("failed").alias("failed")
+    )
     dag_history = _earlier_totals(per_dag_day, ["dag_id"], ["finished", "failed"], "dag_")
-    features = (
-        rows.join(task_history, ["dag_id", "task_id", "execution_date"], "left")
-        .join(dag_history, ["dag_id", "execution_date"], "left")
-        .fillna(0.0, subset=["task_finished", "task_failed", "task_failed_attempts", "dag_finished", "dag_failed"])
+    features = instances.join(dag_history, ["dag_id", "execution_date"], "left").fillna(
+        0.0, subset=["dag_finished", "dag_failed"]
     )
 
     def smoothed(fails: str, total: str):
@@ -123,9 +139,7 @@ def failure_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def task_failure_model(spark: SparkSession, folder: str) -> DataFrame:
     """Probability that each instance of the latest month ends failed, from a logistic model."""
-    shared_scratch(spark)
-    # Training passes over the features several times; they are computed once.
-    data = failure_features(spark, folder).checkpoint(eager=True)
+    data = _stored(failure_features(spark, folder), "failure-features")
     stages, vectors = _categorical_stages()
     numeric = [
         "task_fail_rate", "dag_fail_rate", "task_attempt_fail_rate", "task_history",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
@@ -47,3 +49,35 @@ def test_history_features_use_only_earlier_runs(spark, folder):
     first_dates = features.groupBy("dag_id", "task_id").agg(F.min("execution_date").alias("first"))
     earliest = features.join(first_dates, ["dag_id", "task_id"]).filter(F.col("execution_date") == F.col("first"))
     assert earliest.filter(F.col("task_history") != 0).count() == 0
+
+
+@pytest.fixture(scope="module")
+def small_folder(spark, tmp_path_factory):
+    """One task: two runs of one date, a failed attempt on the next, and a later run."""
+    folder = str(tmp_path_factory.mktemp("snapshot"))
+    day = {"r1": 1, "r2": 1, "r3": 2, "r4": 3}
+    at = {run: dt.datetime(2024, 1, d, tzinfo=dt.timezone.utc) for run, d in day.items()}
+    instances = [
+        ("d", "t", run, -1, at[run], at[run], 1, 1, state, seconds, "op", "p", 1, "q", 1, at[run])
+        for run, state, seconds in (("r1", "success", 10.0), ("r2", "failed", 5.0), ("r4", "success", 20.0))
+    ]
+    spark.createDataFrame(
+        instances,
+        "dag_id string, task_id string, run_id string, map_index int, start_date timestamp, end_date timestamp, "
+        "try_number int, max_tries int, state string, duration double, operator string, pool string, pool_slots int, "
+        "queue string, priority_weight int, queued_dttm timestamp",
+    ).write.parquet(f"{folder}/task_instance.parquet")
+    runs = spark.createDataFrame(
+        [("d", run, date) for run, date in at.items()], "dag_id string, run_id string, execution_date timestamp"
+    )
+    runs.write.parquet(f"{folder}/dag_runs.parquet")
+    fails = spark.createDataFrame([("d", "t", "r3")], "dag_id string, task_id string, run_id string")
+    fails.write.parquet(f"{folder}/task_fail.parquet")
+    return folder
+
+
+def test_failure_features_reduce_instances_once(spark, small_folder):
+    features = models.failure_features(spark, small_folder)
+    assert not [f for f in features.inputFiles() if "task_instance.parquet" in f]
+    rates = {r.run_id: (r.task_fail_rate, r.task_attempt_fail_rate, r.dag_fail_rate) for r in features.collect()}
+    assert rates == {run: pytest.approx((rate,) * 3) for run, rate in (("r1", 0.01), ("r2", 0.01), ("r4", 0.15))}
