@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runlens.operators.instances import current_instances
-from runlens.session import new_scratch_path, shared_scratch, use_utc
+from runlens.session import new_scratch_path, use_utc
 from runlens.sources.snapshots import table
 
 TRAIN_BEFORE = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
@@ -159,21 +160,17 @@ def task_failure_model(spark: SparkSession, folder: str) -> DataFrame:
 def duration_features(spark: SparkSession, folder: str) -> DataFrame:
     """Successful instances with positive run time, their queue-time features and log target."""
     rows = _instances_with_runs(spark, folder).filter((F.col("state") == "success") & (F.col("duration") > 0))
-    rows = rows.withColumn("log_duration", F.log("duration"))
-    per_task_day = rows.groupBy("dag_id", "task_id", "execution_date").agg(
-        F.count(F.lit(1)).cast("double").alias("n"),
-        F.sum("log_duration").alias("log_sum"),
-        F.sum(F.col("log_duration") * F.col("log_duration")).alias("log_sq"),
+    log_duration = F.log("duration")
+    rows = _fill_categories(rows).withColumns(
+        {"n": F.lit(1.0), "log_sum": log_duration, "log_sq": log_duration * log_duration}
     )
-    history = _earlier_totals(per_task_day, ["dag_id", "task_id"], ["n", "log_sum", "log_sq"], "prior_")
-    per_op_day = rows.groupBy("operator", "execution_date").agg(
-        F.count(F.lit(1)).cast("double").alias("n"), F.sum("log_duration").alias("log_sum")
+    instances = _stored(_with_task_history(rows, ["n", "log_sum", "log_sq"], "prior_"), "successful-instances")
+    per_op_day = instances.groupBy("operator", "execution_date").agg(
+        F.sum("n").alias("n"), F.sum("log_sum").alias("log_sum")
     )
-    op_history = _earlier_totals(per_op_day.fillna({"operator": "(none)"}), ["operator"], ["n", "log_sum"], "op_")
-    joined = _fill_categories(rows).join(history, ["dag_id", "task_id", "execution_date"], "left").join(
-        op_history, ["operator", "execution_date"], "left"
-    )
-    prior_n = F.coalesce(F.col("prior_n"), F.lit(0.0))
+    op_history = _earlier_totals(per_op_day, ["operator"], ["n", "log_sum"], "op_")
+    joined = instances.join(op_history, ["operator", "execution_date"], "left")
+    prior_n = F.col("prior_n")
     op_mean = F.when(F.col("op_n") > 0, F.col("op_log_sum") / F.col("op_n"))
     task_mean = F.when(prior_n > 0, F.col("prior_log_sum") / prior_n)
     task_var = F.when(prior_n > 1, F.col("prior_log_sq") / prior_n - task_mean * task_mean)
@@ -181,7 +178,7 @@ def duration_features(spark: SparkSession, folder: str) -> DataFrame:
         *KEY,
         "execution_date",
         "duration",
-        "log_duration",
+        F.col("log_sum").alias("log_duration"),
         *CATEGORIES,
         F.coalesce(task_mean, op_mean, F.lit(0.0)).alias("task_mean_log"),
         F.coalesce(op_mean, F.lit(0.0)).alias("operator_mean_log"),
@@ -195,8 +192,7 @@ def duration_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def task_duration_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted run time of each successful instance of the latest month (gradient-boosted trees)."""
-    shared_scratch(spark)
-    data = duration_features(spark, folder).checkpoint(eager=True)
+    data = _stored(duration_features(spark, folder), "duration-features")
     stages, vectors = _categorical_stages()
     numeric = [
         "task_mean_log", "operator_mean_log", "task_var_log", "task_history",
@@ -205,6 +201,13 @@ def task_duration_forecast(spark: SparkSession, folder: str) -> DataFrame:
     assembler = VectorAssembler(inputCols=numeric + vectors, outputCol="features")
     model = GBTRegressor(labelCol="log_duration", maxIter=60, maxDepth=5, stepSize=0.1, seed=7)
     train_before = F.lit(TRAIN_BEFORE)
-    fitted = Pipeline(stages=[*stages, assembler, model]).fit(data.filter(F.col("execution_date") < train_before))
-    scored = fitted.transform(data.filter(F.col("execution_date") >= train_before))
+    train = data.filter(F.col("execution_date") < train_before)
+    prepare = Pipeline(stages=[*stages, assembler]).fit(train)
+    # Some three hundred passes follow one another, so every core gets an equal share of the rows.
+    shares = 2 * spark.sparkContext.defaultParallelism
+    points = prepare.transform(train).select("features", "log_duration").repartition(shares)
+    points = points.persist(StorageLevel.DISK_ONLY)
+    fitted = model.fit(points)
+    points.unpersist()
+    scored = fitted.transform(prepare.transform(data.filter(F.col("execution_date") >= train_before)))
     return scored.select(*KEY, F.exp("prediction").alias("predicted_s"))

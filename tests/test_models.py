@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -81,3 +82,10 @@ def test_failure_features_reduce_instances_once(spark, small_folder):
     assert not [f for f in features.inputFiles() if "task_instance.parquet" in f]
     rates = {r.run_id: (r.task_fail_rate, r.task_attempt_fail_rate, r.dag_fail_rate) for r in features.collect()}
     assert rates == {run: pytest.approx((rate,) * 3) for run, rate in (("r1", 0.01), ("r2", 0.01), ("r4", 0.15))}
+
+
+def test_duration_features_reduce_instances_once(spark, small_folder):
+    features = models.duration_features(spark, small_folder)
+    assert not [f for f in features.inputFiles() if "task_instance.parquet" in f]
+    means = {r.run_id: (r.task_mean_log, r.operator_mean_log) for r in features.collect()}
+    assert means == {"r1": (0.0, 0.0), "r4": pytest.approx((math.log(10.0),) * 2)}
